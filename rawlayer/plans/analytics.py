@@ -450,7 +450,7 @@ GROUP BY zc.county_region_id, cur.period
 CURRENT_COUNTY_CTE = """
 WITH f AS (SELECT file_name, min(landed_at) AS first_landed FROM county_json_lines GROUP BY file_name),
 l AS (SELECT c.* FROM county_json_lines c JOIN f ON c.file_name = f.file_name AND c.landed_at = f.first_landed
-      WHERE length(trim(c.line)) > 0 AND json_valid(c.line) AND json_type(c.line) = 'OBJECT'),
+      WHERE length(trim(c.line)) > 0 AND coalesce(CASE WHEN json_valid(c.line) THEN json_type(c.line) = 'OBJECT' END, false)),
 p AS (SELECT file_name, landed_at, line_no,
              TRY_CAST(line->>'$.period' AS DATE) AS period,
              TRY_CAST(TRY_CAST(line->>'$.region_id' AS DOUBLE) AS BIGINT) AS region_id,
