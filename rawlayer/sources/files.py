@@ -78,7 +78,7 @@ def read_text_lines(spark: SparkSession, path: str, recursive: bool = True) -> D
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file with its whole text in ``value``; a document must fit one task."""
-    return spark.read.option("wholetext", "true").text(path)
+    return spark.read.text(path, wholetext=True)
 
 
 def file_listing(spark: SparkSession, path: str) -> DataFrame:
@@ -114,3 +114,33 @@ def file_inventory(spark: SparkSession, root: str, areas: dict[str, str]) -> Dat
 def _escape_regex(text: str) -> str:
     import re
     return re.escape(text.replace("file://", "").replace("file:", ""))
+
+
+def with_line_numbers(df: DataFrame, path_col: str = "_path", line_col: str = "line_no",
+                      broadcast_limit: int = 200_000) -> DataFrame:
+    """Add each row's exact 1-based line number in its file to a text file scan.
+
+    A scan reads every split of a file in order, so a row's position is the
+    number of rows in earlier splits of the same file plus its position in its
+    split.  Splits are counted in a small table (one row per split), whose
+    running sums give the offsets; no file's rows are gathered in one task.
+    ``df`` must be a direct file scan (``_metadata`` reachable, no shuffle yet).
+    """
+    x = df.withColumns({path_col: F.col("_metadata.file_path"),
+                        "_block": F.col("_metadata.file_block_start"),
+                        "_pos": F.monotonically_increasing_id()})
+    splits = x.groupBy(path_col, "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    from pyspark.sql import Window
+    earlier = Window.partitionBy(path_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    if splits.count() <= broadcast_limit:
+        splits = F.broadcast(splits)
+    j = x.join(splits, [path_col, "_block"])
+    return j.withColumn(line_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")) \
+        .drop("_block", "_pos", "_first", "_offset")
+
+
+def relative_path(uri_col, root: str):
+    """Path of a file relative to ``root``, from a file URI as file metadata gives it."""
+    decoded = F.expr(f"url_decode({uri_col})") if isinstance(uri_col, str) else uri_col
+    return F.regexp_replace(decoded, r"^.*?" + _escape_regex(root.rstrip("/")) + "/", "")
