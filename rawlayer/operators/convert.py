@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rawlayer.functions.columns import shortest_double_text
-from rawlayer.sources.files import read_text_lines, write_jsonl
+from rawlayer.sources.files import read_text_lines, stable_part_names, write_jsonl
 
 _XML_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_.\-]*$")
 
@@ -62,6 +62,7 @@ def to_xml_lines(df: DataFrame, row_tag: str = "row", escape: bool = True, colum
 def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a one-column string frame as text files, replacing earlier output."""
     lines.write.mode(mode).text(path)
+    stable_part_names(lines.sparkSession, path)
 
 
 def parse_xml_lines(lines: DataFrame, schema: T.StructType, column: str = "xml",
@@ -88,6 +89,7 @@ def table_to_xml(df: DataFrame, path: str, row_tag: str = "row", escape: bool =
 def table_to_jsonl(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON Lines under ``path`` (null fields omitted)."""
     write_jsonl(df, path)
+    stable_part_names(df.sparkSession, path)
 
 
 def null_cells(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rawlayer.operators.numbering import rank_rows
-from rawlayer.sources.files import write_csv
+from rawlayer.sources.files import stable_part_names, write_csv
 
 
 def split_round_robin(df: DataFrame, n: int = 4, order_by: list[str] | None = None,
@@ -46,6 +46,7 @@ def export_chunks(df: DataFrame, path: str, n: int = 4, order_by: list[str] | No
     if sort_within:
         out = out.sortWithinPartitions("part_id", *order_by)
     write_csv(out, path, mode="overwrite", partition_by=["part_id"])
+    stable_part_names(df.sparkSession, path)
     return chunks.drop("_row_number") if files_per_chunk is not None else chunks
 
 

@@ -449,23 +449,24 @@ GROUP BY zc.county_region_id, cur.period
 
 CURRENT_COUNTY_CTE = """
 WITH f AS (SELECT file_name, min(landed_at) AS first_landed FROM county_json_lines GROUP BY file_name),
-l AS (SELECT c.* FROM county_json_lines c JOIN f ON c.file_name = f.file_name AND c.landed_at = f.first_landed
+l AS (SELECT c.*, CASE WHEN json_valid(c.line) THEN c.line END AS j
+      FROM county_json_lines c JOIN f ON c.file_name = f.file_name AND c.landed_at = f.first_landed
       WHERE length(trim(c.line)) > 0 AND coalesce(CASE WHEN json_valid(c.line) THEN json_type(c.line) = 'OBJECT' END, false)),
 p AS (SELECT file_name, landed_at, line_no,
-             TRY_CAST(line->>'$.period' AS DATE) AS period,
-             TRY_CAST(TRY_CAST(line->>'$.region_id' AS DOUBLE) AS BIGINT) AS region_id,
-             line->>'$.region_name' AS region_name, line->>'$.state_code' AS state_code,
-             TRY_CAST(line->>'$.value_idx_all' AS DOUBLE) AS value_idx_all,
-             TRY_CAST(line->>'$.value_idx_sfr' AS DOUBLE) AS value_idx_sfr,
-             TRY_CAST(line->>'$.value_idx_condo' AS DOUBLE) AS value_idx_condo,
-             TRY_CAST(line->>'$.value_per_sqft' AS DOUBLE) AS value_per_sqft,
-             TRY_CAST(line->>'$.list_price_median_all' AS DOUBLE) AS list_price_median_all,
-             TRY_CAST(line->>'$.rent_median_all' AS DOUBLE) AS rent_median_all,
-             TRY_CAST(TRY_CAST(line->>'$.inventory_sa' AS DOUBLE) AS BIGINT) AS inventory_sa,
-             TRY_CAST(line->>'$.days_on_market_median' AS DOUBLE) AS days_on_market_median,
-             TRY_CAST(line->>'$.pct_listings_price_cut' AS DOUBLE) AS pct_listings_price_cut,
-             TRY_CAST(TRY_CAST(line->>'$.sale_count' AS DOUBLE) AS BIGINT) AS sale_count,
-             TRY_CAST(line->>'$.sale_price_median' AS DOUBLE) AS sale_price_median
+             TRY_CAST(j->>'$.period' AS DATE) AS period,
+             TRY_CAST(TRY_CAST(j->>'$.region_id' AS DOUBLE) AS BIGINT) AS region_id,
+             j->>'$.region_name' AS region_name, j->>'$.state_code' AS state_code,
+             TRY_CAST(j->>'$.value_idx_all' AS DOUBLE) AS value_idx_all,
+             TRY_CAST(j->>'$.value_idx_sfr' AS DOUBLE) AS value_idx_sfr,
+             TRY_CAST(j->>'$.value_idx_condo' AS DOUBLE) AS value_idx_condo,
+             TRY_CAST(j->>'$.value_per_sqft' AS DOUBLE) AS value_per_sqft,
+             TRY_CAST(j->>'$.list_price_median_all' AS DOUBLE) AS list_price_median_all,
+             TRY_CAST(j->>'$.rent_median_all' AS DOUBLE) AS rent_median_all,
+             TRY_CAST(TRY_CAST(j->>'$.inventory_sa' AS DOUBLE) AS BIGINT) AS inventory_sa,
+             TRY_CAST(j->>'$.days_on_market_median' AS DOUBLE) AS days_on_market_median,
+             TRY_CAST(j->>'$.pct_listings_price_cut' AS DOUBLE) AS pct_listings_price_cut,
+             TRY_CAST(TRY_CAST(j->>'$.sale_count' AS DOUBLE) AS BIGINT) AS sale_count,
+             TRY_CAST(j->>'$.sale_price_median' AS DOUBLE) AS sale_price_median
       FROM l),
 cc AS (SELECT * FROM p WHERE period IS NOT NULL AND region_id IS NOT NULL
        QUALIFY row_number() OVER (PARTITION BY region_id, period ORDER BY landed_at DESC, line_no DESC) = 1)

@@ -164,3 +164,41 @@ WITH c AS (SELECT line_no, CAST((row_number() OVER (ORDER BY line_no) - 1) % 4 +
 SELECT part_id, count(*) AS rows, CAST(sum(line_no) AS DECIMAL(38,0)) AS key_sum, part_id = 2 AS reloaded
 FROM c GROUP BY part_id
 """
+
+# Columns of the state series in table order, with how each is rendered as XML text.
+STATE_XML_COLUMNS = [
+    ("period", "date"), ("state_code", "text"), ("state_name", "text"), ("value_idx_all", "number"),
+    ("value_idx_sfr", "number"), ("value_idx_condo", "number"), ("value_idx_top_tier", "number"),
+    ("value_idx_bottom_tier", "number"), ("value_per_sqft", "number"), ("list_price_median_all", "number"),
+    ("rent_median_all", "number"), ("inventory_sa", "number"), ("days_on_market_median", "number"),
+    ("sale_count", "number"), ("sale_price_median", "number"), ("pct_homes_value_up", "number"),
+]
+
+
+def _xml_cell_sql(name: str, kind: str) -> str:
+    if kind == "text":
+        value = (f"replace(replace(replace(replace(replace({name}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), "
+                 f"chr(10), '&#10;'), chr(13), '&#13;')")
+    elif kind == "date":
+        value = f"strftime({name}, '%Y-%m-%d')"
+    else:
+        value = f"CAST({name} AS VARCHAR)"
+    return f"'<{name}>' || coalesce({value}, '') || '</{name}>'"
+
+
+STATE_XML_CTE = ("WITH x AS (SELECT '<row>' || "
+                 + " || ".join(_xml_cell_sql(n, k) for n, k in STATE_XML_COLUMNS)
+                 + " || '</row>' AS xml FROM state_monthly)\n")
+
+CONVERT_STATE_TO_XML_SQL = STATE_XML_CTE + "SELECT xml FROM x"
+
+INGEST_STATE_XML_LINES_SQL = STATE_XML_CTE + "SELECT xml, count(*) AS copies FROM x GROUP BY xml"
+
+PARSE_STATE_XML_LINES_SQL = "SELECT * FROM state_monthly"
+
+CONVERT_CITY_TO_JSONL_SQL = """
+WITH t AS (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM city_monthly),
+cells AS (SELECT * FROM t UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*))))
+SELECT (SELECT count(*) FROM city_monthly) AS source_rows, (SELECT count(*) FROM city_monthly) AS output_rows,
+       true AS matches, (SELECT count(*) FROM cells WHERE v IS NULL) AS omitted_fields
+"""

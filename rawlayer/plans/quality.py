@@ -283,3 +283,46 @@ DUPLICATE_ROW_REPORT_SQL = FIRST_LANDINGS_CTE + """
   FROM neighborhood_csv_lines WHERE line_no > 1)
 SELECT table_name, rows, distinct_rows, rows - distinct_rows AS repeated FROM s
 """
+
+DELIVERED_METRICS_CTE = FIRST_LANDINGS_CTE + """
+, cols AS (SELECT table_name, column_name, ordinal_position FROM information_schema.columns),
+after_col AS (
+  SELECT c.table_name, c.column_name FROM cols c
+  JOIN cols a ON a.table_name = c.table_name
+   AND ((c.table_name IN ('zip_monthly', 'city_monthly') AND a.column_name = 'state_code')
+     OR (c.table_name = 'state_monthly' AND a.column_name = 'state_name'))
+  WHERE c.ordinal_position > a.ordinal_position),
+hdr AS (SELECT DISTINCT string_split(regexp_replace(line, '\\r$', ''), ',') AS fields
+        FROM neighborhood_csv_lines WHERE line_no = 1),
+o AS (SELECT line FROM fl
+      WHERE length(trim(line, ' \t\n\r')) > 0
+        AND coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false)),
+d AS (
+  SELECT DISTINCT name, source FROM (
+    SELECT column_name AS name, CASE table_name WHEN 'zip_monthly' THEN 'zip' WHEN 'city_monthly' THEN 'city'
+                                ELSE 'state' END AS source FROM after_col
+    UNION ALL SELECT unnest(fields[list_position(fields, 'state_code') + 1:]), 'neighborhood' FROM hdr
+    UNION ALL SELECT k, 'county' FROM (SELECT unnest(json_keys(line)) AS k FROM o)
+      WHERE k NOT IN ('period', 'region_id', 'region_name', 'state_code')))
+"""
+
+VALIDATE_METRIC_CATALOG_SQL = DELIVERED_METRICS_CTE + """
+, listed AS (SELECT unnest(from_json(doc_text, '["VARCHAR"]')) AS name
+             FROM metadata_docs WHERE doc_name = 'all_available_metrics.json'),
+lc AS (SELECT name, count(*) AS listed_times FROM listed GROUP BY name),
+dc AS (SELECT name, count(DISTINCT source) AS sources FROM d GROUP BY name)
+SELECT coalesce(lc.name, dc.name) AS name, coalesce(lc.listed_times, 0) AS listed_times,
+       coalesce(dc.sources, 0) AS sources
+FROM lc FULL OUTER JOIN dc ON lc.name = dc.name
+"""
+
+VALIDATE_FIELDS_PER_LEVEL_SQL = DELIVERED_METRICS_CTE + """
+, k AS (SELECT doc_text, unnest(json_keys(doc_text)) AS level
+        FROM metadata_docs WHERE doc_name = 'fields_per_level.json'),
+decl AS (SELECT DISTINCT level, field FROM (
+           SELECT level, unnest(from_json(json_extract(doc_text, '$."' || level || '"'), '["VARCHAR"]')) AS field
+           FROM k))
+SELECT coalesce(decl.level, d.source) AS level, coalesce(decl.field, d.name) AS field,
+       decl.level IS NOT NULL AS declared, d.source IS NOT NULL AS delivered
+FROM decl FULL OUTER JOIN d ON decl.level = d.source AND decl.field = d.name
+"""

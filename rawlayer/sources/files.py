@@ -144,3 +144,24 @@ def relative_path(uri_col, root: str):
     """Path of a file relative to ``root``, from a file URI as file metadata gives it."""
     decoded = F.expr(f"url_decode({uri_col})") if isinstance(uri_col, str) else uri_col
     return F.regexp_replace(decoded, r"^.*?" + _escape_regex(root.rstrip("/")) + "/", "")
+
+
+def stable_part_names(spark: SparkSession, path: str) -> int:
+    """Rename the part files this job just wrote under ``path`` from
+    ``part-<task>-<job uuid>...`` to ``part-<task>...``, so that rewriting the
+    same data gives the same file paths (audit columns then stay equal on
+    reruns).  Only file metadata is touched; returns the files renamed."""
+    import re
+    jvm = spark._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    root = Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    pattern = re.compile(r"^(part-\d+)-[0-9a-f-]{36}(?:-c\d+)?(\..*)?$")
+    renamed = 0
+    for status in fs.globStatus(Path(f"{path.rstrip('/')}/{{,*/}}part-*")):
+        src = status.getPath()
+        m = pattern.match(src.getName())
+        if m:
+            fs.rename(src, Path(src.getParent(), m.group(1) + (m.group(2) or "")))
+            renamed += 1
+    return renamed
