@@ -60,14 +60,19 @@ def _sample_bounds(df: DataFrame, keys: list[str], n_rows: int, buckets: int, se
 def rank_rows(df: DataFrame, order_by: list[str], partition_by: list[str] | tuple = (),
               name: str = "rn", total_name: str | None = None,
               rows_per_bucket: int = 1_000_000, max_buckets: int = 2048,
-              min_buckets: int | None = None, seed: int = 17) -> DataFrame:
+              min_buckets: int | None = None, seed: int = 17, materialize: bool = False) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``partition_by``
     group when ordered ascending by ``order_by`` (a long, gap-free).
 
     ``order_by`` must order rows totally within a group for a repeatable
     numbering.  ``total_name`` optionally adds the group's row count.
+    ``materialize`` checkpoints ``df`` first (to the shared checkpoint
+    folder), so an expensive input is computed once for the count, the
+    sample and the numbering passes.
     """
     partition_by = list(partition_by)
+    if materialize:
+        df = df.checkpoint()
     keys = partition_by + [k for k in order_by if k not in partition_by]
     spark = df.sparkSession
     n_rows = df.count()
@@ -102,7 +107,7 @@ def exact_median(df: DataFrame, value: str, group_by: list[str], name: str = "me
     mean of the two middle values for an even count.  Groups of any size are
     split over many tasks (see :func:`rank_rows`)."""
     rows = df.select(*group_by, value).where(F.col(value).isNotNull())
-    ranked = rank_rows(rows, [value], group_by, name="_rk", total_name="_n")
+    ranked = rank_rows(rows, [value], group_by, name="_rk", total_name="_n", materialize=True)
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
     middle = ranked.where((F.col("_rk") == lo) | (F.col("_rk") == hi))
