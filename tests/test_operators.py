@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ def _write(path, text):
     return path
 
 
+def _ns(spark, scratch, name):
+    """A fresh namespace whose tables live under the test's scratch folder."""
+    unique = f"{name}_{uuid.uuid4().hex[:8]}"
+    tables.ensure_namespace(spark, unique, f"{scratch}/warehouse/{unique}")
+    return unique
+
+
 @pytest.fixture()
 def series(spark, scratch):
     path = _write(f"{scratch}/in/series.csv", SERIES_CSV)
@@ -62,10 +70,10 @@ def test_two_rows_make_two_chunks_and_load(spark, scratch, series):
                         order_by=["day", "area"], files_per_chunk=1)
     present = sorted(d for d in os.listdir(path) if d.startswith("part_id="))
     assert present == ["part_id=1", "part_id=2"]
-    tables.ensure_namespace(spark, "t_two")
+    ns = _ns(spark, scratch, "t_two")
     parts = {k: f"{path}/part_id={k}" for k in (1, 2)}
-    load.load_parts(spark, parts, "t_two.chunks", schema=SERIES_SCHEMA)
-    assert spark.table("t_two.chunks").count() == 2
+    load.load_parts(spark, parts, f"{ns}.chunks", schema=SERIES_SCHEMA)
+    assert spark.table(f"{ns}.chunks").count() == 2
 
 
 def test_inference_drops_leading_zeros_unless_schema_given(spark, scratch):
@@ -114,74 +122,74 @@ def test_audit_name_clash_is_an_error(spark):
 
 def test_replace_is_idempotent_and_append_adds(spark, scratch):
     path = _write(f"{scratch}/series.csv", SERIES_CSV)
-    tables.ensure_namespace(spark, "t_modes")
+    ns = _ns(spark, scratch, "t_modes")
     for _ in range(2):
-        load.load_file(spark, path, "t_modes.rep", mode="replace", schema=SERIES_SCHEMA)
-    assert spark.table("t_modes.rep").count() == 5
+        load.load_file(spark, path, f"{ns}.rep", mode="replace", schema=SERIES_SCHEMA)
+    assert spark.table(f"{ns}.rep").count() == 5
     for _ in range(2):
-        load.load_file(spark, path, "t_modes.app", mode="append", schema=SERIES_SCHEMA)
-    assert spark.table("t_modes.app").count() == 10
+        load.load_file(spark, path, f"{ns}.app", mode="append", schema=SERIES_SCHEMA)
+    assert spark.table(f"{ns}.app").count() == 10
 
 
 def test_reload_one_part_keeps_the_others(spark, scratch):
     base = f"{scratch}/sp ace"
     parts = {k: _write(f"{base}/part{k}.csv", f"k,v\n{k},{k * 10}\n{k},{k * 11}\n") for k in (1, 2, 3)}
-    tables.ensure_namespace(spark, "t_parts")
-    load.load_parts(spark, parts, "t_parts.p", schema="k int, v int", comment="it's \"quoted\"")
-    before = {r.part_id: r.load_dt for r in spark.table("t_parts.p").select("part_id", "load_dt").collect()}
-    load.load_parts(spark, {2: parts[2]}, "t_parts.p", schema="k int, v int")
-    after = spark.table("t_parts.p").collect()
+    ns = _ns(spark, scratch, "t_parts")
+    load.load_parts(spark, parts, f"{ns}.p", schema="k int, v int", comment="it's \"quoted\"")
+    before = {r.part_id: r.load_dt for r in spark.table(f"{ns}.p").select("part_id", "load_dt").collect()}
+    load.load_parts(spark, {2: parts[2]}, f"{ns}.p", schema="k int, v int")
+    after = spark.table(f"{ns}.p").collect()
     assert len(after) == 6
     assert {r.part_id for r in after if r.load_dt != before[r.part_id]} == {2}
     assert all(r.k == r.part_id for r in after)
-    assert tables.comment_of(spark, "t_parts.p") == "it's \"quoted\""
+    assert tables.comment_of(spark, f"{ns}.p") == "it's \"quoted\""
 
 
 def test_reordered_header_fails_and_leaves_table(spark, scratch):
     good = _write(f"{scratch}/good.csv", "k,v\n1,2\n")
     bad = _write(f"{scratch}/bad.csv", "v,k\n3,4\n")
-    tables.ensure_namespace(spark, "t_hdr")
-    load.load_parts(spark, [good], "t_hdr.p", schema="k int, v int")
+    ns = _ns(spark, scratch, "t_hdr")
+    load.load_parts(spark, [good], f"{ns}.p", schema="k int, v int")
     with pytest.raises(Exception):
-        load.load_parts(spark, {1: bad}, "t_hdr.p", schema="k int, v int")
-    assert [tuple(r) for r in spark.table("t_hdr.p").select("k", "v").collect()] == [(1, 2)]
+        load.load_parts(spark, {1: bad}, f"{ns}.p", schema="k int, v int")
+    assert [tuple(r) for r in spark.table(f"{ns}.p").select("k", "v").collect()] == [(1, 2)]
 
 
 def test_mistyped_value_fails_replace_and_keeps_old_table(spark, scratch):
     good = _write(f"{scratch}/ok.csv", "k,v\n1,2\n")
     bad = _write(f"{scratch}/typo.csv", "k,v\n1,two\n")
-    tables.ensure_namespace(spark, "t_typo")
-    load.load_file(spark, good, "t_typo.t", schema="k int, v int")
+    ns = _ns(spark, scratch, "t_typo")
+    load.load_file(spark, good, f"{ns}.t", schema="k int, v int")
     with pytest.raises(Exception):
-        load.load_file(spark, bad, "t_typo.t", schema="k int, v int")
-    assert spark.table("t_typo.t").count() == 1
+        load.load_file(spark, bad, f"{ns}.t", schema="k int, v int")
+    assert spark.table(f"{ns}.t").count() == 1
 
 
 def test_json_array_document(spark, scratch):
     path = _write(f"{scratch}/m/metrics.json", '[\n  "a",\n  "b",\n  "a"\n]\n')
-    tables.ensure_namespace(spark, "t_doc")
-    load.load_json_array(spark, path, "t_doc.m")
-    assert sorted(r.metric for r in spark.table("t_doc.m").collect()) == ["a", "a", "b"]
+    ns = _ns(spark, scratch, "t_doc")
+    load.load_json_array(spark, path, f"{ns}.m")
+    assert sorted(r.metric for r in spark.table(f"{ns}.m").collect()) == ["a", "a", "b"]
 
 
 def test_json_map_document_drops_empty_and_null(spark, scratch):
     path = _write(f"{scratch}/f/fields.json", '{\r\n "A": ["x", "y"],\r\n "B": [],\r\n "C": null\r\n}')
-    tables.ensure_namespace(spark, "t_map")
-    load.load_json_map(spark, path, "t_map.f")
-    assert sorted((r.level, r.field) for r in spark.table("t_map.f").collect()) == [("A", "x"), ("A", "y")]
+    ns = _ns(spark, scratch, "t_map")
+    load.load_json_map(spark, path, f"{ns}.f")
+    assert sorted((r.level, r.field) for r in spark.table(f"{ns}.f").collect()) == [("A", "x"), ("A", "y")]
 
 
 @pytest.mark.parametrize("doc", ['{"A": ["x"], "B": "y"}', "[oops"])
 def test_wrong_shape_is_an_error_and_old_table_stays(spark, scratch, doc):
     good = _write(f"{scratch}/g/fields.json", '{"A": ["x"]}')
     bad = _write(f"{scratch}/b/fields.json", doc)
-    tables.ensure_namespace(spark, "t_shape")
-    load.load_json_map(spark, good, "t_shape.f")
+    ns = _ns(spark, scratch, "t_shape")
+    load.load_json_map(spark, good, f"{ns}.f")
     with pytest.raises(ValueError):
-        load.load_json_map(spark, bad, "t_shape.f")
-    assert spark.table("t_shape.f").count() == 1
-    load.load_json_map(spark, bad, "t_shape.f", strict=False)
-    assert spark.table("t_shape.f").count() == 0
+        load.load_json_map(spark, bad, f"{ns}.f")
+    assert spark.table(f"{ns}.f").count() == 1
+    load.load_json_map(spark, bad, f"{ns}.f", strict=False)
+    assert spark.table(f"{ns}.f").count() == 0
 
 
 def test_line_numbers_are_exact_across_splits(spark, scratch):
@@ -198,13 +206,13 @@ def test_line_numbers_are_exact_across_splits(spark, scratch):
 
 
 def test_table_lifecycle_commands(spark, scratch):
-    tables.ensure_namespace(spark, "t_life")
+    ns = _ns(spark, scratch, "t_life")
     df = spark.createDataFrame([(1,)], "a int")
-    assert tables.create_if_absent(df, "t_life.x")
-    assert not tables.create_if_absent(df, "t_life.x")
-    tables.append(df, "t_life.x")
-    tables.truncate(spark, "t_life.x")
-    assert spark.table("t_life.x").count() == 0
-    tables.drop(spark, "t_life.x")
+    assert tables.create_if_absent(df, f"{ns}.x")
+    assert not tables.create_if_absent(df, f"{ns}.x")
+    tables.append(df, f"{ns}.x")
+    tables.truncate(spark, f"{ns}.x")
+    assert spark.table(f"{ns}.x").count() == 0
+    tables.drop(spark, f"{ns}.x")
     with pytest.raises(AnalysisException):
-        spark.table("t_life.x").count()
+        spark.table(f"{ns}.x").count()
