@@ -7,7 +7,7 @@ rerun; ``mode="append"`` adds the rows again, as a plain insert would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,12 @@ from rawlayer.operators import tables
 from rawlayer.sources.files import infer_csv_schema, read_csv, read_text_lines, read_whole_files
 
 
+def _observed(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """Count rows as they are written (no second pass over the input)."""
+    obs = Observation()
+    return rows.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
 def _parts_map(parts) -> dict[int, str]:
     if isinstance(parts, dict):
         return {int(k): v for k, v in parts.items()}
@@ -24,7 +30,7 @@ def _parts_map(parts) -> dict[int, str]:
 
 def load_parts(spark: SparkSession, parts, table: str, mode: str = "replace",
                schema: StructType | str | None = None, comment: str | None = None,
-               ingest_mode: str = "copy_into_csv") -> DataFrame:
+               ingest_mode: str = "copy_into_csv") -> int:
     """Load numbered CSV parts into ``table`` partitioned by ``part_id``.
 
     ``parts`` is a list of paths (part ids 1, 2, ...) or a ``{part_id: path}``
@@ -33,7 +39,7 @@ def load_parts(spark: SparkSession, parts, table: str, mode: str = "replace",
     header, and a value that does not fit its type fails the load before the
     table changes.  The target is created with audit columns if absent.
     ``replace`` overwrites only the given parts; ``append`` adds them again.
-    Returns the loaded rows (a lazy read of the table).
+    Returns the number of rows written, counted during the write.
     """
     mapping = _parts_map(parts)
     first = mapping[min(mapping)]
@@ -47,6 +53,7 @@ def load_parts(spark: SparkSession, parts, table: str, mode: str = "replace",
     for f in frames[1:]:
         rows = rows.unionByName(f)
     created = tables.create_if_absent(rows, table, partition_by=["part_id"])
+    rows, obs = _observed(rows)
     if mode == "replace":
         tables.replace_partitions(rows, table)
     elif mode == "append":
@@ -55,25 +62,28 @@ def load_parts(spark: SparkSession, parts, table: str, mode: str = "replace",
         raise ValueError(f"unknown mode {mode!r}")
     if comment is not None and (created or comment != tables.comment_of(spark, table)):
         tables.set_comment(spark, table, comment)
-    return spark.table(table)
+    return obs.get["rows"]
 
 
 def load_file(spark: SparkSession, path: str, table: str, mode: str = "replace",
               schema: StructType | str | None = None, infer: bool = True, multiline: bool = True,
-              comment: str | None = None, ingest_mode: str = "copy_into_csv_as_is") -> None:
+              comment: str | None = None, ingest_mode: str = "copy_into_csv_as_is") -> int:
     """Load one headed CSV file (or folder) as-is into ``table`` with
-    ``load_dt, source_path, ingest_mode``."""
+    ``load_dt, source_path, ingest_mode``; returns the rows written."""
     raw = read_csv(spark, path, schema=schema, infer=infer, multiline=multiline)
     rows = with_audit(raw, ingest_mode, "source_path")
+    if mode == "append":
+        tables.create_if_absent(rows, table)
+    rows, obs = _observed(rows)
     if mode == "replace":
         tables.replace(rows, table, comment=comment)
     elif mode == "append":
-        tables.create_if_absent(rows, table)
         tables.append(rows, table)
         if comment is not None:
             tables.set_comment(spark, table, comment)
     else:
         raise ValueError(f"unknown mode {mode!r}")
+    return obs.get["rows"]
 
 
 def load_manifest(spark: SparkSession, manifest: dict[str, str], namespace: str, mode: str = "replace",

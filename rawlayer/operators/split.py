@@ -19,7 +19,10 @@ from rawlayer.sources.files import stable_part_names, write_csv
 def split_round_robin(df: DataFrame, n: int = 4, order_by: list[str] | None = None,
                       name: str = "chunk_id", keep_number: bool = False) -> DataFrame:
     """Add ``name`` (1..n), assigning rows in ``order_by`` order round robin.
-    ``order_by`` must order the rows totally for a repeatable split."""
+    ``order_by`` must order the rows totally for a repeatable split.  For the
+    order of rows in their files, number the lines of a text or CSV scan with
+    :func:`rawlayer.sources.files.with_line_numbers` and order by
+    ``["_path", "line_no"]``."""
     if not order_by:
         raise ValueError("order_by is required: give the columns that define row order")
     numbered = rank_rows(df, order_by, name="_row_number")
