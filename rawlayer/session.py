@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Listing many landed files: a few listing tasks each stat many paths,
+    # rather than one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 
