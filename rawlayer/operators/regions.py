@@ -50,9 +50,10 @@ def link_components(city_xw: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Connected clusters of cities that share zip codes, by min-label spreading.
 
     Every city starts with its own id as label; each round a zip takes the
-    smallest label of its cities and a city the smallest label of its zips.
-    Rounds repeat until no label changes.  Labels are checkpointed each round
-    to cut the lineage.
+    smallest label of its cities and a city the smallest label of its zips,
+    then jumps to its label's label (pointer jumping, so long chains settle in
+    about log of their length rounds).  Rounds repeat until no label changes.
+    Labels are checkpointed each round to cut the lineage.
     """
     edges = city_zip_edges(city_xw).checkpoint()
     labels = city_xw.select(F.col("city_region_id"), F.col("city_region_id").alias("label")).distinct()
@@ -60,10 +61,13 @@ def link_components(city_xw: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     for _ in range(max_rounds):
         zip_label = edges.join(labels, "city_region_id").groupBy("zip_code").agg(F.min("label").alias("zl"))
         via_zip = edges.join(zip_label, "zip_code").groupBy("city_region_id").agg(F.min("zl").alias("nl"))
-        new = labels.join(via_zip, "city_region_id", "left").select(
-            "city_region_id", F.least("label", F.coalesce("nl", "label")).alias("label"),
-            (F.coalesce("nl", "label") < F.col("label")).alias("_changed"))
-        new = new.checkpoint()
+        spread = labels.join(via_zip, "city_region_id", "left").select(
+            "city_region_id", F.col("label").alias("_old"),
+            F.least("label", F.coalesce("nl", "label")).alias("label"))
+        hops = spread.select(F.col("city_region_id").alias("label"), F.col("label").alias("_hop"))
+        new = spread.join(hops, "label", "left").select(
+            "city_region_id", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old")
+        new = new.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint()
         changed = new.where("_changed").limit(1).count()
         labels = new.drop("_changed")
         if changed == 0:

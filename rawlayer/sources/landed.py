@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from rawlayer.functions.columns import is_blank, strip_cr
 
+# Largest per-path table that is broadcast (one row per landed file).
+BROADCAST_PATHS = 1_000_000
+
 # Identity fields of a county JSON line, in documented order.
 COUNTY_ID_FIELDS = ["period", "region_id", "region_name", "state_code"]
 # The eleven documented county metrics and their types.
@@ -51,11 +54,14 @@ def first_landings(lines: DataFrame, path_cols=("file_name",)) -> DataFrame:
     """Lines of the first landing of every path: a path consumed once is not
     read again when it lands a second time.
 
-    The earliest ``landed_at`` per path is found with a small aggregate and
-    joined back, so no path's lines are gathered into one task.
+    The earliest ``landed_at`` per path is found with a small aggregate (one
+    row per path) and broadcast back when its measured size allows, so the
+    lines are never shuffled by path and a very large file is no hot key.
     """
     path_cols = list(path_cols)
     first = lines.groupBy(*path_cols).agg(F.min("landed_at").alias("_first_landed"))
+    if first.count() <= BROADCAST_PATHS:
+        first = F.broadcast(first)
     return (lines.join(first, on=path_cols, how="inner")
             .where(F.col("landed_at") == F.col("_first_landed"))
             .drop("_first_landed"))
