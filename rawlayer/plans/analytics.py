@@ -204,7 +204,7 @@ def metro_monthly_from_counties(spark: SparkSession, data_dir: str) -> DataFrame
                                 read_table(spark, data_dir, "county_crosswalk"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# Expected-result SQL (DuckDB dialect, tables as views under their own names) stating
 # what the jobs above return; the test suite compares each job with it.
 
 CURRENT_ZIP_CTE = """

@@ -134,7 +134,7 @@ def table_names(spark: SparkSession, namespace: str) -> list[str]:
     return [r.tableName for r in tables.list_tables(spark, namespace).collect()]
 
 
-# Reference SQL (DuckDB dialect) for the chunk assignments and per-part reports.
+# Expected-result SQL (DuckDB dialect) for the chunk assignments and per-part reports.
 
 ZIP_KEY = "CASE WHEN length(zip_code) < 5 THEN lpad(zip_code, 5, '0') ELSE zip_code END"
 

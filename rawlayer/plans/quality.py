@@ -201,7 +201,7 @@ def late_county_files(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce(F.col("max_period") < F.col("prior_max_period"), F.lit(False)).alias("late"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 FIRST_LANDINGS_CTE = """
 WITH f AS (SELECT file_name, min(landed_at) AS first_landed FROM county_json_lines GROUP BY file_name),

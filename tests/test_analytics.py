@@ -1,4 +1,4 @@
-"""Series jobs against reference SQL run by DuckDB on the same tables."""
+"""Series jobs against expected-result SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, small_dir, name):
+def test_matches_expected_sql(spark, small_dir, name):
     df = getattr(A, name)(spark, small_dir)
     assert_same(df, getattr(A, name.upper() + "_SQL"), small_dir)
 

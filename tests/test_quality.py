@@ -1,4 +1,4 @@
-"""Quality and ingestion jobs against reference SQL run by DuckDB."""
+"""Quality and ingestion jobs against expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 
