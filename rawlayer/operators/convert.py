@@ -98,12 +98,21 @@ def null_cells(df: DataFrame) -> DataFrame:
     return df.agg(F.coalesce(F.sum(total), F.lit(0)).alias("null_cells"))
 
 
-def reconcile(source: DataFrame, output: DataFrame) -> DataFrame:
-    """One row: ``source_rows``, ``output_rows`` and ``matches`` (equal counts).
-    Both counts are partial aggregates; only two numbers meet in the end."""
-    s = source.agg(F.count(F.lit(1)).alias("source_rows"))
-    o = output.agg(F.count(F.lit(1)).alias("output_rows"))
-    return s.crossJoin(o).withColumn("matches", F.col("source_rows") == F.col("output_rows"))
+def reconcile(source: DataFrame, output: DataFrame, count_nulls: bool = False) -> DataFrame:
+    """One row: ``source_rows``, ``output_rows`` and ``matches`` (equal counts),
+    and with ``count_nulls`` the source's null cells as ``omitted_fields``.
+
+    Both sides are tagged and counted in one aggregation (partial counts per
+    task); no columns are read beyond those the null count needs."""
+    nulls = sum((F.col(c).isNull().cast("bigint") for c in source.columns), F.lit(0).cast("bigint"))
+    tagged = source.select(F.lit(0).alias("_side"), (nulls if count_nulls else F.lit(0)).alias("_nulls")) \
+        .unionByName(output.select(F.lit(1).alias("_side"), F.lit(0).cast("bigint").alias("_nulls")))
+    out = tagged.agg(F.count(F.when(F.col("_side") == 0, 1)).alias("source_rows"),
+                     F.count(F.when(F.col("_side") == 1, 1)).alias("output_rows"),
+                     F.coalesce(F.sum("_nulls"), F.lit(0)).cast("bigint").alias("omitted_fields"))
+    out = out.withColumn("matches", F.col("source_rows") == F.col("output_rows"))
+    cols = ["source_rows", "output_rows", "matches"] + (["omitted_fields"] if count_nulls else [])
+    return out.select(*cols)
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "xml") -> DataFrame:

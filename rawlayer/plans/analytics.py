@@ -7,7 +7,7 @@ computes; the operators it calls are in :mod:`rawlayer.operators`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rawlayer.functions.columns import date_lit, norm_state, pad_zip
@@ -130,9 +130,9 @@ def zip_rows_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
                                      pad_zip("zip_code").alias("zip_code"))
     per_state = z.groupBy("state_code").agg(F.count(F.lit(1)).alias("rows"),
                                             F.count_distinct("zip_code").alias("zips"))
-    total = z.agg(F.count(F.lit(1)).alias("_total"))
-    return per_state.crossJoin(F.broadcast(total)).select(
-        "state_code", "rows", "zips", (F.col("rows") / F.col("_total")).alias("share"))
+    # The share divides by all rows: a sum over the per-state table (one row per state).
+    total = F.sum("rows").over(Window.partitionBy())
+    return per_state.select("state_code", "rows", "zips", (F.col("rows") / total).alias("share"))
 
 
 def approx_distinct_zips_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

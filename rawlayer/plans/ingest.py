@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawlayer.functions.columns import pad_zip
-from rawlayer.operators import convert, load, report, split, tables
+from rawlayer.operators import convert, load, report, split
 from rawlayer.session import new_namespace, new_work_dir
 from rawlayer.sources.files import read_csv, read_text_lines
 from rawlayer.sources.tables import read_table
@@ -92,8 +92,7 @@ def convert_city_to_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "city_jsonl")
     convert.table_to_jsonl(city, path)
     back = spark.read.schema(city.schema).option("dateFormat", "yyyy-MM-dd").json(path)
-    rec = convert.reconcile(city, back)
-    return rec.crossJoin(convert.null_cells(city).withColumnRenamed("null_cells", "omitted_fields"))
+    return convert.reconcile(city, back, count_nulls=True)
 
 
 def _state_xml(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
@@ -130,10 +129,6 @@ def parse_state_xml_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                                    state.schema)
 
 
-def table_names(spark: SparkSession, namespace: str) -> list[str]:
-    return [r.tableName for r in tables.list_tables(spark, namespace).collect()]
-
-
 # Expected-result SQL (DuckDB dialect) for the chunk assignments and per-part reports.
 
 ZIP_KEY = "CASE WHEN length(zip_code) < 5 THEN lpad(zip_code, 5, '0') ELSE zip_code END"

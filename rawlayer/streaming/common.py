@@ -10,6 +10,9 @@ does not add rows twice.
 
 from __future__ import annotations
 
+import json
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,8 +21,7 @@ from pyspark.sql.types import StructType
 from rawlayer.operators import tables
 
 
-def drain(writer: DataStreamWriter, checkpoint: str, table: str | None = None,
-          files_per_batch: int | None = None) -> None:
+def drain(writer: DataStreamWriter, checkpoint: str, table: str | None = None) -> None:
     """Start ``writer`` with ``availableNow``: process every file present, then stop; block until done."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query = w.toTable(table) if table else w.start()
@@ -39,12 +41,12 @@ def saved_schema(spark: SparkSession, location: str, schema: StructType) -> Stru
     back (and checked against ``schema``) on later runs."""
     try:
         text = spark.read.text(location).first()
-    except Exception:
+    except AnalysisException:
         text = None
     if text is None:
         spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(location)
         return schema
-    kept = StructType.fromJson(__import__("json").loads(text[0]))
+    kept = StructType.fromJson(json.loads(text[0]))
     if kept != schema:
         raise ValueError(f"stream schema changed: saved {kept.simpleString()}, now {schema.simpleString()}")
     return kept
