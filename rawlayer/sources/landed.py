@@ -73,7 +73,8 @@ def json_object(line: Column) -> Column:
     return F.from_json(line, "map<string,string>", {"mode": "PERMISSIVE"})
 
 
-def _typed(text: Column, dtype: str) -> Column:
+def typed_text(text: Column, dtype: str) -> Column:
+    """Text to ``dtype`` (null when it does not convert); integers may be written as decimals."""
     if dtype == "bigint":
         return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"))
     return text.try_cast(dtype)
@@ -81,21 +82,14 @@ def _typed(text: Column, dtype: str) -> Column:
 
 def county_payload(obj: Column) -> list[Column]:
     """Typed documented fields of a parsed county object; quoted numbers count as numbers."""
-    cols = [_typed(obj["period"], "date").alias("period"),
-            _typed(obj["region_id"], "bigint").alias("region_id"),
+    cols = [typed_text(obj["period"], "date").alias("period"),
+            typed_text(obj["region_id"], "bigint").alias("region_id"),
             obj["region_name"].alias("region_name"),
             obj["state_code"].alias("state_code")]
-    cols += [_typed(obj[m], t).alias(m) for m, t in COUNTY_METRICS]
+    cols += [typed_text(obj[m], t).alias(m) for m, t in COUNTY_METRICS]
     return cols
 
 
-def county_extra_fields(obj: Column) -> Column:
-    """Keys outside the documented county fields, or null when there are none."""
-    documented = F.array(*[F.lit(k) for k in COUNTY_FIELDS])
-    extra = F.map_filter(obj, lambda k, v: ~F.array_contains(documented, k))
-    return F.when(F.size(extra) > 0, extra)
-
-
 def parse_county_lines(lines: DataFrame, keep=("file_name", "landed_at", "line_no")) -> DataFrame:
     """Non-blank county lines with ``obj`` (parsed map, null when broken)."""
     return (lines.where(~is_blank(F.col("line")))

@@ -36,18 +36,28 @@ def text_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return reader.text(source)
 
 
-def saved_schema(spark: SparkSession, location: str, schema: StructType) -> StructType:
-    """The stream schema kept at ``location``: written on the first run, read
-    back (and checked against ``schema``) on later runs."""
+def saved_schema(spark: SparkSession, location: str, schema: StructType | None = None,
+                 infer=None) -> StructType:
+    """The stream schema kept at ``location``.
+
+    On the first run it is ``schema`` or, when none is given, ``infer()``
+    (inferred once from the files present) and it is saved; later runs read
+    it back, so the schema does not drift as new files arrive.  A given
+    ``schema`` that differs from the saved one is an error.
+    """
     try:
         text = spark.read.text(location).first()
     except AnalysisException:
         text = None
     if text is None:
+        if schema is None:
+            if infer is None:
+                raise ValueError(f"no saved stream schema at {location} and none given")
+            schema = infer()
         spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(location)
         return schema
     kept = StructType.fromJson(json.loads(text[0]))
-    if kept != schema:
+    if schema is not None and kept != schema:
         raise ValueError(f"stream schema changed: saved {kept.simpleString()}, now {schema.simpleString()}")
     return kept
 

@@ -22,16 +22,30 @@ from rawlayer.streaming.common import drain, saved_schema, text_stream, upsert_l
 
 BRONZE_COLUMNS = landed.COUNTY_FIELDS + ["extra_fields", "corrupt_line"]
 
+# Types of the documented county fields.
+COUNTY_TYPES = [("period", "date"), ("region_id", "bigint"), ("region_name", "string"),
+                ("state_code", "string")] + landed.COUNTY_METRICS
 
-def bronze_schema() -> T.StructType:
-    """Payload schema of the county raw table."""
-    types = {"period": T.DateType(), "region_id": T.LongType(), "region_name": T.StringType(),
-             "state_code": T.StringType()}
-    types.update({m: (T.LongType() if t == "bigint" else T.DoubleType()) for m, t in landed.COUNTY_METRICS})
-    fields = [T.StructField(n, types[n]) for n in landed.COUNTY_FIELDS]
-    fields += [T.StructField("extra_fields", T.MapType(T.StringType(), T.StringType())),
-               T.StructField("corrupt_line", T.StringType())]
-    return T.StructType(fields)
+
+def bronze_schema(fields: list[tuple[str, str]] = COUNTY_TYPES) -> T.StructType:
+    """Payload schema of a JSON raw table: the typed fields, then
+    ``extra_fields`` and ``corrupt_line``."""
+    base = T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in fields))
+    return T.StructType(base.fields + [T.StructField("extra_fields", T.MapType(T.StringType(), T.StringType())),
+                                      T.StructField("corrupt_line", T.StringType())])
+
+
+def infer_fields(spark: SparkSession, source: str) -> list[tuple[str, str]]:
+    """Top-level keys of the JSON objects in the files under ``source``, all as
+    text, in name order (one pass over the files present)."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(source)
+    keys = lines.select(F.explode(F.map_keys(landed.json_object(F.col("value")))).alias("k")).distinct()
+    return [(r.k, "string") for r in keys.orderBy("k").collect()]
+
+
+def typed_fields(obj: Column, fields: list[tuple[str, str]]) -> list[Column]:
+    """Columns of the given fields from a parsed object; numbers may be quoted."""
+    return [landed.typed_text(obj[n], t).alias(n) if t not in ("string",) else obj[n].alias(n) for n, t in fields]
 
 
 def valid_object(line: Column) -> Column:
@@ -40,32 +54,42 @@ def valid_object(line: Column) -> Column:
     return landed.json_object(line).isNotNull() & text.startswith("{") & text.endswith("}")
 
 
-def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Non-blank lines to the county payload columns (see module doc)."""
+def parse_lines(lines: DataFrame, line: str = "line",
+                fields: list[tuple[str, str]] = COUNTY_TYPES) -> DataFrame:
+    """Non-blank lines to the payload columns (see module doc)."""
     obj = landed.json_object(F.col(line))
     ok = valid_object(F.col(line))
     rows = lines.where(~is_blank(F.col(line))).withColumns({"_obj": F.when(ok, obj), "_ok": ok})
-    payload = [c for c in landed.county_payload(F.col("_obj"))]
-    return rows.select(*[c for c in rows.columns if c not in ("_obj", "_ok")], *payload,
-                       landed.county_extra_fields(F.col("_obj")).alias("extra_fields"),
+    known = F.array(*[F.lit(n) for n, _ in fields])
+    extra = F.map_filter(F.col("_obj"), lambda k, v: ~F.array_contains(known, k))
+    return rows.select(*[c for c in rows.columns if c not in ("_obj", "_ok")],
+                       *typed_fields(F.col("_obj"), fields),
+                       F.when(F.size(extra) > 0, extra).alias("extra_fields"),
                        F.when(~F.col("_ok"), F.col(line)).alias("corrupt_line"))
 
 
 def ingest_json_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                        run_id: str | None = None, comment: str | None = None,
-                       ingest_mode: str = "autoloader_json", files_per_batch: int | None = None) -> str:
+                       ingest_mode: str = "autoloader_json", files_per_batch: int | None = None,
+                       fields: list[tuple[str, str]] | str | None = COUNTY_TYPES) -> str:
     """Append rows of JSON Lines files not consumed before to ``table``, then stop.
 
-    Audit columns: ``source_file`` (the landed path), ``ingest_mode``,
-    ``ingest_run_id`` (one per run, returned) and ``load_dt`` (per batch).
-    The stream schema is kept beside the checkpoint and checked on every run.
+    ``fields`` are the typed payload columns (the documented county fields by
+    default); ``"infer"`` takes every key found in the files of the first run
+    as text.  Either way the stream schema is kept beside the checkpoint and
+    reused by later runs.  Audit columns: ``source_file`` (the landed path),
+    ``ingest_mode``, ``ingest_run_id`` (one per run, returned) and ``load_dt``
+    (per batch).
     """
     run_id = run_id or new_run_id()
-    saved_schema(spark, f"{checkpoint.rstrip('/')}_schema", bronze_schema())
+    given = None if fields == "infer" else bronze_schema(fields)
+    schema = saved_schema(spark, f"{checkpoint.rstrip('/')}_schema", given,
+                          infer=lambda: bronze_schema(infer_fields(spark, source)))
+    payload = [(f.name, f.dataType.simpleString()) for f in schema.fields[:-2]]
     lines = text_stream(spark, source, files_per_batch).select(
         F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file"))
-    rows = parse_lines(lines).select(
-        *BRONZE_COLUMNS, "source_file", F.lit(ingest_mode).alias("ingest_mode"),
+    rows = parse_lines(lines, fields=payload).select(
+        *[n for n, _ in payload], "extra_fields", "corrupt_line", "source_file", F.lit(ingest_mode).alias("ingest_mode"),
         F.lit(run_id).alias("ingest_run_id"), F.current_timestamp().alias("load_dt"))
     drain(rows.writeStream.format("parquet").outputMode("append"), checkpoint, table)
     if comment is not None:

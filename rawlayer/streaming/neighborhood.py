@@ -30,15 +30,20 @@ def csv_stream(spark: SparkSession, source: str, schema: StructType | str,
 
 
 def ingest_csv_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                      schema: StructType | str, ingest_mode: str = "dlt_csv", source_col: str = "source_file",
-                      extra: dict[str, Column] | None = None, comment: str | None = None,
-                      files_per_batch: int | None = None) -> None:
+                      schema: StructType | str | None = None, ingest_mode: str = "dlt_csv",
+                      source_col: str = "source_file", extra: dict[str, Column] | None = None,
+                      comment: str | None = None, files_per_batch: int | None = None) -> None:
     """Append the rows of CSV files not consumed before to ``table`` with
     ``load_dt``, the source file and ``ingest_mode`` (plus ``extra`` columns
-    derived per row, e.g. a part number from the file name), then stop."""
+    derived per row, e.g. a part number from the file name), then stop.
+
+    Without ``schema``, column types are inferred once from the files present
+    on the first run and kept beside the checkpoint for later runs."""
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
-    saved_schema(spark, f"{checkpoint.rstrip('/')}_schema", schema)
+    schema = saved_schema(spark, f"{checkpoint.rstrip('/')}_schema", schema,
+                          infer=lambda: spark.read.options(**csv_read_options(None, infer=True))
+                          .option("recursiveFileLookup", "true").csv(source).schema)
     rows = csv_stream(spark, source, schema, files_per_batch)
     if extra:
         rows = rows.withColumns(extra)

@@ -126,3 +126,25 @@ def test_state_month_totals_survive_restarts(spark, scratch):
     neighborhood.state_month_stream(spark, src, table, ckpt)
     rows = [(r.state_code, str(r.period), r.rows, r.sales) for r in spark.table(table).collect()]
     assert rows == [("XA", "2020-01-31", 3, 5)]
+
+
+def test_json_stream_infers_and_keeps_schema(spark, scratch):
+    src, ckpt, table = f"{scratch}/land", f"{scratch}/ckpt", f"{_ns(spark, scratch)}.inferred"
+    _write(f"{src}/a.json", ['{"b": 1, "a": "x"}', '{"a": "y"}'])
+    county.ingest_json_stream(spark, src, table, ckpt, fields="infer")
+    _write(f"{src}/c.json", ['{"a": "z", "new": true}'])
+    county.ingest_json_stream(spark, src, table, ckpt, fields="infer")
+    rows = spark.table(table).collect()
+    assert spark.table(table).columns[:2] == ["a", "b"]
+    assert sorted((r.a, r.b) for r in rows) == [("x", "1"), ("y", None), ("z", None)]
+    assert [r.extra_fields for r in rows if r.a == "z"] == [{"new": "true"}]
+
+
+def test_csv_stream_infers_types_once(spark, scratch):
+    src, ckpt, table = f"{scratch}/land", f"{scratch}/ckpt", f"{_ns(spark, scratch)}.csvinf"
+    _write(f"{src}/a.csv", ["k,v", "1,2.5"])
+    neighborhood.ingest_csv_stream(spark, src, table, ckpt)
+    _write(f"{src}/b.csv", ["k,v", "2,3.5"])
+    neighborhood.ingest_csv_stream(spark, src, table, ckpt)
+    assert dict(spark.table(table).dtypes)["v"] == "double"
+    assert sorted(r.k for r in spark.table(table).collect()) == [1, 2]
