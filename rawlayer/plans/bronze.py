@@ -135,3 +135,27 @@ def rerun_report(spark: SparkSession, data_dir: str, landing: Landing, work: Wor
     second = {n: fingerprint(spark, f"{namespace}.{n}").first() for n in names}
     rows = [(n, first[n].rows, second[n].rows, first[n] == second[n]) for n in names]
     return spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_second bigint, equal boolean")
+
+
+SOURCE_COLUMNS = ("source_path", "source_file")
+
+
+def load_log(spark: SparkSession, namespace: str) -> DataFrame:
+    """Per raw table and source file: rows, distinct load times and distinct run
+    ids (0 where a table has no run id).  Each table is one partial aggregate
+    grouped by its origin column; the per-file rows are unioned."""
+    frames = []
+    for name in sorted(r.tableName for r in tables.list_tables(spark, namespace).collect()
+                       if "__staging_" not in r.tableName):
+        df = spark.table(f"{namespace}.{name}")
+        source = next((c for c in SOURCE_COLUMNS if c in df.columns), None)
+        if source is None or "load_dt" not in df.columns:
+            continue
+        runs = F.count_distinct("ingest_run_id") if "ingest_run_id" in df.columns else F.lit(0)
+        frames.append(df.groupBy(F.col(source).alias("source")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct("load_dt").alias("load_times"),
+            runs.cast("bigint").alias("run_ids")).select(F.lit(name).alias("table_name"), "*"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.withColumn("source", F.regexp_replace(F.expr("url_decode(source)"), r"^.*/", ""))
