@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rawlayer.functions.columns import date_lit, norm_state, pad_zip
-from rawlayer.operators import current, regions, series
+from rawlayer.operators import current, regions, series, tables
+from rawlayer.session import new_namespace
 from rawlayer.sources.tables import read_table
 
 LATEST_PERIOD = "2024-12-31"
@@ -160,9 +161,17 @@ def sample_zip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return z.sample(withReplacement=False, fraction=0.01, seed=20240131)
 
 
+def _write_current(spark: SparkSession, rows: DataFrame, name: str, comment: str) -> DataFrame:
+    table = f"{new_namespace(spark, 'silver')}.{name}"
+    tables.replace(rows, table, comment=comment)
+    return spark.table(table)
+
+
 def dedupe_zip_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current zip series: one row per zip and month, later lines winning."""
-    return _cur(spark, data_dir)
+    """Write the current zip series (one row per zip and month, later lines
+    winning) as a table and return it."""
+    return _write_current(spark, _cur(spark, data_dir), "zip_series_current",
+                          "Current zip series: latest delivered line per zip code and month")
 
 
 def city_county_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +198,10 @@ def zip_to_county_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_series_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current county series from landed JSON lines."""
-    return current.current_county_rows(read_table(spark, data_dir, "county_json_lines"))
+    """Write the current county series from landed JSON lines as a table and return it."""
+    rows = current.current_county_rows(read_table(spark, data_dir, "county_json_lines"))
+    return _write_current(spark, rows, "county_series_current",
+                          "Current county series: latest landed line per county and month")
 
 
 def neighborhood_series_current(spark: SparkSession, data_dir: str) -> DataFrame:
