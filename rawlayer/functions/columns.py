@@ -75,11 +75,14 @@ def shortest_double_text(c) -> Column:
     """
     c = col_of(c)
     plain = c.cast("string")
-    big = F.regexp_replace(c.cast("decimal(38,8)").cast("string"), r"0+$", "")
-    small = F.regexp_replace(c.cast("decimal(38,30)").cast("string"), r"0+$", "")
+    # A double has at most 17 significant digits: 10 decimals cover every value
+    # of 1e7 and above, 30 decimals the small ones.  Values too large for a
+    # decimal keep the exponent form.
+    big = F.regexp_replace(c.try_cast("decimal(38,10)").cast("string"), r"0+$", "")
+    small = F.regexp_replace(c.try_cast("decimal(38,30)").cast("string"), r"0+$", "")
     expanded = F.when(F.abs(c) >= 1, big).otherwise(small)
     expanded = F.when(expanded.endswith("."), F.concat(expanded, F.lit("0"))).otherwise(expanded)
     return F.when(c.isNull(), F.lit(None).cast("string")) \
         .when(F.isnan(c) | (F.abs(c) == float("inf")), plain) \
-        .when(plain.contains("E"), expanded) \
+        .when(plain.contains("E"), F.coalesce(expanded, plain)) \
         .otherwise(plain)
