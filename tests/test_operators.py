@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rawlayer.functions.audit import with_audit
-from rawlayer.operators import convert, load, split, tables
+from rawlayer.operators import convert, load, report, split, tables
 from rawlayer.sources.files import read_csv, read_text_lines, with_line_numbers
 
 SERIES_CSV = (
@@ -216,3 +216,19 @@ def test_table_lifecycle_commands(spark, scratch):
     tables.drop(spark, f"{ns}.x")
     with pytest.raises(AnalysisException):
         spark.table(f"{ns}.x").count()
+
+
+def test_csv_conversions_reconcile(spark, scratch):
+    path = _write(f"{scratch}/conv/series.csv", SERIES_CSV)
+    rec = convert.csv_to_jsonl(spark, path, f"{scratch}/conv_json", schema=SERIES_SCHEMA).first()
+    assert (rec.source_rows, rec.output_rows, rec.matches) == (5, 5, True)
+    back = spark.read.schema(SERIES_SCHEMA).json(f"{scratch}/conv_json").collect()
+    assert sorted(r.area for r in back) == ["00501", "00501", "00501", "10001", "10001"]
+    rec = convert.csv_to_xml(spark, path, f"{scratch}/conv_xml", schema=SERIES_SCHEMA).first()
+    assert rec.matches and rec.output_rows == 5
+
+
+def test_row_counts_per_part(spark):
+    df = spark.createDataFrame([(1,), (2,), (2,), (3,)], "part_id int")
+    assert [tuple(r) for r in report.row_counts(df, "part_id").collect()] == [(1, 1), (2, 2), (3, 1)]
+    assert report.row_counts(df).first().rows == 4
