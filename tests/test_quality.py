@@ -8,8 +8,10 @@ from rawlayer.plans import ingest, quality
 from tests.oracle import assert_same
 
 QUALITY = ["quarantine_county_json_lines", "check_neighborhood_headers", "ignored_rewrites_report",
-           "dictionary_coverage", "county_json_unknown_keys", "late_county_files", "duplicate_row_report"]
-INGEST = ["split_zip_by_key", "chunk_zip_file", "load_zip_chunks", "reload_zip_chunk"]
+           "dictionary_coverage", "county_json_unknown_keys", "late_county_files", "duplicate_row_report",
+           "validate_metric_catalog", "validate_fields_per_level"]
+INGEST = ["split_zip_by_key", "chunk_zip_file", "load_zip_chunks", "reload_zip_chunk", "convert_state_to_xml",
+          "ingest_state_xml_lines", "parse_state_xml_lines", "convert_city_to_jsonl"]
 
 
 @pytest.mark.parametrize("name", QUALITY)
