@@ -16,6 +16,15 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_once(df, **exprs):
+    """Add ``exprs`` as columns evaluated exactly once per row.
+
+    The columns come out of a one-element generator, so the optimizer cannot
+    push later filters below it and re-evaluate an expensive parse there.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
+
+
 def pad_zip(c="zip_code", width: int = 5) -> Column:
     """Left-pad a zip code with '0' to ``width`` characters (longer codes are kept)."""
     c = col_of(c)

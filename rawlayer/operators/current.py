@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rawlayer.functions.columns import collapse_spaces, norm_state, pad_zip
+from rawlayer.functions.columns import collapse_spaces, norm_state, pad_zip, with_once
 from rawlayer.sources import landed
 
 
@@ -60,9 +60,8 @@ def current_neighborhood_rows(neighborhood_lines: DataFrame) -> DataFrame:
     """Typed current neighborhood series from landed CSV lines: per
     (region_id, period) the line of the latest landed file, then the greatest
     line number; repeated lines and re-sent files collapse."""
-    data = landed.neighborhood_data_lines(neighborhood_lines)
-    parsed = data.select("landed_at", "line_no",
-                         landed.parse_neighborhood_line(F.col("line")).alias("r")).select(
+    data = landed.neighborhood_data_lines(neighborhood_lines).select("landed_at", "line_no", "line")
+    parsed = with_once(data, r=landed.parse_neighborhood_line(F.col("line"))).select(
         "landed_at", "line_no", "r.*")
     parsed = parsed.where(F.col("region_id").isNotNull() & F.col("period").isNotNull())
     picked = landed.latest_per_key(

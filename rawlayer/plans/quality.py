@@ -31,16 +31,9 @@ def _doc(spark: SparkSession, data_dir: str, doc_name: str) -> DataFrame:
     return docs.where(F.col("doc_name") == doc_name).select("doc_text")
 
 
-def valid_object(line) -> F.Column:
-    """A line holds exactly one JSON object: it parses, and nothing trails the object."""
-    text = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return landed.json_object(line).isNotNull() & text.startswith("{") & text.endswith("}")
-
-
 def _county_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = landed.first_landings(read_table(spark, data_dir, "county_json_lines"))
-    parsed = landed.parse_county_lines(lines)
-    return parsed.where(valid_object(F.col("line")))
+    return landed.parse_county_lines(lines).where(F.col("obj").isNotNull())
 
 
 def delivered_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +141,7 @@ def check_neighborhood_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def broken_county_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-blank county lines of first landings that are not one JSON object."""
     lines = landed.first_landings(read_table(spark, data_dir, "county_json_lines"))
-    return lines.where(~is_blank(F.col("line")) & ~valid_object(F.col("line"))).select(
-        "file_name", "line_no", "line")
+    return landed.parse_county_lines(lines).where(F.col("obj").isNull()).select("file_name", "line_no", "line")
 
 
 def quarantine_county_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:

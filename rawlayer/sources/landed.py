@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rawlayer.functions.columns import is_blank, strip_cr
+from rawlayer.functions.columns import is_blank, strip_cr, with_once
 
 # Largest per-path table that is broadcast (one row per landed file).
 BROADCAST_PATHS = 1_000_000
@@ -73,6 +73,17 @@ def json_object(line: Column) -> Column:
     return F.from_json(line, "map<string,string>", {"mode": "PERMISSIVE"})
 
 
+def braced(line: Column) -> Column:
+    """The trimmed line starts with ``{`` and ends with ``}``: nothing trails the object."""
+    text = F.regexp_replace(line, r"^\s+|\s+$", "")
+    return text.startswith("{") & text.endswith("}")
+
+
+def valid_object(line: Column) -> Column:
+    """The line holds exactly one JSON object (it parses and nothing trails it)."""
+    return json_object(line).isNotNull() & braced(line)
+
+
 def typed_text(text: Column, dtype: str) -> Column:
     """Text to ``dtype`` (null when it does not convert); integers may be written as decimals."""
     if dtype == "bigint":
@@ -91,9 +102,11 @@ def county_payload(obj: Column) -> list[Column]:
 
 
 def parse_county_lines(lines: DataFrame, keep=("file_name", "landed_at", "line_no")) -> DataFrame:
-    """Non-blank county lines with ``obj`` (parsed map, null when broken)."""
-    return (lines.where(~is_blank(F.col("line")))
-            .select(*keep, "line", json_object(F.col("line")).alias("obj")))
+    """Non-blank county lines with ``obj``: the parsed map, null when the line
+    is not exactly one JSON object.  Each line is parsed once."""
+    rows = lines.where(~is_blank(F.col("line"))).select(*keep, "line")
+    parsed = with_once(rows, obj=json_object(F.col("line")))
+    return parsed.withColumn("obj", F.when(braced(F.col("line")), F.col("obj")))
 
 
 def neighborhood_data_lines(lines: DataFrame) -> DataFrame:

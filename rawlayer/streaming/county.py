@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rawlayer.functions.audit import new_run_id
-from rawlayer.functions.columns import collapse_spaces, is_blank
+from rawlayer.functions.columns import collapse_spaces, is_blank, with_once
 from rawlayer.operators import tables
 from rawlayer.sources import landed
 from rawlayer.sources.files import relative_path, with_line_numbers
@@ -48,18 +48,12 @@ def typed_fields(obj: Column, fields: list[tuple[str, str]]) -> list[Column]:
     return [landed.typed_text(obj[n], t).alias(n) if t not in ("string",) else obj[n].alias(n) for n, t in fields]
 
 
-def valid_object(line: Column) -> Column:
-    """The line holds exactly one JSON object (it parses and nothing trails it)."""
-    text = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return landed.json_object(line).isNotNull() & text.startswith("{") & text.endswith("}")
-
-
 def parse_lines(lines: DataFrame, line: str = "line",
                 fields: list[tuple[str, str]] = COUNTY_TYPES) -> DataFrame:
     """Non-blank lines to the payload columns (see module doc)."""
-    obj = landed.json_object(F.col(line))
-    ok = valid_object(F.col(line))
-    rows = lines.where(~is_blank(F.col(line))).withColumns({"_obj": F.when(ok, obj), "_ok": ok})
+    rows = with_once(lines.where(~is_blank(F.col(line))), _obj=landed.json_object(F.col(line)))
+    ok = F.col("_obj").isNotNull() & landed.braced(F.col(line))
+    rows = rows.withColumns({"_ok": ok, "_obj": F.when(ok, F.col("_obj"))})
     known = F.array(*[F.lit(n) for n, _ in fields])
     extra = F.map_filter(F.col("_obj"), lambda k, v: ~F.array_contains(known, k))
     return rows.select(*[c for c in rows.columns if c not in ("_obj", "_ok")],
@@ -123,15 +117,14 @@ def ingest_with_quarantine(spark: SparkSession, source: str, root: str, table: s
     run_id = run_id or new_run_id()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = _numbered_lines(batch, root).where(~is_blank(F.col("line"))).persist()
-        good = parse_lines(lines.where(valid_object(F.col("line"))))
-        good = good.select(*BRONZE_COLUMNS, F.col("file_name").alias("source_file"),
-                           F.lit(ingest_mode).alias("ingest_mode"), F.lit(run_id).alias("ingest_run_id"),
-                           F.current_timestamp().alias("load_dt"))
-        bad = lines.where(~valid_object(F.col("line"))).select("file_name", "line_no", "line")
+        parsed = parse_lines(_numbered_lines(batch, root)).persist()
+        good = parsed.where(F.col("corrupt_line").isNull()).select(
+            *BRONZE_COLUMNS, F.col("file_name").alias("source_file"), F.lit(ingest_mode).alias("ingest_mode"),
+            F.lit(run_id).alias("ingest_run_id"), F.current_timestamp().alias("load_dt"))
+        bad = parsed.where(F.col("corrupt_line").isNotNull()).select("file_name", "line_no", "line")
         write_batch_partition(good, table, batch_id, "Raw county series from JSON Lines files")
         write_batch_partition(bad, quarantine, batch_id, "County JSON lines that are not JSON objects")
-        lines.unpersist()
+        parsed.unpersist()
 
     stream = _metadata_stream(spark, source, files_per_batch)
     drain(stream.writeStream.foreachBatch(handle), checkpoint)
