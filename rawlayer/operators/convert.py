@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,9 +81,27 @@ def parse_xml_lines(lines: DataFrame, schema: T.StructType, column: str = "xml",
     return parsed.select(*cols)
 
 
+# Characters XML 1.0 cannot represent, even as character references.
+XML_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
+
+
 def table_to_xml(df: DataFrame, path: str, row_tag: str = "row", escape: bool = True) -> None:
-    """Render ``df`` as XML lines and write them as text files under ``path``."""
-    write_lines(to_xml_lines(df, row_tag, escape), path)
+    """Render ``df`` as XML lines and write them as text files under ``path``.
+
+    With ``escape``, rows whose text holds a control character XML cannot
+    represent are counted while the lines are written, and the conversion
+    then fails with that count instead of leaving malformed lines unnoticed.
+    """
+    lines = to_xml_lines(df, row_tag, escape)
+    if not escape:
+        write_lines(lines, path)
+        return
+    obs = Observation()
+    bad = F.sum(F.col("xml").rlike(XML_FORBIDDEN).cast("bigint")).alias("bad")
+    write_lines(lines.observe(obs, bad), path)
+    found = obs.get["bad"] or 0
+    if found:
+        raise ValueError(f"{found} rows hold control characters XML cannot represent; lines under {path}")
 
 
 def table_to_jsonl(df: DataFrame, path: str) -> None:

@@ -232,3 +232,10 @@ def test_row_counts_per_part(spark):
     df = spark.createDataFrame([(1,), (2,), (2,), (3,)], "part_id int")
     assert [tuple(r) for r in report.row_counts(df, "part_id").collect()] == [(1, 1), (2, 2), (3, 1)]
     assert report.row_counts(df).first().rows == 4
+
+
+def test_xml_rejects_control_characters(spark, scratch):
+    # The bell character below is made up for the test.
+    df = spark.createDataFrame([("ok",), ("bell\x07",)], "note string")
+    with pytest.raises(ValueError, match="1 rows"):
+        convert.table_to_xml(df, f"{scratch}/bad_xml")
