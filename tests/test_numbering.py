@@ -50,12 +50,16 @@ def _plan(df) -> str:
 
 
 def _single_partition_outside_broadcast(plan: str) -> bool:
-    """True when a single-partition exchange feeds data rows rather than the
-    small broadcast table of bucket offsets."""
+    """True when a single-partition exchange feeds data rows: not the small
+    broadcast table of bucket offsets, and not the one-row-per-task partial
+    results of a global aggregate."""
     lines = plan.splitlines()
     for i, line in enumerate(lines):
         if "SinglePartition" not in line:
             continue
+        child = lines[i + 1] if i + 1 < len(lines) else ""
+        if "Aggregate(keys=[]" in child and "partial_" in child:
+            continue
         depth = len(line) - len(line.lstrip(" :+-"))
         above = [l for l in lines[:i] if "BroadcastExchange" in l and len(l) - len(l.lstrip(" :+-")) < depth]
         if not above:
