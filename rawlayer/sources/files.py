@@ -165,3 +165,10 @@ def stable_part_names(spark: SparkSession, path: str) -> int:
             fs.rename(src, Path(src.getParent(), m.group(1) + (m.group(2) or "")))
             renamed += 1
     return renamed
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rawlayer.operators import tables
+from rawlayer.sources.files import path_exists
 
 
 def drain(writer: DataStreamWriter, checkpoint: str, table: str | None = None) -> None:
@@ -45,10 +45,7 @@ def saved_schema(spark: SparkSession, location: str, schema: StructType | None =
     it back, so the schema does not drift as new files arrive.  A given
     ``schema`` that differs from the saved one is an error.
     """
-    try:
-        text = spark.read.text(location).first()
-    except AnalysisException:
-        text = None
+    text = spark.read.text(location).first() if path_exists(spark, location) else None
     if text is None:
         if schema is None:
             if infer is None:
