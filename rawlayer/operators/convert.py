@@ -59,9 +59,15 @@ def to_xml_lines(df: DataFrame, row_tag: str = "row", escape: bool = True, colum
     return df.select(F.concat(*parts).alias(column))
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+def _shaped(df: DataFrame, files: int | None) -> DataFrame:
+    """``files`` output files (a shuffle, so the work before it stays parallel);
+    by default as many files as the data has partitions."""
+    return df if files is None else df.repartition(files)
+
+
+def write_lines(lines: DataFrame, path: str, mode: str = "overwrite", files: int | None = None) -> None:
     """Write a one-column string frame as text files, replacing earlier output."""
-    lines.write.mode(mode).text(path)
+    _shaped(lines, files).write.mode(mode).text(path)
     stable_part_names(lines.sparkSession, path)
 
 
@@ -85,7 +91,8 @@ def parse_xml_lines(lines: DataFrame, schema: T.StructType, column: str = "xml",
 XML_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
 
 
-def table_to_xml(df: DataFrame, path: str, row_tag: str = "row", escape: bool = True) -> None:
+def table_to_xml(df: DataFrame, path: str, row_tag: str = "row", escape: bool = True,
+                 files: int | None = None) -> None:
     """Render ``df`` as XML lines and write them as text files under ``path``.
 
     With ``escape``, rows whose text holds a control character XML cannot
@@ -94,19 +101,19 @@ def table_to_xml(df: DataFrame, path: str, row_tag: str = "row", escape: bool =
     """
     lines = to_xml_lines(df, row_tag, escape)
     if not escape:
-        write_lines(lines, path)
+        write_lines(lines, path, files=files)
         return
     obs = Observation()
     bad = F.sum(F.col("xml").rlike(XML_FORBIDDEN).cast("bigint")).alias("bad")
-    write_lines(lines.observe(obs, bad), path)
+    write_lines(lines.observe(obs, bad), path, files=files)
     found = obs.get["bad"] or 0
     if found:
         raise ValueError(f"{found} rows hold control characters XML cannot represent; lines under {path}")
 
 
-def table_to_jsonl(df: DataFrame, path: str) -> None:
+def table_to_jsonl(df: DataFrame, path: str, files: int | None = None) -> None:
     """Write ``df`` as JSON Lines under ``path`` (null fields omitted)."""
-    write_jsonl(df, path)
+    write_jsonl(_shaped(df, files), path)
     stable_part_names(df.sparkSession, path)
 
 

@@ -239,3 +239,13 @@ def test_xml_rejects_control_characters(spark, scratch):
     df = spark.createDataFrame([("ok",), ("bell\x07",)], "note string")
     with pytest.raises(ValueError, match="1 rows"):
         convert.table_to_xml(df, f"{scratch}/bad_xml")
+
+
+def test_conversions_write_the_requested_number_of_files(spark, scratch, series):
+    df = series.drop("pos")
+    convert.table_to_jsonl(df, f"{scratch}/one_json", files=1)
+    convert.table_to_xml(df, f"{scratch}/two_xml", files=2)
+    one = [f for f in os.listdir(f"{scratch}/one_json") if f.startswith("part-")]
+    two = [f for f in os.listdir(f"{scratch}/two_xml") if f.startswith("part-")]
+    assert len(one) == 1 and len(two) <= 2
+    assert convert.read_lines(spark, f"{scratch}/two_xml").count() == 5
