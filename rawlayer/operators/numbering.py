@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rawlayer.session import checkpoint_root
+
 # Largest offset table that is broadcast; beyond it the offsets are joined by shuffle.
 BROADCAST_ROWS = 200_000
 
@@ -72,6 +74,7 @@ def rank_rows(df: DataFrame, order_by: list[str], partition_by: list[str] | tupl
     """
     partition_by = list(partition_by)
     if materialize:
+        checkpoint_root(df.sparkSession)
         df = df.checkpoint()
     keys = partition_by + [k for k in order_by if k not in partition_by]
     spark = df.sparkSession

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rawlayer.functions.columns import norm_county_name, pad_zip
 from rawlayer.operators.numbering import exact_median
+from rawlayer.session import checkpoint_root
 
 # Largest mapping table that is broadcast; beyond it the join shuffles.
 BROADCAST_ROWS = 2_000_000
@@ -55,6 +56,7 @@ def link_components(city_xw: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     about log of their length rounds).  Rounds repeat until no label changes.
     Labels are checkpointed each round to cut the lineage.
     """
+    checkpoint_root(city_xw.sparkSession)
     edges = city_zip_edges(city_xw).checkpoint()
     labels = city_xw.select(F.col("city_region_id"), F.col("city_region_id").alias("label")).distinct()
     labels = labels.checkpoint()

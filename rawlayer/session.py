@@ -38,13 +38,21 @@ def build_session(master: str = "local[8]", app: str = "rawlayer",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of the session, made current on the context.
+
+    It is the folder the cluster names in ``spark.checkpoint.dir`` (or one
+    already set on the context).  Only when none is set, a folder under the
+    session's warehouse directory is used, which is shared wherever the
+    warehouse is.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            named = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(named)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rawlayer.operators import tables
+from rawlayer.session import checkpoint_root
 from rawlayer.sources.files import path_exists
 
 
@@ -86,6 +87,7 @@ def upsert_latest(updates: DataFrame, table: str, keys: list[str], order: list,
     if partition_by:
         touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
         old = old.where(F.col(partition_by).isin(touched))
+    checkpoint_root(spark)
     merged = latest_per_key(old.unionByName(updates.select(*old.columns)), keys, order).checkpoint()
     if partition_by:
         tables.replace_partitions(merged, table)
