@@ -16,6 +16,14 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def spread_for_parsing(df):
+    """Give a CPU-heavy parse at least one task per core: a scan with fewer
+    partitions than the cluster's parallelism (a few large row groups) is
+    spread round-robin first; a scan with enough partitions is left as is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def with_once(df, **exprs):
     """Add ``exprs`` as columns evaluated exactly once per row.
 
