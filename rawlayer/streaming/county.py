@@ -55,13 +55,32 @@ def parse_lines(lines: DataFrame, line: str = "line",
     ok = F.col("_obj").isNotNull() & landed.braced(F.col(line))
     rows = rows.withColumns({"_ok": ok, "_obj": F.when(ok, F.col("_obj"))})
     known = F.array(*[F.lit(n) for n, _ in fields])
-    extra = F.map_filter(F.col("_obj"), lambda k, v: ~F.array_contains(known, k))
     return rows.select(*[c for c in rows.columns if c not in ("_obj", "_ok")],
                        *typed_fields(F.col("_obj"), fields),
-                       F.when(F.size(extra) > 0, extra).alias("extra_fields"),
+                       extra_json_fields(F.col(line), F.col("_obj"), known).alias("extra_fields"),
                        F.when(~F.col("_ok"), F.col(line)).alias("corrupt_line"))
 
 
+# Variant types whose JSON text is the parser's own rendering of the value.
+_SCALAR_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "BOOLEAN"]
+
+
+def extra_json_fields(line: Column, obj: Column, known: Column) -> Column:
+    """Keys of ``obj`` outside ``known``, each mapped to its value as JSON text
+    (strings quoted, ``null`` for a JSON null, objects and arrays as compact
+    JSON); null when there are none.  Only lines with such keys are parsed a
+    second time (as variants) to tell strings, nulls and numbers apart."""
+    has_extra = F.exists(F.map_keys(obj), lambda k: ~F.array_contains(known, k))
+    values = F.map_filter(F.from_json(line, "map<string,variant>"), lambda k, v: ~F.array_contains(known, k))
+
+    def as_json(k, v):
+        kind = F.schema_of_variant(v)
+        scalar = kind.isin(*_SCALAR_TYPES) | kind.startswith("DECIMAL")
+        return F.when(F.is_variant_null(v), F.lit("null")).when(scalar, obj[k]).otherwise(F.to_json(v))
+
+    return F.when(has_extra, F.transform_values(values, as_json))
+
+
 def ingest_json_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                        run_id: str | None = None, comment: str | None = None,
                        ingest_mode: str = "autoloader_json", files_per_batch: int | None = None,

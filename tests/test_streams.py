@@ -17,7 +17,8 @@ from rawlayer.streaming import county, neighborhood
 
 GOOD = '{"period": "2020-01-31", "region_id": 1, "region_name": " A  County ", "state_code": "XA", "value_idx_all": 10}'
 QUOTED = '{"period": "2020-01-31", "region_id": "2", "region_name": "B", "state_code": "XB", "sale_count": "7"}'
-EXTRA = '{"period": "2020-02-29", "region_id": 1, "region_name": "A", "state_code": "XA", "value_idx_luxury": 5.5}'
+EXTRA = ('{"period": "2020-02-29", "region_id": 1, "region_name": "A", "state_code": "XA", '
+         '"value_idx_luxury": 5.5, "note": "x \\"y\\"", "gone": null, "more": {"a": [1, 2]}}')
 BROKEN = '{"period": "2020-02-29", "region_id": 1, "region_na'
 
 
@@ -51,7 +52,8 @@ def test_json_stream_resumes_and_ignores_rewrites(spark, scratch):
     quoted = [r for r in rows if r.region_id == 2][0]
     assert quoted.sale_count == 7
     extra = [r for r in rows if r.extra_fields][0]
-    assert extra.extra_fields == {"value_idx_luxury": "5.5"}
+    assert extra.extra_fields == {"value_idx_luxury": "5.5", "note": '"x \\"y\\""', "gone": "null",
+                                  "more": '{"a":[1,2]}'}
     broken = [r for r in rows if r.corrupt_line]
     assert len(broken) == 1 and broken[0].corrupt_line == BROKEN and broken[0].period is None
     assert tables.comment_of(spark, table) == "c"
