@@ -31,3 +31,27 @@ def test_plan_has_no_python_and_no_funnel(spark, tiny, module, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEval" not in plan
     assert not _single_partition_outside_broadcast(plan)
+
+
+def _scan_columns(df) -> list[set[str]]:
+    """Columns each Parquet scan of the plan reads."""
+    import re
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [set(re.findall(r"(\w+)#", m)) for m in re.findall(r"FileScan parquet \[([^\]]*)\]", plan)]
+
+
+@pytest.mark.parametrize("name,allowed", [
+    ("zip_rows_by_state", {"zip_code", "state_code"}),
+    ("zip_yoy_change", {"line_no", "period", "zip_code", "state_code", "value_idx_all"}),
+    ("gross_rent_yield", {"line_no", "period", "zip_code", "state_code", "value_idx_all", "rent_median_all"}),
+    ("check_neighborhood_headers", {"folder", "file_name", "line_no", "line"}),
+])
+def test_scans_read_only_needed_columns(spark, tiny, name, allowed):
+    module = quality if hasattr(quality, name) else analytics
+    scans = _scan_columns(getattr(module, name)(spark, tiny))
+    assert scans and all(cols <= allowed for cols in scans), scans
+
+
+def test_period_filter_reaches_the_scan(spark, tiny):
+    plan = analytics.top_zip_growth_by_state(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(period" in plan or "PushedFilters: [IsNotNull(period), In(period" in plan
