@@ -72,3 +72,13 @@ def test_round_robin_plan_keeps_data_rows_distributed(spark):
     plan = _plan(split.split_round_robin(df, 4, order_by=["k"]))
     assert not _single_partition_outside_broadcast(plan)
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_rank_rows_with_many_buckets_and_null_keys(spark):
+    rows = [(None if i % 97 == 0 else (i * 7919) % 5003, i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "k int, i int")
+    out = numbering.rank_rows(df, ["k", "i"], name="rn", rows_per_bucket=20, max_buckets=400).collect()
+    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
+    got = sorted(out, key=lambda r: r.rn)
+    assert [r.rn for r in got] == list(range(1, 5001))
+    assert [(r.k, r.i) for r in got] == want
