@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from rawlayer.functions.columns import norm_county_name, pad_zip, shortest_double_text
 

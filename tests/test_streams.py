@@ -10,7 +10,6 @@ import time
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from rawlayer.operators import tables
 from rawlayer.streaming import county, neighborhood
