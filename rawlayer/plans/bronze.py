@@ -51,9 +51,18 @@ class Workspace:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def _all(steps) -> None:
+def _all(spark: SparkSession, steps) -> None:
+    """Run the steps concurrently, each in its own scheduler pool, so that with
+    fair scheduling one large step cannot hold every executor slot."""
+    def run(i, step):
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"step{i}")
+        try:
+            step()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", None)
+
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        for f in [pool.submit(s) for s in steps]:
+        for f in [pool.submit(run, i, s) for i, s in enumerate(steps)]:
             f.result()
 
 
@@ -64,7 +73,7 @@ def run_bronze(spark: SparkSession, data_dir: str, landing: Landing, work: Works
     tables.ensure_namespace(spark, namespace)
     t = lambda name: f"{namespace}.{name}"
 
-    _all([
+    _all(spark, [
         lambda: split.export_chunks(zips, work.path("zip_chunks"), 4, order_by=["line_no"], files_per_chunk=1),
         lambda: convert.table_to_jsonl(read_table(spark, data_dir, "city_monthly"), work.path("city_json")),
         lambda: convert.table_to_xml(read_table(spark, data_dir, "state_monthly"), work.path("state_xml")),
@@ -89,7 +98,7 @@ def run_bronze(spark: SparkSession, data_dir: str, landing: Landing, work: Works
         steps.append(lambda table=table, path=path: load.load_file(
             spark, path, t(table), mode=mode, infer=False, multiline=True,
             comment=f"Raw load of {path.rstrip('/').rsplit('/', 1)[-1]}"))
-    _all(steps)
+    _all(spark, steps)
     return table_counts(spark, namespace)
 
 
