@@ -249,3 +249,27 @@ def test_conversions_write_the_requested_number_of_files(spark, scratch, series)
     two = [f for f in os.listdir(f"{scratch}/two_xml") if f.startswith("part-")]
     assert len(one) == 1 and len(two) <= 2
     assert convert.read_lines(spark, f"{scratch}/two_xml").count() == 5
+
+
+def test_parts_take_the_first_parts_schema(spark, scratch):
+    first = _write(f"{scratch}/inf/p1.csv", "k,v\n1,2.5\n")
+    second = _write(f"{scratch}/inf/p2.csv", "k,v\nx,3.5\n")
+    ns = _ns(spark, scratch, "t_infer")
+    load.load_parts(spark, [first], f"{ns}.p")
+    assert dict(spark.table(f"{ns}.p").dtypes)["k"] == "int"
+    with pytest.raises(Exception):
+        load.load_parts(spark, {1: first, 2: second}, f"{ns}.p")
+    assert spark.table(f"{ns}.p").count() == 1
+
+
+def test_text_lines_get_one_run_id_per_run(spark, scratch):
+    path = _write(f"{scratch}/lines/x.txt", "<row><a>1</a></row>\n<row><a>2</a></row>\n")
+    ns = _ns(spark, scratch, "t_lines")
+    r1 = load.ingest_lines(spark, path, f"{ns}.x", comment="lines")
+    r2 = load.ingest_lines(spark, path, f"{ns}.x")
+    rows = spark.table(f"{ns}.x").collect()
+    assert r1 != r2 and len(rows) == 2 and {r.ingest_run_id for r in rows} == {r2}
+    load.ingest_lines(spark, path, f"{ns}.x", mode="append")
+    rows = spark.table(f"{ns}.x").collect()
+    assert len(rows) == 4 and len({r.ingest_run_id for r in rows}) == 2
+    assert all(r.ingest_mode == "pyspark_xml" and r.source_file.endswith("x.txt") for r in rows)
