@@ -104,13 +104,30 @@ def rank_rows(df: DataFrame, order_by: list[str], partition_by: list[str] | tupl
     return out.drop("_bucket", "_offset")
 
 
+# Largest group whose values one task may gather for the built-in percentile.
+SMALL_GROUP_ROWS = 1_000_000
+
+
 def exact_median(df: DataFrame, value: str, group_by: list[str], name: str = "median_value",
-                 count_name: str | None = None) -> DataFrame:
+                 count_name: str | None = None, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
     """Exact median of non-null ``value`` per group: the middle value, or the
-    mean of the two middle values for an even count.  Groups of any size are
-    split over many tasks (see :func:`rank_rows`)."""
-    rows = df.select(*group_by, value).where(F.col(value).isNotNull())
-    ranked = rank_rows(rows, [value], group_by, name="_rk", total_name="_n", materialize=True)
+    mean of the two middle values for an even count.
+
+    The narrow input is checkpointed once and its group sizes are counted.
+    When the largest group is within ``small_group_rows`` (a measured bound),
+    Spark's percentile aggregate is used; otherwise every group is ranked
+    with range buckets (see :func:`rank_rows`), so a group holding a large
+    share of all rows is still split over many tasks.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = df.select(*group_by, value).where(F.col(value).isNotNull()).checkpoint()
+    largest = rows.groupBy(*group_by).count().agg(F.max("count")).first()[0] or 0
+    if largest <= small_group_rows:
+        aggs = [F.median(value).alias(name)]
+        if count_name:
+            aggs.append(F.count(F.lit(1)).alias(count_name))
+        return rows.groupBy(*group_by).agg(*aggs)
+    ranked = rank_rows(rows, [value], group_by, name="_rk", total_name="_n")
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
     middle = ranked.where((F.col("_rk") == lo) | (F.col("_rk") == hi))

@@ -30,7 +30,9 @@ def test_rank_rows_matches_sorted_positions(spark, rows):
 def test_exact_median_matches_python(spark, rows):
     df = spark.createDataFrame(rows, "g int, v double")
     got = {r.g: r.m for r in numbering.exact_median(df, "v", ["g"], name="m").collect()}
+    ranked = {r.g: r.m for r in numbering.exact_median(df, "v", ["g"], name="m", small_group_rows=0).collect()}
     for g in {g for g, _ in rows}:
+        assert abs(ranked[g] - got[g]) <= 1e-9 * max(1.0, abs(got[g]))
         want = statistics.median([v for gg, v in rows if gg == g])
         assert abs(got[g] - want) <= 1e-9 * max(1.0, abs(want))
 
@@ -38,7 +40,7 @@ def test_exact_median_matches_python(spark, rows):
 def test_exact_median_with_one_hot_group(spark):
     df = spark.range(20001).select((F.when(F.col("id") < 15000, 0).otherwise(F.col("id") % 7)).alias("g"),
                                    (F.col("id") * 37 % 20011).cast("double").alias("v"))
-    got = {r.g: r.m for r in numbering.exact_median(df, "v", ["g"], name="m").collect()}
+    got = {r.g: r.m for r in numbering.exact_median(df, "v", ["g"], name="m", small_group_rows=1000).collect()}
     groups = {}
     for i in range(20001):
         groups.setdefault(0 if i < 15000 else i % 7, []).append(i * 37 % 20011)
