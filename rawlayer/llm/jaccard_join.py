@@ -1,7 +1,7 @@
 """Exact similarity join of documents under the Jaccard distance of their word shingles.
 
-The distance 1 - J is a metric, and the join works as a partition of that
-metric space around pivot documents:
+The distance 1 - J is a metric, and the join works as a recursive partition of
+that metric space around pivot documents:
 
 1. Documents with equal sets are one point.
 2. Two sets within the distance share one of their first few shingles, in any
@@ -10,12 +10,15 @@ metric space around pivot documents:
    A point belongs to the region of each pivot that it can reach: its own, and
    as a replicated boundary point the neighbouring ones.  No pair within the
    distance is split.
-3. Inside a region the pivots are refined recursively.  A pivot's distances to
-   the other points show, by the triangle inequality, which of them can still
-   be close to each other; points already connected aren't compared again.
-
-A region of more than ``REGION`` points is cut into blocks, and each pair of
-blocks is a task's work of bounded size.
+3. A region first compares images of its sets, bitmaps that bound the distance
+   from below.  Points that may be close form a family; all others are done.
+4. Each set then travels once, to its family, where pivots are refined
+   exactly.  A pivot's distances to the other points show, by the triangle
+   inequality, which of them can still be close to each other; points already
+   connected aren't compared again.
+
+A region or family of more than ``REGION`` points is cut into blocks, and each
+pair of blocks is a task's work of bounded size.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ from rawlayer.session import new_work_dir
 REGION = 2048
 #: The order of shingles heeds the counts of so many frequent ones at most. The order never changes a result.
 FREQUENT = 1 << 18
-POINT = "id long, tag int, n long, point long"
+POINT = "id long, tag int, n long, point long, image binary"
 
 
 def shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,13 +76,59 @@ def _points(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix((sums[offsets[1:]] - sums[offsets[:-1]]) ^ (n * np.uint64(0x9E3779B97F4A7C15))).view(np.int64)
 
 
+def level(n: int) -> int:
+    """The binary logarithm of the bits in the image of a set of n shingles."""
+    return min(max(int(2 * n - 1).bit_length(), 8), 20)
+
+
+def image(values: np.ndarray) -> bytes:
+    """The size of a set, and a bitmap of the low bits of its hashes."""
+    bits = np.zeros(1 << level(len(values)), dtype=bool)
+    bits[values & np.uint64(len(bits) - 1)] = True
+    return len(values).to_bytes(8, "little") + np.packbits(bits, bitorder="little").tobytes()
+
+
+def may_be_close(images: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Links that connect at least the sets that pairs with J >= percent / 100 connect.
+
+    Every bit that only one image has is a shingle that only one set has.
+    """
+    n = np.array([int.from_bytes(i[:8], "little") for i in images])
+    group = np.arange(len(n))
+    levels = np.array([level(int(k)) for k in n])
+    links = []
+    for lowest in np.unique(levels):
+        here = np.flatnonzero((levels == lowest) | (levels == lowest + 1))
+        bits = np.zeros((len(here), (1 << lowest) // 64), dtype=np.uint64)
+        for row, k in enumerate(here):
+            bits[row] = np.bitwise_or.reduce(np.frombuffer(images[k], np.uint64, offset=8).reshape(-1, bits.shape[1]), axis=0)
+        for row, k in enumerate(here):
+            if levels[k] != lowest:
+                continue
+            rest = (group[here] != group[k]) & (100 * np.minimum(n[here], n[k]) >= percent * np.maximum(n[here], n[k]))
+            rest = np.flatnonzero(rest)
+            if not len(rest):
+                continue
+            only = np.bitwise_count(bits[row] & ~bits[rest]).sum(axis=1, dtype=np.int64)
+            theirs = np.bitwise_count(bits[rest] & ~bits[row]).sum(axis=1, dtype=np.int64)
+            other = n[here[rest]]
+            both = np.minimum(n[k] - only, other - theirs)
+            for m in here[rest[100 * both >= percent * (n[k] + other - both)]]:
+                if group[m] != group[k]:
+                    links.append((int(k), int(m)))
+                    group[group == group[m]] = group[k]
+    return links
+
+
 def _name(size: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             _, values, offsets = shingles(block, size)
+            images = [image(values[offsets[k]:offsets[k + 1]]) for k in range(len(block))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(block.columns["id"]), pa.array(block.columns["tag"]),
-                 pa.array(np.diff(offsets)), pa.array(_points(values, offsets))], ["id", "tag", "n", "point"])
+                 pa.array(np.diff(offsets)), pa.array(_points(values, offsets)), pa.array(images, pa.binary())],
+                ["id", "tag", "n", "point", "image"])
     return task
 
 
@@ -169,26 +218,13 @@ def _pivots(percent: int):
 
 
 def _sets(size: int):
-    """The set of each document, once for each part of each region that it belongs to."""
+    """The set of each document in place of its text."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            regions = batch.column("regions")
-            slim = batch.select(["text", "point"])
-            done = 0
-            for block in blocks(iter([slim])):
-                _, values, offsets = shingles(block, size)
-                own = regions.slice(done, len(block))
-                done += len(block)
-                row = np.repeat(np.arange(len(block)), np.diff(own.offsets.to_numpy()))
-                fields = own.flatten()
-                sets = [values[offsets[k]:offsets[k + 1]].tobytes() for k in range(len(block))]
-                for first in range(0, len(row), 1000):
-                    some = row[first:first + 1000]
-                    part = fields.slice(first, 1000)
-                    yield pa.RecordBatch.from_arrays(
-                        [part.field("pivot"), part.field("i"), part.field("j"),
-                         pa.array(block.columns["point"][some]), pa.array([sets[k] for k in some], pa.binary())],
-                        ["pivot", "i", "j", "point", "shingles"])
+        for block in blocks(batches):
+            _, values, offsets = shingles(block, size)
+            sets = [values[offsets[k]:offsets[k + 1]].tobytes() for k in range(len(block))]
+            columns = [pa.array(block.columns[c]) for c in ("region", "i", "j", "point")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(sets, pa.binary())], ["region", "i", "j", "point", "held"])
     return task
 
 
@@ -232,26 +268,47 @@ def close_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _join_regions(percent: int):
-    def solve(points: list[int], sets: list[bytes]) -> pa.RecordBatch:
-        found = close_pairs([np.frombuffer(s, np.uint64) for s in sets], percent) if len(points) > 1 else []
+def _by_region(solve):
+    """Links of each region, whose rows follow each other."""
+    def links(points: list[int], held: list[bytes]) -> pa.RecordBatch:
+        found = solve(held) if len(points) > 1 else []
         return pa.RecordBatch.from_arrays([pa.array([points[a] for a, _ in found], pa.int64()),
                                            pa.array([points[b] for _, b in found], pa.int64())], ["a", "b"])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        region, points, sets = None, [], []
+        region, points, held = None, [], []
         for batch in batches:
-            for pivot, i, j, point, held in zip(*(batch.column(c).to_pylist() for c in
-                                                  ("pivot", "i", "j", "point", "shingles"))):
-                if (pivot, i, j) != region:
-                    yield solve(points, sets)
-                    region, points, sets = (pivot, i, j), [], []
+            for key, point, value in zip(*(batch.column(c).to_pylist() for c in ("part", "point", "held"))):
+                if key == region and point == points[-1]:
+                    continue  # a repeated row
+                if key != region:
+                    if len(points) > 1:
+                        yield links(points, held)
+                    region, points, held = key, [], []
                 points.append(point)
-                sets.append(held)
-        yield solve(points, sets)
+                held.append(value)
+        yield links(points, held)
     return task
 
 
+def _cuts(member: DataFrame) -> DataFrame:
+    """For (region, point): the parts of the region that the point takes part in, so
+    that any two points of a region meet and none has over two blocks of points."""
+    large = (member.groupBy("region").count().where(F.col("count") > REGION)
+             .select("region", F.ceil(F.col("count") / REGION).cast("int").alias("cuts")))
+    own = F.pmod(F.xxhash64("point"), F.col("cuts")).cast("int")
+    return (member.join(large, "region", "left").withColumn("cuts", F.coalesce("cuts", F.lit(1)))
+            .withColumn("own", own)
+            .select("region", "point", "own", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("k"))
+            .select("region", "point", F.least("own", "k").alias("i"), F.greatest("own", "k").alias("j")))
+
+
+def _solved(df: DataFrame, parts: int, task) -> DataFrame:
+    """Links found by ``task`` over (region, i, j, point, held)."""
+    return (df.select(F.struct("region", "i", "j").alias("part"), "point", "held")
+            .repartition(parts, "part").sortWithinPartitions("part", "point").mapInArrow(_by_region(task), "a long, b long"))
+
+
 def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Group documents connected by links with a Jaccard similarity of ``percent`` / 100 or more.
@@ -276,25 +333,20 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, id_col: st
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, size))
     sent = docs.mapInArrow(_post(size, percent, parts, frequent),
                            "part int, place binary, point binary, n binary")
-    (sent.repartitionById(parts, F.col("part")).mapInArrow(_pivots(percent), "pivot long, point long")
+    (sent.repartitionById(parts, F.col("part")).mapInArrow(_pivots(percent), "region long, point long")
      .distinct().write.parquet(f"{folder}/regions"))
-    regions = spark.read.parquet(f"{folder}/regions")
-
-    cuts = (regions.groupBy("pivot").count().where(F.col("count") > REGION)
-            .select("pivot", F.ceil(F.col("count") / REGION).cast("int").alias("cuts")))
-    own = F.pmod(F.xxhash64("point"), F.col("cuts")).cast("int")
-    member = (regions.join(cuts, "pivot", "left").withColumn("cuts", F.coalesce("cuts", F.lit(1)))
-              .withColumn("own", own)
-              .select("point", "pivot", "own", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("k"))
-              .groupBy("point").agg(F.collect_list(F.struct(
-                  "pivot", F.least("own", "k").alias("i"), F.greatest("own", "k").alias("j"))).alias("regions")))
-    holder = points.where("n > 0").groupBy("point").agg(F.min(F.struct("id", "tag")).alias("holder"))
-    wanted = member.join(holder, "point").select("holder.id", "holder.tag", "point", "regions")
-    links = docs.join(wanted, ["id", "tag"]).select(
-        "text", "point", "regions").mapInArrow(
-        _sets(size), "pivot long, i int, j int, point long, shingles binary")
-    links = (links.repartition(parts, "pivot", "i", "j").sortWithinPartitions("pivot", "i", "j", "point")
-             .mapInArrow(_join_regions(percent), "a long, b long"))
+    regions = _cuts(spark.read.parquet(f"{folder}/regions"))
+
+    seen = points.where("n > 0").groupBy("point").agg(F.first("image").alias("held"))
+    near = regions.join(seen, "point")
+    family = components(_solved(near, parts, lambda held: may_be_close(held, percent)))
+    family = family.unionAll(family.select(F.col("root").alias("node"), "root")).distinct().select(
+        F.col("root").alias("region"), F.col("node").alias("point"))
+    holder = points.groupBy("point").agg(F.min(F.struct("id", "tag")).alias("holder"))
+    wanted = _cuts(family).join(holder, "point").select("holder.id", "holder.tag", "region", "i", "j", "point")
+    sets = docs.join(wanted, ["id", "tag"]).select("text", "region", "i", "j", "point").mapInArrow(
+        _sets(size), "region long, i int, j int, point long, held binary")
+    links = _solved(sets, parts, lambda held: close_pairs([np.frombuffer(h, np.uint64) for h in held], percent))
 
     joined = components(links)
     named = (points.join(joined, points["point"] == joined["node"], "left")
