@@ -180,11 +180,15 @@ def _post(size: int, percent: int, parts: int, frequent):
             doc, place = in_order(doc, _rank(values, known))
             most = n - (percent * n + 99) // 100 + 1
             first = use[doc] & (np.arange(len(doc)) - offsets[doc] < most[doc])
-            doc, place = doc[first], place[first]
-            for part, (d, p) in deal((mix(place) % np.uint64(parts)).astype(np.int64), parts, [doc, place]):
+            doc, place, at = doc[first], place[first], (np.arange(len(doc)) - offsets[doc])[first]
+            # Of two close sets, the smaller has a common shingle this early; a negative size marks later ones.
+            early = at < (n - (200 * percent * n + 99 + percent) // (100 * (100 + percent)) + 1)[doc]
+            sizes = np.where(early, n[doc], -n[doc]).astype(np.int32)
+            for part, (d, p, m) in deal((mix(place) % np.uint64(parts)).astype(np.int64), parts,
+                                        [doc, place, sizes]):
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([part], pa.int32()), "place": [p.tobytes()],
-                    "point": [point[d].tobytes()], "n": [n[d].astype(np.int32).tobytes()]})
+                    "point": [point[d].tobytes()], "n": [m.tobytes()]})
     return task
 
 
@@ -202,14 +206,22 @@ def _pivots(percent: int):
         shared[1:] |= equal
         shared[:-1] |= equal
         order = order[shared]
-        order = order[np.lexsort((point[order], n[order], place[order]))]
-        place, point, n = place[order], point[order], n[order]
+        order = order[np.lexsort((n[order] < 0, np.abs(n[order]), place[order]))]
+        place, point, early, n = place[order], point[order], n[order] > 0, np.abs(n[order])
         new = np.ones(len(order), dtype=bool)
         new[1:] = (place[1:] != place[:-1]) | (percent * n[1:] > 100 * n[:-1])
         heads = np.flatnonzero(new)
         if not len(heads):
             return
-        size = np.diff(heads, append=len(order))
+        # The points before a run's first early one have no smaller partner here.
+        run = np.cumsum(new)
+        led = np.cumsum(early)
+        use = led > np.repeat((led - early)[heads], np.diff(heads, append=len(order)))
+        point, run = point[use], run[use]
+        heads = np.flatnonzero(np.diff(run, prepend=0))
+        if not len(heads):
+            return
+        size = np.diff(heads, append=len(point))
         pivot = np.repeat(np.minimum.reduceat(point, heads), size)
         several = np.repeat(np.maximum.reduceat(point, heads), size) != pivot
         pairs = np.unique(np.stack([pivot[several], point[several]]), axis=1)

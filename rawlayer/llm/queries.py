@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rawlayer.llm.decontaminate import find_benchmark_passages
 from rawlayer.llm.jaccard_join import similar_groups
+from rawlayer.llm.mixing import mix, word_counts
 from rawlayer.llm.substring_dedup import remove_repeated_windows
 
 
@@ -21,3 +24,17 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by an 80% overlap of their five-word shingles."""
     return similar_groups(_table(spark, folder, "documents"), percent=80, size=5)
+
+
+def find_leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and its place."""
+    return find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"),
+                                   least=0.8, size=5).drop("tag")
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes: sources weigh 3, 1, 2 in turn, one and a half times all words."""
+    docs = word_counts(_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    mixed = mix(docs.select("doc_id", F.array("source").alias("sources"), "size"), (3, 1, 2), share=1.5, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target",
+                        (F.col("size") * F.col("copies")).alias("taken"))
