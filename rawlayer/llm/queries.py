@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from rawlayer.llm.decontaminate import find_benchmark_passages
 from rawlayer.llm.jaccard_join import similar_groups
 from rawlayer.llm.mixing import mix, word_counts
 from rawlayer.llm.substring_dedup import remove_repeated_windows
+from rawlayer.llm.token_store import read_token_store, write_token_store
+from rawlayer.session import new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +42,11 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mix(docs.select("doc_id", F.array("source").alias("sources"), "size"), (3, 1, 2), share=1.5, most=2)
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as token ids, written to a store and read back."""
+    store = new_work_dir(spark, "token_ids")
+    write_token_store(_table(spark, folder, "documents"), store,
+                      os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end=1, by_word=True)
+    return read_token_store(spark, store, with_ids=False).drop("ids")
