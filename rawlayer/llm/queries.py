@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawlayer.llm.decontaminate import find_benchmark_passages
@@ -12,6 +12,7 @@ from rawlayer.llm.jaccard_join import similar_groups
 from rawlayer.llm.mixing import mix, word_counts
 from rawlayer.llm.substring_dedup import remove_repeated_windows
 from rawlayer.llm.token_store import read_token_store, write_token_store
+from rawlayer.llm.toxicity import score_toxicity
 from rawlayer.session import new_work_dir
 
 
@@ -50,3 +51,16 @@ def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     write_token_store(_table(spark, folder, "documents"), store,
                       os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end=1, by_word=True)
     return read_token_store(spark, store, with_ids=False).drop("ids")
+
+
+def held_out(id_col: Column) -> Column:
+    """A quarter of all documents, by a checksum of the id, is never learned from."""
+    return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels that aren't held out."""
+    scored = score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"),
+                            learn_from=~held_out(F.col("id")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
