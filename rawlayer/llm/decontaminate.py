@@ -19,11 +19,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rawlayer.llm.hashing import LOWER_ASCII, Block, blocks, mix, prefix_sums, span_hashes, window_starts, words
-from rawlayer.llm.keys import keyed, real_id
+from rawlayer.llm.keys import keyed, real_id, rows_where
 
 #: Bytes of benchmark text that are broadcast at once.
 SLICE_BYTES = 8 << 20
@@ -101,33 +102,34 @@ class Items:
                     yield k, float(similarity)
 
 
-def _scan(items, least: float):
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bench: Items = items.value
-        for block in blocks(batches):
-            offsets, at, grams = _grams(block, bench.size)
-            hit = at[bench.filter[grams[at] >> np.uint64(64 - FILTER_BITS)]]
-            low = np.searchsorted(bench.grams, grams[hit], side="left")
-            count = np.searchsorted(bench.grams, grams[hit], side="right") - low
-            hit, low, count = hit[count > 0], low[count > 0], count[count > 0]
-            doc = np.searchsorted(offsets, hit, side="right") - 1
-            windows = set()
-            for h, first, n, d in zip(hit.tolist(), low.tolist(), count.tolist(), doc.tolist()):
-                for k in range(first, first + n):
-                    length = int(bench.length[bench.item[k]])
-                    start = min(max(h - int(bench.place[k]), int(offsets[d])), int(offsets[d + 1]) - length)
-                    if start >= offsets[d]:
-                        windows.add((d, start, length))
-            rows = [(d, bench.ids[k], start - int(offsets[d]), length, similarity)
-                    for d, start, length in sorted(windows)
-                    for k, similarity in bench.close(length, grams[start:start + length - bench.size + 1], least)]
-            doc = np.array([r[0] for r in rows], dtype=np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(block.columns["id"][doc]), pa.array(block.columns["tag"][doc]),
-                 pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.int32()),
-                 pa.array([r[3] for r in rows], pa.int32()), pa.array([r[4] for r in rows], pa.float64())],
-                ["id", "tag", "item_id", "first_word", "n_words", "similarity"])
-    return task
+def _places(bench: Items, block: Block, least: float) -> list[tuple]:
+    """(document, item, first word, words, similarity) of every match in a block."""
+    offsets, at, grams = _grams(block, bench.size)
+    hit = at[bench.filter[grams[at] >> np.uint64(64 - FILTER_BITS)]]
+    low = np.searchsorted(bench.grams, grams[hit], side="left")
+    count = np.searchsorted(bench.grams, grams[hit], side="right") - low
+    doc = np.searchsorted(offsets, hit, side="right") - 1
+    windows = set()
+    for h, first, n, d in zip(hit.tolist(), low.tolist(), count.tolist(), doc.tolist()):
+        for k in range(first, first + n):
+            length = int(bench.length[bench.item[k]])
+            start = min(max(h - int(bench.place[k]), int(offsets[d])), int(offsets[d + 1]) - length)
+            if start >= offsets[d]:
+                windows.add((d, start, length))
+    return [(d, bench.ids[k], start - int(offsets[d]), length, similarity)
+            for d, start, length in sorted(windows)
+            for k, similarity in bench.close(length, grams[start:start + length - bench.size + 1], least)]
+
+
+def _slices(benchmark: DataFrame, size: int) -> Iterator[Broadcast]:
+    """The items, broadcast in slices of about ``SLICE_BYTES`` of text."""
+    spark = benchmark.sparkSession
+    held = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
+    slices = (held.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_BYTES + 1
+    for k in range(slices):
+        rows = held.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).orderBy("item_id", "text").toArrow()
+        yield spark.sparkContext.broadcast(
+            Items(rows.column("item_id").to_pylist(), rows.column("text").to_pylist(), size))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, size: int = 5,
@@ -135,23 +137,40 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float
     """Places where a document holds a benchmark item: a window of the item's word count
     with a weighted shingle similarity of ``least`` or more.
 
-    ``benchmark`` has ``item_id`` and ``text``.  Returns id, ``tag`` (hash of
-    the text, to tell rows with a repeated id apart), ``item_id``,
+    ``benchmark`` has ``item_id`` and ``text``.  Returns the id, ``item_id``,
     ``first_word``, ``n_words`` and ``similarity``, one row per place and
     item; clean documents have no row.  Null, empty and short texts (under
     ``size`` words) match nothing, on either side.  Case (A-Z) is ignored.
+    Repeated rows give the same places once.
     """
-    spark = docs.sparkSession
-    held = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    total = held.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = total // SLICE_BYTES + 1
     docs = keyed(docs, id_col, text_col)
-    found = []
-    for k in range(slices):
-        rows = held.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).orderBy("item_id", "text").toArrow()
-        items = spark.sparkContext.broadcast(
-            Items(rows.column("item_id").to_pylist(), rows.column("text").to_pylist(), size))
-        found.append(docs.mapInArrow(_scan(items, least), "id long, tag int, item_id long, first_word int, "
-                                                          "n_words int, similarity double"))
-    return reduce(DataFrame.unionAll, found).select(
-        real_id(F.col("id")).alias(id_col), "tag", "item_id", "first_word", "n_words", "similarity").distinct()
+
+    def scan(items: Broadcast):
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                rows = _places(items.value, block, least)
+                doc, item, first, length, similarity = zip(*rows) if rows else ((),) * 5
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block.columns["id"][np.array(doc, dtype=np.int64)]), pa.array(item, pa.int64()),
+                     pa.array(first, pa.int32()), pa.array(length, pa.int32()), pa.array(similarity, pa.float64())],
+                    ["id", "item_id", "first_word", "n_words", "similarity"])
+        return task
+
+    schema = "id long, item_id long, first_word int, n_words int, similarity double"
+    found = reduce(DataFrame.unionAll, [docs.mapInArrow(scan(items), schema) for items in _slices(benchmark, size)])
+    return found.distinct().select(real_id(F.col("id")).alias(id_col), "item_id", "first_word", "n_words", "similarity")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, size: int = 5,
+                      text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text holds no benchmark item."""
+    for items in _slices(benchmark, size):
+        def clean(texts: pa.Array, items=items) -> np.ndarray:
+            batch = pa.RecordBatch.from_arrays([texts], ["text"])
+            keep, done = np.ones(len(texts), dtype=bool), 0
+            for block in blocks(iter([batch])):
+                keep[[done + row[0] for row in _places(items.value, block, least)]] = False
+                done += len(block)
+            return keep
+        docs = rows_where(docs, text_col, clean)
+    return docs

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from rawlayer.llm.components import components
 from rawlayer.llm.hashing import (LOWER_ASCII, Block, blocks, deal, mix, prefix_sums, ranges,
                                   span_hashes, window_starts, words)
-from rawlayer.llm.keys import keyed, real_id, shuffle_partitions
+from rawlayer.llm.keys import keyed, order_id, real_id, shuffle_partitions
 from rawlayer.session import new_work_dir
 
 REGION = 2048
@@ -327,8 +327,9 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, id_col: st
 
     Words are lower-cased (A-Z); a document's set holds its distinct
     ``size``-word shingles, or its whole word sequence if it is shorter.
-    Returns one row per input row: the id, ``n_shingles`` and
-    ``component_id``, the least id connected to it, its own included.
+    Returns one row per input row: the id, ``n_shingles``, ``component_id``,
+    the least id connected to it, its own included, and ``tag`` and ``first``:
+    the hash of the text, and whether the row leads its group.
 
     A null or wordless text has an empty set and links with nothing.  A
     missing id stays missing; a group of such rows alone has no
@@ -362,8 +363,22 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, id_col: st
 
     joined = components(links)
     named = (points.join(joined, points["point"] == joined["node"], "left")
-             .select("id", "n", F.when(F.col("n") > 0, F.coalesce("root", "point")).alias("class")))
-    least = named.where("class is not null").groupBy("class").agg(F.min("id").alias("least"))
-    return (named.join(least, "class", "left")
+             .select("id", "tag", "n", F.when(F.col("n") > 0, F.coalesce("root", "point")).alias("class")))
+    least = named.where("class is not null").groupBy("class").agg(F.min(F.struct("id", "tag")).alias("least"))
+    own = F.struct("id", "tag")
+    return (named.join(least, "class", "left").withColumn("least", F.coalesce("least", own))
             .select(real_id(F.col("id")).alias(id_col), F.col("n").alias("n_shingles"),
-                    real_id(F.coalesce("least", "id")).alias("component_id")))
+                    real_id(F.col("least.id")).alias("component_id"), "tag", (F.col("least") == own).alias("first")))
+
+
+def one_of_each_group(docs: DataFrame, percent: int = 80, size: int = 5, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, that lead their group of similar documents.
+
+    Of repeated rows one stays.  Texts without words are similar to nothing.
+    """
+    first = (similar_groups(docs, percent, size, id_col, text_col).where("first")
+             .select(order_id(F.col(id_col)).alias("id"), "tag").distinct())
+    text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
+    packed = docs.select(order_id(F.col(f"`{id_col}`")).alias("id"), F.hash(text).alias("tag"), F.struct("*").alias("row"))
+    return packed.join(first, ["id", "tag"]).dropDuplicates(["id", "tag"]).select("row.*")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +29,12 @@ def real_id(column: Column) -> Column:
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def rows_where(docs: DataFrame, text_col: str, test: Callable[[pa.Array], list[bool]]) -> DataFrame:
+    """The rows, with all their columns, whose texts pass a test on Arrow batches."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(test(batch.column("row").field(text_col)), pa.bool_()))
+    packed = docs.select(F.struct("*").alias("row"))
+    return packed.mapInArrow(task, packed.schema).select("row.*")

@@ -27,7 +27,7 @@ DIGITS = 256
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """All columns but the text, and ``size``: its number of words (null: 0)."""
+    """All columns but ``text_col``, and ``size``: its number of words (null: 0)."""
     others = [c for c in docs.columns if c != text_col]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,3 +167,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     copies = F.when(F.col("size") > 0, F.col("base") + (F.col("digit") < F.col("cut")).cast("int"))
     return (named.join(F.broadcast(chosen), ["pattern", "class"], "left")
             .select(*docs.columns, F.coalesce(copies, F.lit(0)).alias("copies"), "source_size", "target"))
+
+
+def mixed_rows(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2,
+               seed: int = 0, source_col: str = "source", text_col: str = "text") -> DataFrame:
+    """The rows of the mix, with all their columns, each as often as :func:`mix` takes it."""
+    packed = word_counts(docs.select(F.struct("*").alias("row"), F.array(F.col(source_col).cast("string")).alias("sources"),
+                                     F.col(text_col).cast("string").alias("text")))
+    taken = mix(packed, weights, share, most, seed).where("copies > 0")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

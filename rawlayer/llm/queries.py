@@ -12,7 +12,7 @@ from rawlayer.llm.jaccard_join import similar_groups
 from rawlayer.llm.mixing import mix, word_counts
 from rawlayer.llm.substring_dedup import remove_repeated_windows
 from rawlayer.llm.token_store import read_token_store, write_token_store
-from rawlayer.llm.toxicity import score_toxicity
+from rawlayer.llm.toxicity import learn_toxicity, score_toxicity
 from rawlayer.session import new_work_dir
 
 
@@ -28,13 +28,14 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by an 80% overlap of their five-word shingles."""
-    return similar_groups(_table(spark, folder, "documents"), percent=80, size=5)
+    found = similar_groups(_table(spark, folder, "documents"), percent=80, size=5)
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def find_leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and its place."""
     return find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"),
-                                   least=0.8, size=5).drop("tag")
+                                   least=0.8, size=5)
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +61,7 @@ def held_out(id_col: Column) -> Column:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels that aren't held out."""
-    scored = score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"),
-                            learn_from=~held_out(F.col("id")))
+    docs = _table(spark, folder, "documents")
+    scored = score_toxicity(docs, learn_toxicity(docs, _table(spark, folder, "labels"), ~held_out(F.col("id"))))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
