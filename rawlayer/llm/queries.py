@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from rawlayer.llm.decontaminate import find_benchmark_passages
 from rawlayer.llm.jaccard_join import similar_groups
+from rawlayer.llm.language import identify_language, learn_profiles
 from rawlayer.llm.mixing import mix, word_counts
 from rawlayer.llm.substring_dedup import remove_repeated_windows
 from rawlayer.llm.token_store import read_token_store, write_token_store
 from rawlayer.llm.toxicity import learn_toxicity, score_toxicity
+from rawlayer.llm.vector_join import link_vectors
 from rawlayer.session import new_work_dir
 
 
@@ -65,3 +67,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_toxicity(docs, learn_toxicity(docs, _table(spark, folder, "labels"), ~held_out(F.col("id"))))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those that aren't held out."""
+    docs = _table(spark, folder, "documents")
+    found = identify_language(docs, learn_profiles(docs, ~held_out(F.col("doc_id"))))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-equal embeddings of a label, linked from a cosine of 0.98."""
+    return link_vectors(_table(spark, folder, "embeddings"), cosine=0.98)
