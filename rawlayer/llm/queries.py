@@ -12,6 +12,7 @@ from rawlayer.llm.jaccard_join import similar_groups
 from rawlayer.llm.language import identify_language, learn_profiles
 from rawlayer.llm.mixing import mix, word_counts
 from rawlayer.llm.substring_dedup import remove_repeated_windows
+from rawlayer.llm.suffix_dedup import remove_repeated_bytes
 from rawlayer.llm.token_store import read_token_store, write_token_store
 from rawlayer.llm.toxicity import learn_toxicity, score_toxicity
 from rawlayer.llm.vector_join import link_vectors
@@ -79,3 +80,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near-equal embeddings of a label, linked from a cosine of 0.98."""
     return link_vectors(_table(spark, folder, "embeddings"), cosine=0.98)
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the 200-byte strings that occur anywhere else."""
+    return remove_repeated_bytes(_table(spark, folder, "documents"), width=200).drop("kept")
