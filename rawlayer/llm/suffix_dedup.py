@@ -9,7 +9,7 @@ the small transforms are sorted; the merge moves one symbol a row and round.
 
 Most text repeats nowhere, and most of what repeats does so as a whole.  Both
 are settled before any transform is built.  Windows of ``width`` bytes travel
-as runs that share one guide, the place of the least hash of 32 bytes within
+as runs that share one guide, the place of the least hash of 100 bytes within
 the window.  Equal windows have equal guides, so they meet in one partition; a
 guide seen once means unique text, and runs of equal content repeat entirely.
 What is left are runs that agree at the guide and differ further out.
@@ -30,7 +30,7 @@ from rawlayer.llm.keys import keyed, real_id, shuffle_partitions
 from rawlayer.llm.substring_dedup import merged
 from rawlayer.session import new_work_dir
 
-GUIDE = 32
+GUIDE = 100
 #: Text is transformed in shards of about this size, and so many of it are merged at once.
 SHARD_BYTES, MERGE_BYTES = 1 << 18, 1 << 22
 RUN = np.dtype([("guide", "<u8"), ("content", "<u8"), ("id", "<i8"), ("tag", "<i4"), ("start", "<i4"),
