@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from rawlayer.functions.columns import shortest_double_text
 from rawlayer.sources.files import read_csv, read_text_lines, stable_part_names, write_jsonl
+from rawlayer.sources.landed import valid_object
 
 _XML_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_.\-]*$")
 
@@ -144,21 +145,28 @@ def read_lines(spark: SparkSession, path: str, column: str = "xml") -> DataFrame
     return read_text_lines(spark, path).withColumnRenamed("value", column)
 
 
+def parsed_objects(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON Lines under ``path`` that parse as one object each."""
+    lines = read_lines(spark, path)
+    return lines.where(valid_object(F.col(lines.columns[0])))
+
+
 def csv_to_jsonl(spark: SparkSession, src: str, dst: str, schema: T.StructType | str | None = None,
-                 infer: bool = True) -> DataFrame:
+                 infer: bool = True, multiline: bool = False) -> DataFrame:
     """Convert headed CSV files to JSON Lines (one object per row) under
-    ``dst`` and reconcile the row counts.  Give ``schema`` to keep text such
+    ``dst`` and reconcile the row counts.  ``multiline`` is for values with
+    line breaks; each file is then read by a single task.  Give ``schema`` to keep text such
     as leading zeros exactly; otherwise types are inferred once."""
-    source = read_csv(spark, src, schema=schema, infer=infer, multiline=True)
+    source = read_csv(spark, src, schema=schema, infer=infer, multiline=multiline)
     table_to_jsonl(source, dst)
-    back = spark.read.schema(source.schema).json(dst)
-    return reconcile(source, back)
+    return reconcile(source, parsed_objects(spark, dst))
 
 
 def csv_to_xml(spark: SparkSession, src: str, dst: str, schema: T.StructType | str | None = None,
-               infer: bool = True, row_tag: str = "row", escape: bool = True) -> DataFrame:
+               infer: bool = True, row_tag: str = "row", escape: bool = True,
+               multiline: bool = False) -> DataFrame:
     """Convert headed CSV files to XML lines under ``dst`` and reconcile the
     number of lines with the source rows."""
-    source = read_csv(spark, src, schema=schema, infer=infer, multiline=True)
+    source = read_csv(spark, src, schema=schema, infer=infer, multiline=multiline)
     table_to_xml(source, dst, row_tag, escape)
     return reconcile(source, read_lines(spark, dst))

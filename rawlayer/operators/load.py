@@ -56,6 +56,8 @@ def load_parts(spark: SparkSession, parts, table: str, mode: str = "replace",
     rows, obs = _observed(rows)
     if mode == "replace":
         tables.replace_partitions(rows, table)
+        emptied = [k for k, path in mapping.items() if read_csv(spark, path, schema=schema).isEmpty()]
+        tables.drop_partitions(spark, table, "part_id", emptied)
     elif mode == "append":
         rows.select(*spark.table(table).columns).write.insertInto(table)
     else:
@@ -66,7 +68,7 @@ def load_parts(spark: SparkSession, parts, table: str, mode: str = "replace",
 
 
 def load_file(spark: SparkSession, path: str, table: str, mode: str = "replace",
-              schema: StructType | str | None = None, infer: bool = True, multiline: bool = True,
+              schema: StructType | str | None = None, infer: bool = True, multiline: bool = False,
               comment: str | None = None, ingest_mode: str = "copy_into_csv_as_is") -> int:
     """Load one headed CSV file (or folder) as-is into ``table`` with
     ``load_dt, source_path, ingest_mode``; returns the rows written."""
@@ -87,17 +89,20 @@ def load_file(spark: SparkSession, path: str, table: str, mode: str = "replace",
 
 def load_manifest(spark: SparkSession, manifest: dict[str, str], namespace: str, mode: str = "replace",
                   schemas: dict[str, StructType | str] | None = None, infer: bool = True,
-                  comments: dict[str, str] | None = None,
+                  comments: dict[str, str] | None = None, multiline: tuple[str, ...] = (),
                   ingest_mode: str = "copy_into_csv_as_is") -> DataFrame:
     """Load each ``{path: table}`` entry into ``namespace.table`` (namespace
-    created if absent) and report ``table_name, table_rows, comment``."""
+    created if absent) and report ``table_name, table_rows, comment``.
+
+    ``multiline`` names the tables whose values hold line breaks; a single
+    task reads each of their files, while others are read in parallel."""
     tables.ensure_namespace(spark, namespace)
     schemas = schemas or {}
     comments = comments or {}
     for path, table in manifest.items():
         comment = comments.get(table, f"Raw load of {path.rstrip('/').rsplit('/', 1)[-1]}")
         load_file(spark, path, f"{namespace}.{table}", mode, schema=schemas.get(table), infer=infer,
-                  comment=comment, ingest_mode=ingest_mode)
+                  multiline=table in multiline, comment=comment, ingest_mode=ingest_mode)
     reports = [spark.table(f"{namespace}.{t}").agg(F.count(F.lit(1)).alias("table_rows"))
                .select(F.lit(t).alias("table_name"), "table_rows",
                        F.lit(tables.comment_of(spark, f"{namespace}.{t}")).alias("comment"))

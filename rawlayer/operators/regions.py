@@ -47,7 +47,7 @@ def zip_city_membership(zip_rows: DataFrame, city_xw: DataFrame) -> DataFrame:
                     "min_city_region_id", F.coalesce("in_series", F.lit(False)).alias("in_series"))
 
 
-def link_components(city_xw: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def link_components(city_xw: DataFrame) -> DataFrame:
     """Connected clusters of cities that share zip codes, by min-label spreading.
 
     Every city starts with its own id as label; each round a zip takes the
@@ -60,7 +60,7 @@ def link_components(city_xw: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     edges = city_zip_edges(city_xw).checkpoint()
     labels = city_xw.select(F.col("city_region_id"), F.col("city_region_id").alias("label")).distinct()
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         zip_label = edges.join(labels, "city_region_id").groupBy("zip_code").agg(F.min("label").alias("zl"))
         via_zip = edges.join(zip_label, "zip_code").groupBy("city_region_id").agg(F.min("zl").alias("nl"))
         spread = labels.join(via_zip, "city_region_id", "left").select(

@@ -34,7 +34,7 @@ def zip_yoy_change(cur: DataFrame) -> DataFrame:
     prev = F.first("value").over(_months_back("zip_code", 12))
     out = v.withColumn("prev_value", prev).where(F.col("prev_value").isNotNull())
     return out.select("zip_code", "period", "value", "prev_value",
-                      (F.col("value") / F.col("prev_value") - 1).alias("yoy"))
+                      (F.try_divide("value", "prev_value") - 1).alias("yoy"))
 
 
 def state_mom_change(state_cur: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def state_mom_change(state_cur: DataFrame) -> DataFrame:
     out = v.withColumn("prev_value", F.first("value").over(_months_back("state_code", 1)))
     out = out.where(F.col("prev_value").isNotNull())
     return out.select("state_code", "period", "value", "prev_value",
-                      (F.col("value") / F.col("prev_value") - 1).alias("mom"))
+                      (F.try_divide("value", "prev_value") - 1).alias("mom"))
 
 
 def state_index_rebased(state_cur: DataFrame, base_period: str = "2000-01-31") -> DataFrame:
@@ -53,7 +53,7 @@ def state_index_rebased(state_cur: DataFrame, base_period: str = "2000-01-31") -
     v = state_cur.where(F.col(VALUE).isNotNull()).withColumn(
         "_base", base.over(Window.partitionBy("state_code")))
     return v.where(F.col("_base").isNotNull()).select(
-        "state_code", "period", (100 * F.col(VALUE) / F.col("_base")).alias("index_2000"))
+        "state_code", "period", F.try_divide(100 * F.col(VALUE), F.col("_base")).alias("index_2000"))
 
 
 def rolling_mean(cur: DataFrame, months: int = 12) -> DataFrame:
@@ -70,7 +70,7 @@ def zip_anomaly_months(cur: DataFrame, factor: float = 5.0) -> DataFrame:
     v = _valued(cur)
     prev = F.first("value").over(_months_back("zip_code", 1))
     changes = v.withColumn("_prev", prev).where(F.col("_prev").isNotNull()).select(
-        "zip_code", "period", (F.col("value") / F.col("_prev") - 1).alias("change"))
+        "zip_code", "period", (F.try_divide("value", "_prev") - 1).alias("change"))
     typical = F.median(F.abs("change")).over(Window.partitionBy("zip_code"))
     out = changes.withColumn("typical", typical)
     return out.where((F.col("typical") > 0) & (F.abs("change") > factor * F.col("typical"))) \
@@ -116,7 +116,7 @@ def latest_values(cur: DataFrame, metrics: list[str]) -> DataFrame:
 
 
 def ratio_per_row(cur: DataFrame, num: Column, den: str, name: str, keep_when: Column) -> DataFrame:
-    return cur.where(keep_when).select("zip_code", "state_code", "period", (num / F.col(den)).alias(name))
+    return cur.where(keep_when).select("zip_code", "state_code", "period", F.try_divide(num, F.col(den)).alias(name))
 
 
 def gross_rent_yield(cur: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def top_growth_by_state(cur: DataFrame, start: str = "2019-12-31", end: str = "2
         at(end, VALUE).alias("_end"), at(start, VALUE).alias("_start"),
         at(end, "state_code").alias("state_code"))
     g = per_zip.where(F.col("_end").isNotNull() & F.col("_start").isNotNull()).select(
-        "state_code", "zip_code", (F.col("_end") / F.col("_start") - 1).alias("growth"))
+        "state_code", "zip_code", (F.try_divide("_end", "_start") - 1).alias("growth"))
     w = Window.partitionBy("state_code").orderBy(F.col("growth").desc(), F.col("zip_code"))
     ranked = g.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("state_code", F.col("rank").cast("int"), "zip_code", "growth")
@@ -158,7 +158,7 @@ def tier_spread(cur: DataFrame) -> DataFrame:
             & (F.col("value_idx_bottom_tier") > 0))
     s = cur.where(keep).select(
         "state_code", F.year("period").alias("year"),
-        (F.col("value_idx_top_tier") / F.col("value_idx_bottom_tier")).alias("spread"))
+        F.try_divide("value_idx_top_tier", "value_idx_bottom_tier").alias("spread"))
     med = exact_median(s, "spread", ["state_code", "year"], name="median_spread", count_name="rows")
     return med.select("state_code", F.col("year").cast("int"), F.col("rows").cast("bigint"), "median_spread")
 
@@ -170,7 +170,7 @@ def state_consistency(state_cur: DataFrame, zip_medians: DataFrame) -> DataFrame
     z = zip_medians.select("state_code", "period", F.col("median_value").alias("zip_median"))
     j = s.join(z, ["state_code", "period"], "inner")
     return j.select("state_code", "period", "state_value", "zip_median",
-                    (F.col("zip_median") / F.col("state_value")).alias("ratio"))
+                    F.try_divide("zip_median", "state_value").alias("ratio"))
 
 
 def unpivot_metrics(cur: DataFrame, metrics: list[str], ids=("zip_code", "state_code", "period")) -> DataFrame:

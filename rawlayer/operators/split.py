@@ -9,11 +9,11 @@ partitioned write, not one pass per chunk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawlayer.operators.numbering import rank_rows
-from rawlayer.sources.files import stable_part_names, write_csv
+from rawlayer.sources.files import path_exists, stable_part_names, write_csv
 
 
 def split_round_robin(df: DataFrame, n: int = 4, order_by: list[str] | None = None,
@@ -44,8 +44,8 @@ def export_chunks(df: DataFrame, path: str, n: int = 4, order_by: list[str] | No
     out = chunks
     if files_per_chunk is not None:
         shard = F.pmod(F.floor((F.col("_row_number") - 1) / n), F.lit(files_per_chunk))
-        out = out.withColumn("_shard", shard).repartition(n * files_per_chunk, "part_id", "_shard") \
-            .drop("_shard", "_row_number")
+        task = ((F.col("part_id") - 1) * files_per_chunk + shard).cast("int")  # each file has a task of its own
+        out = out.repartitionById(n * files_per_chunk, task).drop("_row_number")
     if sort_within:
         out = out.sortWithinPartitions("part_id", *order_by)
     write_csv(out, path, mode="overwrite", partition_by=["part_id"])
@@ -53,6 +53,7 @@ def export_chunks(df: DataFrame, path: str, n: int = 4, order_by: list[str] | No
     return chunks.drop("_row_number") if files_per_chunk is not None else chunks
 
 
-def chunk_paths(path: str, n: int = 4) -> list[str]:
-    """Folders of chunks 1..n written by :func:`export_chunks`, in chunk order."""
-    return [f"{path.rstrip('/')}/part_id={k}" for k in range(1, n + 1)]
+def chunk_paths(spark: SparkSession, path: str, n: int = 4) -> dict[int, str]:
+    """Folders of the chunks that :func:`export_chunks` wrote, by number; fewer than n for under n rows."""
+    folders = {k: f"{path.rstrip('/')}/part_id={k}" for k in range(1, n + 1)}
+    return {k: folder for k, folder in folders.items() if path_exists(spark, folder)}

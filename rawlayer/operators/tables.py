@@ -8,6 +8,7 @@ only after that write has committed.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from contextlib import contextmanager
 
@@ -57,15 +58,25 @@ def _in_table_order(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+_overwrites = threading.Lock()
+_overwriting: list[str] = []
+
+
 @contextmanager
 def _dynamic_partition_overwrite(spark: SparkSession):
+    """The setting holds for the whole session, so it stays until the last of
+    several overlapping loads is done."""
     key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
+    with _overwrites:
+        _overwriting.append(_overwriting[0] if _overwriting else spark.conf.get(key, "static"))
+        spark.conf.set(key, "dynamic")
     try:
         yield
     finally:
-        spark.conf.set(key, old)
+        with _overwrites:
+            old = _overwriting.pop()
+            if not _overwriting:
+                spark.conf.set(key, old)
 
 
 def replace_partitions(df: DataFrame, table: str) -> None:
@@ -77,6 +88,12 @@ def replace_partitions(df: DataFrame, table: str) -> None:
         _in_table_order(df, table).write.insertInto(table, overwrite=True)
 
 
+def drop_partitions(spark: SparkSession, table: str, column: str, values: list[int]) -> None:
+    """Remove whole partitions; absent ones are ignored."""
+    for value in values:
+        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION (`{column}` = {int(value)})")
+
+
 def replace(df: DataFrame, table: str, comment: str | None = None,
             partition_by: list[str] | None = None) -> None:
     """Replace a table's contents (creating it if absent).

@@ -38,6 +38,7 @@ class Landing:
     county_json: str
     neighborhood_csv: str
     supporting: dict[str, str] = field(default_factory=dict)  # raw table name -> headed CSV file
+    multiline: tuple[str, ...] = ()  # those of them whose values hold line breaks
     metric_list: str = ""
     fields_per_level: str = ""
 
@@ -80,7 +81,7 @@ def run_bronze(spark: SparkSession, data_dir: str, landing: Landing, work: Works
     ])
 
     steps = [
-        lambda: load.load_parts(spark, split.chunk_paths(work.path("zip_chunks"), 4), t(ZIP_TABLE), mode=mode,
+        lambda: load.load_parts(spark, split.chunk_paths(spark, work.path("zip_chunks"), 4), t(ZIP_TABLE), mode=mode,
                                 schema=zips.schema, comment="Raw zip-level series from four chunk files"),
         lambda: ingest_json_stream(spark, landing.county_json, t(COUNTY_TABLE), work.path("ckpt/county"),
                                    comment="Raw county series from JSON Lines files"),
@@ -96,7 +97,7 @@ def run_bronze(spark: SparkSession, data_dir: str, landing: Landing, work: Works
     ]
     for table, path in landing.supporting.items():
         steps.append(lambda table=table, path=path: load.load_file(
-            spark, path, t(table), mode=mode, infer=False, multiline=True,
+            spark, path, t(table), mode=mode, infer=False, multiline=table in landing.multiline,
             comment=f"Raw load of {path.rstrip('/').rsplit('/', 1)[-1]}"))
     _all(spark, steps)
     return table_counts(spark, namespace)

@@ -51,7 +51,7 @@ def _load_zip_chunks(spark: SparkSession, data_dir: str):
     export_zip_chunks(spark, data_dir, path)
     ns = new_namespace(spark, "bronze")
     table = f"{ns}.{ZIP_TABLE}"
-    parts = split.chunk_paths(path, ZIP_CHUNKS)
+    parts = split.chunk_paths(spark, path, ZIP_CHUNKS)
     load.load_parts(spark, parts, table, mode="replace", schema=zips.schema,
                     comment="Raw zip-level monthly series, loaded from four chunk files")
     return table, parts, zips.schema
@@ -69,7 +69,7 @@ def reload_zip_chunk(spark: SparkSession, data_dir: str, part_id: int = 2) -> Da
     before = {r.part_id: r.load_dt for r in spark.table(table).groupBy("part_id").agg(
         F.max("load_dt").alias("load_dt")).collect()}
     for _ in range(2):
-        load.load_parts(spark, {part_id: parts[part_id - 1]}, table, mode="replace", schema=schema)
+        load.load_parts(spark, {part_id: parts[part_id]}, table, mode="replace", schema=schema)
     after = spark.table(table)
     first = spark.createDataFrame([(k, v) for k, v in before.items()], "part_id int, _first_load timestamp")
     rep = report.part_report(after).drop("zips")
@@ -91,8 +91,7 @@ def convert_city_to_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     city = read_table(spark, data_dir, "city_monthly")
     path = new_work_dir(spark, "city_jsonl")
     convert.table_to_jsonl(city, path)
-    back = spark.read.schema(city.schema).option("dateFormat", "yyyy-MM-dd").json(path)
-    return convert.reconcile(city, back, count_nulls=True)
+    return convert.reconcile(city, convert.parsed_objects(spark, path), count_nulls=True)
 
 
 def _state_xml(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:

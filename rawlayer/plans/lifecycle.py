@@ -16,7 +16,7 @@ def table_lifecycle(spark: SparkSession, csv_path: str, namespace: str, table: s
     from one headed CSV file; one row per step with the rows after it."""
     tables.ensure_namespace(spark, namespace)
     name = f"{namespace}.{table}"
-    rows = with_audit(read_csv(spark, csv_path, infer=False, multiline=True), "copy_into_csv_as_is")
+    rows = with_audit(read_csv(spark, csv_path, infer=False), "copy_into_csv_as_is")
     steps = []
 
     def record(step: str, value):
@@ -47,7 +47,7 @@ def stamp_files(spark: SparkSession, folder: str, table: str, ingest_mode: str =
     """Load every headed CSV file under ``folder`` into ``table`` with
     ``load_dt, source_path, ingest_mode, ingest_run_id``; returns the run id."""
     run_id = run_id or new_run_id()
-    rows = with_audit(read_csv(spark, folder, infer=False, multiline=True), ingest_mode, "source_path",
+    rows = with_audit(read_csv(spark, folder, infer=False), ingest_mode, "source_path",
                       run_id=run_id)
     tables.replace(rows, table)
     return run_id

@@ -21,8 +21,10 @@ CSV_WRITE = {
     "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": TS_NTZ, "timestampFormat": TS_LTZ,
 }
 
+# An empty field is null and a quoted empty one is empty text: the null marker
+# is a character that no file holds, or both would read as null.
 CSV_READ = {
-    "header": "true", "quote": '"', "escape": '"', "nullValue": "",
+    "header": "true", "quote": '"', "escape": '"', "nullValue": "\u0001",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": TS_NTZ, "timestampFormat": TS_LTZ,
 }
@@ -60,7 +62,7 @@ def infer_csv_schema(spark: SparkSession, path: str, multiline: bool = False) ->
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
-    writer = df.write.mode(mode).options(**CSV_WRITE)
+    writer = df.write.mode(mode).options(**CSV_WRITE).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

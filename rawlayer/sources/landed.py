@@ -69,8 +69,13 @@ def first_landings(lines: DataFrame, path_cols=("file_name",)) -> DataFrame:
 
 def json_object(line: Column) -> Column:
     """Parse a line as one JSON object into ``map<string,string>``; null when the
-    line is not a JSON object.  Values keep their JSON text (numbers as written)."""
-    return F.from_json(line, "map<string,string>", {"mode": "PERMISSIVE"})
+    line is not exactly one.  Values keep their JSON text (numbers as written).
+
+    The line is read as the only element of an array: alone, the parser would
+    stop after a first object and ignore what follows it."""
+    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>",
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.get(F.get(F.filter(F.array(parsed), lambda found: F.size(found) == 1), F.lit(0)), F.lit(0))
 
 
 def braced(line: Column) -> Column:

@@ -21,6 +21,10 @@ from rawlayer.operators import tables
 from rawlayer.session import checkpoint_root
 from rawlayer.sources.files import path_exists
 
+#: Spark skips files older than this next to the newest one, and forgets consumed paths
+#: as old. Late files must load and consumed paths must stay known, whatever their file time.
+NO_AGE_LIMIT = {"maxFileAge": "36500d"}
+
 
 def drain(writer: DataStreamWriter, checkpoint: str, table: str | None = None) -> None:
     """Start ``writer`` with ``availableNow``: process every file present, then stop; block until done."""
@@ -31,7 +35,7 @@ def drain(writer: DataStreamWriter, checkpoint: str, table: str | None = None) -
 
 def text_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of new files under ``source`` (sub-folders included), with file metadata."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true").options(**NO_AGE_LIMIT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.text(source)

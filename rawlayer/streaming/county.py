@@ -40,7 +40,10 @@ def infer_fields(spark: SparkSession, source: str) -> list[tuple[str, str]]:
     text, in name order (one pass over the files present)."""
     lines = spark.read.option("recursiveFileLookup", "true").text(source)
     keys = lines.select(F.explode(F.map_keys(landed.json_object(F.col("value")))).alias("k")).distinct()
-    return [(r.k, "string") for r in keys.orderBy("k").collect()]
+    found = [(r.k, "string") for r in keys.orderBy("k").collect()]
+    if not found:
+        raise ValueError(f"no JSON object under {source} to infer fields from")
+    return found
 
 
 def typed_fields(obj: Column, fields: list[tuple[str, str]]) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rawlayer.streaming.common import drain, upsert_latest
+from rawlayer.streaming.common import NO_AGE_LIMIT, drain, upsert_latest
 
 
 def landing_volume_stream(spark: SparkSession, sources: dict[str, tuple[str, StructType, list[str]]],
@@ -23,7 +23,7 @@ def landing_volume_stream(spark: SparkSession, sources: dict[str, tuple[str, Str
     """
     frames = []
     for area, (folder, schema, path_cols) in sources.items():
-        s = spark.readStream.schema(schema).parquet(folder)
+        s = spark.readStream.schema(schema).options(**NO_AGE_LIMIT).parquet(folder)
         frames.append(s.select(F.lit(area).alias("area"), F.concat_ws("/", *path_cols).alias("path"),
                                "landed_at"))
     lines = frames[0]

@@ -16,7 +16,7 @@ from rawlayer.functions.columns import strip_cr
 from rawlayer.operators import tables
 from rawlayer.sources import landed
 from rawlayer.sources.files import csv_read_options, relative_path, with_line_numbers
-from rawlayer.streaming.common import drain, saved_schema, text_stream, upsert_latest, write_batch_partition
+from rawlayer.streaming.common import NO_AGE_LIMIT, drain, saved_schema, text_stream, upsert_latest, write_batch_partition
 
 
 def csv_stream(spark: SparkSession, source: str, schema: StructType | str,
@@ -24,6 +24,7 @@ def csv_stream(spark: SparkSession, source: str, schema: StructType | str,
     """Rows of new headed CSV files under ``source``, typed by ``schema``;
     headers are checked against the schema's names."""
     reader = spark.readStream.options(**csv_read_options(schema, strict=True)).option("recursiveFileLookup", "true")
+    reader = reader.options(**NO_AGE_LIMIT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.schema(schema).csv(source)

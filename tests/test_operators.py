@@ -15,6 +15,8 @@ from pyspark.sql.utils import AnalysisException
 
 from rawlayer.functions.audit import with_audit
 from rawlayer.operators import convert, load, report, split, tables
+from rawlayer.session import new_namespace
+from rawlayer.sources import files, landed
 from rawlayer.sources.files import read_csv, read_text_lines, with_line_numbers
 
 SERIES_CSV = (
@@ -273,3 +275,43 @@ def test_text_lines_get_one_run_id_per_run(spark, scratch):
     rows = spark.table(f"{ns}.x").collect()
     assert len(rows) == 4 and len({r.ingest_run_id for r in rows}) == 2
     assert all(r.ingest_mode == "pyspark_xml" and r.source_file.endswith("x.txt") for r in rows)
+
+
+def test_only_one_whole_json_object_is_an_object(spark):
+    # Made-up lines, most of them deliberately broken.
+    lines = ['{"a": 1}', '{"a": 1} {"b": 2}', '{"a": 1}}', "{'a': 1}", '{"a": 1}, {"b": 2}', '{"a": 1', "[1]", ' {"a": "x"} ']
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
+    found = [r[0] for r in df.select(landed.valid_object(F.col("line"))).collect()]
+    assert found == [True, False, False, False, False, False, False, True]
+
+
+def test_emptied_part_loses_its_rows(spark, scratch):
+    for k, rows in ((1, "a\n1\n"), (2, "a\n2\n3\n")):
+        os.makedirs(f"{scratch}/{k}")
+        with open(f"{scratch}/{k}/x.csv", "w") as f:
+            f.write(rows)
+    table = f"{new_namespace(spark, 'emptied')}.t"
+    load.load_parts(spark, {1: f"{scratch}/1", 2: f"{scratch}/2"}, table, schema="a int")
+    with open(f"{scratch}/2/y.csv", "w") as f:
+        f.write("a\n")
+    os.makedirs(f"{scratch}/none")
+    with open(f"{scratch}/none/x.csv", "w") as f:
+        f.write("a\n")
+    load.load_parts(spark, {2: f"{scratch}/none"}, table, schema="a int")
+    assert [(r.part_id, r.a) for r in spark.table(table).collect()] == [(1, 1)]
+
+
+def test_empty_text_and_null_stay_apart_in_csv(spark, scratch):
+    df = spark.createDataFrame([(1, ""), (2, None), (3, "x")], "k int, v string")
+    files.write_csv(df, f"{scratch}/csv")
+    back = files.read_csv(spark, f"{scratch}/csv", schema="k int, v string")
+    assert sorted(tuple(r) for r in back.collect()) == [(1, ""), (2, None), (3, "x")]
+
+
+def test_overlapping_partition_overwrites_keep_the_setting(spark):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    with tables._dynamic_partition_overwrite(spark):
+        with tables._dynamic_partition_overwrite(spark):
+            pass
+        assert spark.conf.get(key) == "dynamic"
+    assert spark.conf.get(key).lower() == "static"

@@ -13,6 +13,7 @@ import pytest
 
 from rawlayer.operators import tables
 from rawlayer.streaming import county, neighborhood
+from rawlayer.streaming.common import drain, text_stream
 
 GOOD = '{"period": "2020-01-31", "region_id": 1, "region_name": " A  County ", "state_code": "XA", "value_idx_all": 10}'
 QUOTED = '{"period": "2020-01-31", "region_id": "2", "region_name": "B", "state_code": "XB", "sale_count": "7"}'
@@ -149,3 +150,24 @@ def test_csv_stream_infers_types_once(spark, scratch):
     neighborhood.ingest_csv_stream(spark, src, table, ckpt)
     assert dict(spark.table(table).dtypes)["v"] == "double"
     assert sorted(r.k for r in spark.table(table).collect()) == [1, 2]
+
+
+def test_file_age_does_not_matter(spark, scratch):
+    """A late file with an old file time loads; a consumed path rewritten a month later does not."""
+    source, day = f"{scratch}/in", 86400
+    os.makedirs(source)
+
+    def land(name: str, text: str, when: int) -> None:
+        with open(f"{source}/{name}", "w") as f:
+            f.write(text)
+        os.utime(f"{source}/{name}", (when, when))
+
+    def run() -> list[str]:
+        drain(text_stream(spark, source).writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ckpt")
+        return sorted(r[0] for r in spark.read.parquet(f"{scratch}/out").collect())
+
+    land("a", "first\n", 100 * day)
+    assert run() == ["first"]
+    land("a", "again\n", 140 * day)
+    land("b", "late\n", 50 * day)
+    assert run() == ["first", "late"]
