@@ -109,8 +109,10 @@ def may_be_close(images: list[bytes], percent: int) -> list[tuple[int, int]]:
             rest = np.flatnonzero(rest)
             if not len(rest):
                 continue
-            only = np.bitwise_count(bits[row] & ~bits[rest]).sum(axis=1, dtype=np.int64)
-            theirs = np.bitwise_count(bits[rest] & ~bits[row]).sum(axis=1, dtype=np.int64)
+            # A few images at a time: those of very long texts are large.
+            parts = np.array_split(rest, 1 + len(rest) * bits.shape[1] // (1 << 18))
+            only = np.concatenate([np.bitwise_count(bits[row] & ~bits[p]).sum(axis=1, dtype=np.int64) for p in parts])
+            theirs = np.concatenate([np.bitwise_count(bits[p] & ~bits[row]).sum(axis=1, dtype=np.int64) for p in parts])
             other = n[here[rest]]
             both = np.minimum(n[k] - only, other - theirs)
             for m in here[rest[100 * both >= percent * (n[k] + other - both)]]:
