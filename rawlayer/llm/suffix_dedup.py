@@ -12,7 +12,8 @@ are settled before any transform is built.  Windows of ``width`` bytes travel
 as runs that share one guide, the place of the least hash of 100 bytes within
 the window.  Equal windows have equal guides, so they meet in one partition; a
 guide seen once means unique text, and runs of equal content repeat entirely.
-What is left are runs that agree at the guide and differ further out.
+What is left are runs that agree at the guide and differ further out.  All their
+windows hold the guide, so a short code stands for it in the merge.
 """
 
 from __future__ import annotations
@@ -32,10 +33,10 @@ from rawlayer.session import new_work_dir
 
 GUIDE = 100
 #: Text is transformed in shards of about this size, and so many of it are merged at once.
-SHARD_BYTES, MERGE_BYTES = 1 << 18, 1 << 22
+SHARD_BYTES, MERGE_BYTES = 1 << 18, 1 << 21
 RUN = np.dtype([("guide", "<u8"), ("content", "<u8"), ("id", "<i8"), ("tag", "<i4"), ("start", "<i4"),
-                ("windows", "<i4"), ("repeated", "<i4")])
-FOUND = "id long, tag int, start int, windows int, repeated boolean, part int, guide long"
+                ("windows", "<i2"), ("lead", "<i2"), ("repeated", "<i4")])
+FOUND = "id long, tag int, start int, windows short, lead short, repeated boolean, part int, guide long"
 
 
 def _runs(width: int, parts: int):
@@ -59,6 +60,7 @@ def _runs(width: int, parts: int):
             run["content"] = span_hashes(sums, at[first], at[first] + run["windows"] + width - 1)
             run["id"], run["tag"] = block.columns["id"][doc[first]], block.columns["tag"][doc[first]]
             run["start"] = at[first] - block.offsets[doc[first]]
+            run["lead"] = place[first] - at[first]
             run = settle(run)
             for part, (own,) in deal((mix(run["guide"]) % np.uint64(parts)).astype(np.int64), parts, [run]):
                 yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "runs": [own.tobytes()]})
@@ -98,93 +100,125 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     use = open_ | (run["repeated"] > 0)
     run, open_ = run[use], open_[use]
     yield pa.RecordBatch.from_arrays(
-        [*(pa.array(run[c]) for c in ("id", "tag", "start", "windows")), pa.array(run["repeated"] > 0),
+        [*(pa.array(run[c]) for c in ("id", "tag", "start", "windows", "lead")), pa.array(run["repeated"] > 0),
          pa.array(np.full(len(run), part, np.int32)), pa.array(run["guide"].view(np.int64), mask=~open_)],
-        ["id", "tag", "start", "windows", "repeated", "part", "guide"])
+        ["id", "tag", "start", "windows", "lead", "repeated", "part", "guide"])
 
 
-def transform(strings: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The BWT of some strings: the symbols (byte + 1, 0 before a string's start),
-    and the string and offset of each row.  Rows are in the order of their first ``width`` bytes;
-    string ends come first, in the order of the strings."""
+def symbols(strings: list[bytes], step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each string as overlapping symbols of ``step`` bytes, end to end, and where each string starts.
+
+    A string has a row for each offset and one for its end.  Equal bytes have
+    equal symbols; 0 stands where fewer than ``step`` bytes are left.
+    """
     size = np.array([len(s) + 1 for s in strings])
-    ends = np.cumsum(size) - 1
-    text = np.frombuffer(b"\0".join(strings) + b"\0", dtype=np.uint8).astype(np.int64) + 1
-    text[ends] = 0
-    rank = text + len(strings)
-    rank[ends] = np.arange(len(strings))
-    span = 1
+    text = np.frombuffer(b"\0".join(strings) + b"\0", dtype=np.uint8)
+    packed = np.zeros(len(text), dtype=np.uint64)
+    for k in range(min(step, len(text))):
+        packed[:len(text) - k] |= text[k:].astype(np.uint64) << np.uint64(8 * (step - 1 - k))
+    whole = np.repeat(np.cumsum(size), size) - np.arange(len(text)) > step
+    symbol = np.zeros(len(text), dtype=np.int64)
+    symbol[whole] = np.unique(packed[whole], return_inverse=True)[1] + 1
+    return symbol, np.cumsum(size) - size
+
+
+def transform(symbol: np.ndarray, starts: np.ndarray, step: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The BWT of some strings of symbols: the symbol ``step`` before each row (0: before
+    its string's start), and the place of each row.  Rows are in the order of their first
+    ``width`` bytes; those too short for a symbol come first, in the order of the text."""
+    short = symbol == 0
+    rank = symbol + np.count_nonzero(short)
+    rank[short] = np.arange(np.count_nonzero(short))
+    span = step
     while True:
         following = np.zeros_like(rank)
         following[:-span] = rank[span:]
         key = rank * (int(rank.max()) + 1) + following
-        order = np.argsort(key, kind="stable" if span >= width else None)
-        new = np.empty_like(rank)
-        new[order] = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0)
-        if span >= width or new.max() == len(text) - 1:
+        order = np.argsort(key)
+        rank = np.empty_like(rank)
+        rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0)
+        span *= 2
+        if span >= width or rank[order[-1]] == len(rank) - 1:
             break
-        rank, span = new, 2 * span
-    before = np.roll(text, 1)
-    before[ends - size + 1] = 0
-    string = np.repeat(np.arange(len(strings)), size)
-    return before[order].astype(np.uint16), string[order], (order - (ends - size + 1)[string[order]])
+    before = np.zeros(len(symbol), dtype=np.int32)
+    before[step:] = symbol[:-step]
+    before[(starts[:, None] + np.arange(step)).ravel().clip(max=len(symbol) - 1)] = 0
+    return before[order], order
+
+
+def by_symbol(values: np.ndarray) -> np.ndarray:
+    """The stable order of 32-bit symbols, by half a symbol at a time."""
+    order = np.argsort(values.astype(np.uint16), kind="stable")
+    high = (values >> 16).astype(np.uint16)
+    return order[np.argsort(high[order], kind="stable")] if high.any() else order
 
 
-def merge(transforms: list[np.ndarray], ends: list[int], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge BWTs of disjoint sets of strings by refining their interleave.
+def merge(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge BWTs of disjoint sets of strings by refining their interleave, a symbol a round.
 
-    ``ends`` has the number of strings of each.  Returns the interleave (the
-    transform that each merged row comes from, whose own rows keep their
-    order) and the block of each row: rows of one block have their first
-    ``width`` symbols in common.
+    Returns the interleave (the transform that each merged row comes from,
+    whose own rows keep their order) and the block of each row: rows of one
+    block have their first ``rounds`` symbols in common.
     """
-    symbols = np.concatenate(transforms)
-    fixed = np.repeat(np.arange(len(ends), dtype=np.uint16), ends)
-    source = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    block = np.zeros(len(symbols), dtype=np.int32)
-    merged_symbols = np.empty_like(symbols)
-    for _ in range(width):
-        merged_symbols[np.argsort(source, kind="stable")] = symbols
-        order = np.argsort(merged_symbols, kind="stable")[len(fixed):]
+    merged_symbols = np.concatenate(transforms)
+    number = np.arange(len(transforms), dtype=np.min_scalar_type(len(transforms)))
+    # As many rows are too short for a symbol as have none before them.
+    fixed = np.repeat(number, [np.count_nonzero(t == 0) for t in transforms])
+    source = np.repeat(number, [len(t) for t in transforms])
+    own = merged_symbols.copy()
+    block = np.zeros(len(own), dtype=np.int32)
+    for _ in range(rounds):
+        merged_symbols[np.argsort(source, kind="stable")] = own
+        order = by_symbol(merged_symbols)[len(fixed):]
         letter, last = merged_symbols[order], block[order]
         opens = np.ones(len(order), dtype=bool)
         opens[1:] = (letter[1:] != letter[:-1]) | (last[1:] != last[:-1])
-        new = np.concatenate([fixed, source[order]])
+        source = np.concatenate([fixed, source[order]])
         block = np.concatenate([np.arange(len(fixed)), len(fixed) - 1 + np.cumsum(opens)]).astype(np.int32)
         if block[-1] == len(block) - 1:
-            return new, block
-        source = new
+            break
     return source, block
 
 
 def repeated_places(strings: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """String numbers and offsets at which a ``width``-byte string starts that also starts elsewhere in them."""
-    shards, size = [[0]], 0
-    for k in range(len(strings)):
-        size += len(strings[k])
-        if size > SHARD_BYTES and shards[-1]:
-            shards.append([])
-            size = len(strings[k])
-        if k:
-            shards[-1].append(k)
-    shards = [s for s in shards if s]
-    built = [transform([strings[k] for k in shard], width) for shard in shards]
-    source, block = merge([b[0] for b in built], [len(s) for s in shards], width)
-    rows = np.argsort(source, kind="stable")
-    count = np.bincount(block)
-    again = count[block[rows]] > 1
-    string = np.concatenate([np.array(shard)[b[1]] for shard, b in zip(shards, built)])
-    return string[again], np.concatenate([b[2] for b in built])[again]
+    step = next(k for k in range(8, 0, -1) if width % k == 0)
+    symbol, starts = symbols(strings, step)
+    # A shard has whole strings, and about SHARD_BYTES of them.
+    first = np.flatnonzero(np.diff(starts // SHARD_BYTES, prepend=-1))
+    built, places = [], []
+    for a, b in zip(first, [*first[1:], len(starts)]):
+        low, high = starts[a], starts[b] if b < len(starts) else len(symbol)
+        before, order = transform(symbol[low:high], starts[a:b] - low, step, width)
+        built.append(before)
+        places.append(order + low)
+    source, block = merge(built, width // step)
+    again = np.bincount(block)[block[np.argsort(source, kind="stable")]] > 1
+    place = np.sort(np.concatenate(places)[again])
+    string = np.searchsorted(starts, place, side="right") - 1
+    return string, place - starts[string]
+
+
+def code_size(width: int) -> int:
+    """Bytes that stand for a guide: its hash, and as many more as make windows whole symbols of 8 bytes."""
+    return 8 + (min(GUIDE, width) - width) % 8
 
 
 def _segments(width: int):
+    """The text of each run, with the code of its guide in place of the guide."""
+    guide, size = min(GUIDE, width), code_size(width)
+
+    def coded(data: bytes, run: dict) -> bytes:
+        at = run["start"] + run["lead"]
+        return (data[run["start"]:at] + (run["guide"] % (1 << 64)).to_bytes(size, "little")
+                + data[at + guide:run["start"] + run["windows"] + width - 1])
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, tag, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "tag", "text", "runs"))):
                 data = text.encode()
-                rows += [{**r, "id": key, "tag": tag, "data": data[r["start"]:r["start"] + r["windows"] + width - 1]}
-                         for r in runs]
+                rows += [{**r, "id": key, "tag": tag, "data": coded(data, r)} for r in runs]
             for first in range(0, len(rows), 10_000):
                 yield pa.RecordBatch.from_pylist(rows[first:first + 10_000], pa.schema([
                     ("part", pa.int32()), ("guide", pa.int64()), ("id", pa.int64()), ("tag", pa.int32()),
@@ -194,9 +228,11 @@ def _segments(width: int):
 
 def _merge_segments(width: int):
     """Merge the transforms of whole groups of one guide, a few megabytes at a time."""
+    coded = width - min(GUIDE, width) + code_size(width)
+
     def spans(rows: list[tuple]) -> pa.RecordBatch:
         if rows:
-            string, offset = repeated_places([r[4] for r in rows], width)
+            string, offset = repeated_places([r[4] for r in rows], coded)
         else:
             string = offset = np.zeros(0, dtype=np.int64)
         order = np.lexsort((offset, string))
@@ -267,7 +303,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 200, id_col: str = "doc_
     whole = runs.where("repeated").select("id", "tag", F.col("start").alias("first"),
                                           (F.col("start") + F.col("windows") + width - 1).alias("last"))
     wanted = (runs.where("guide is not null").groupBy("id", "tag")
-              .agg(F.collect_list(F.struct("part", "guide", "start", "windows")).alias("runs")))
+              .agg(F.collect_list(F.struct("part", "guide", "start", "windows", "lead")).alias("runs")))
     partly = docs.join(wanted, ["id", "tag"]).mapInArrow(
         _segments(width), "part int, guide long, id long, tag int, start int, data binary")
     partly = (partly.repartition(parts, "guide").sortWithinPartitions("guide")
