@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 BASE = 0x2545F4914F6CDD1D
 UNBASE = pow(BASE, -1, 1 << 64)
 
