@@ -52,7 +52,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], ["a", "b"])
 
 
-def _saved(df: DataFrame, folder: str, k: int) -> DataFrame:
+def _saved(df: DataFrame, folder: str, k: int | str) -> DataFrame:
     df.write.parquet(f"{folder}/{k}")
     return df.sparkSession.read.parquet(f"{folder}/{k}")
 
@@ -64,8 +64,9 @@ def components(links: DataFrame) -> DataFrame:
     has no row.
     """
     folder = new_work_dir(links.sparkSession, "components")
-    edges = _saved(links.select(F.col("a").cast("long"), F.col("b").cast("long"))
-                   .where("a != b").mapInArrow(_contract, EDGE), folder, 0)
+    # Written first: links often come from a Python task, and two of them in one stage would need two workers a core.
+    links = _saved(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b"), folder, "links")
+    edges = _saved(links.mapInArrow(_contract, EDGE), folder, 0)
     k, before = 0, None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
