@@ -14,31 +14,21 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rawlayer.llm.hashing import blocks, words
-
 DIGITS = 256
+#: A run of characters other than space, tab and the line breaks 0x0A-0x0D.
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """All columns but ``text_col``, and ``size``: its number of words (null: 0)."""
-    others = [c for c in docs.columns if c != text_col]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = [np.diff(words(block).offsets) for block in blocks(iter([batch.select([text_col])]), text_col)]
-            sizes = np.concatenate([*sizes, np.zeros(0, np.int64)])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(sizes)],
-                                             [*others, "size"])
-    kinds = [docs.schema[c] for c in others]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kinds) + ", size long"
-    return docs.mapInArrow(count, schema)
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    size = F.regexp_count(F.col(f"`{text_col}`").cast("string"), F.lit(WORD))
+    return docs.select(*others, F.coalesce(size, F.lit(0)).cast("long").alias("size"))
 
 
 def quotas(sizes: list[int], weights: list[float], share: float, most: float) -> list[float]:
