@@ -87,19 +87,16 @@ def shortest_double_text(c) -> Column:
     """Render a double as the shortest decimal that reads back as the same
     value, with at least one digit after the point and never an exponent.
 
-    The JVM's own rendering is used; values it would print with an exponent are
-    expanded through an exact decimal and trailing zeros are trimmed.
+    The JVM's own rendering is used; where it has an exponent, the point is
+    moved by that many digits.
     """
     c = col_of(c)
     plain = c.cast("string")
-    # A double has at most 17 significant digits: 10 decimals cover every value
-    # of 1e7 and above, 30 decimals the small ones.  Values too large for a
-    # decimal keep the exponent form.
-    big = F.regexp_replace(c.try_cast("decimal(38,10)").cast("string"), r"0+$", "")
-    small = F.regexp_replace(c.try_cast("decimal(38,30)").cast("string"), r"0+$", "")
-    expanded = F.when(F.abs(c) >= 1, big).otherwise(small)
-    expanded = F.when(expanded.endswith("."), F.concat(expanded, F.lit("0"))).otherwise(expanded)
-    return F.when(c.isNull(), F.lit(None).cast("string")) \
-        .when(F.isnan(c) | (F.abs(c) == float("inf")), plain) \
-        .when(plain.contains("E"), F.coalesce(expanded, plain)) \
-        .otherwise(plain)
+    exponent = F.regexp_extract(plain, r"E(-?\d+)$", 1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(plain, r"E.*$|[-.]", ""), r"0+$", "")
+    sign = F.when(plain.startswith("-"), "-").otherwise("")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(exponent.isNull(), plain).when(exponent < 0, small).otherwise(large)

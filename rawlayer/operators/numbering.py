@@ -1,137 +1,88 @@
 """Exact row numbers and medians without a single-task stage.
 
 ``row_number()`` over a window with no partition key (or over a hot key)
-sends every row to one task.  Here rows are first put into ordered *range
-buckets* whose boundaries come from a bounded sample and are embedded in the
-plan as literals, so that every pass assigns the same bucket to a row.  The
-rows of each bucket are counted, a running sum over that small table gives
-each bucket's offset, and a row's number is its bucket offset plus its
-position inside the bucket.  Only one bucket's rows ever meet in one task,
-however skewed the grouping keys are.
+sends every row to one task.  Here rows are first sorted over the whole
+cluster, by ranges of their keys, and written with their position to the
+shared work folder.  The rows of each group in each range are counted, and a
+running sum over that small table gives each range's offset.  A row's number
+is that offset plus its place in the range, however skewed the keys are.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rawlayer.session import checkpoint_root
+from rawlayer.session import new_work_dir
 
-# Largest offset table that is broadcast; beyond it the offsets are joined by shuffle.
-BROADCAST_ROWS = 200_000
 
+def _in_ranges(df: DataFrame, keys: list[str], ranges: int | None) -> DataFrame:
+    """``df`` sorted by ``keys``, with ``_pos``, which rises by one from row to row
+    of a range, and ``_range``, the number of the range."""
+    spread = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    placed = spread.sortWithinPartitions(*keys).withColumn("_pos", F.monotonically_increasing_id())
+    folder = new_work_dir(df.sparkSession, "ranges")
+    placed.withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
-def _bucket_expr(keys: list[str], types: dict, bounds: list[tuple]) -> Column:
-    """Number of boundaries at or below the row's key, as a binary search tree
-    of struct comparisons (depth log2 of the boundary count)."""
-    if not bounds:
-        return F.lit(0)
-    key = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
-    lits = [F.struct(*[F.lit(v).cast(types[k]).alias(f"k{i}") for i, (k, v) in enumerate(zip(keys, b))])
-            for b in bounds]
 
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= lits[mid - 1], tree(mid, hi)).otherwise(tree(lo, mid - 1))
-
-    return tree(0, len(bounds))
-
-
-def _sample_bounds(df: DataFrame, keys: list[str], n_rows: int, buckets: int, seed: int) -> list[tuple]:
-    if buckets <= 1 or n_rows == 0:
-        return []
-    target = buckets * 40
-    fraction = min(1.0, target / n_rows)
-    sample = (df.select(*keys).dropna().sample(False, fraction, seed)
-              .limit(target * 2).collect())
-    rows = sorted(tuple(r) for r in sample)
-    if not rows:
-        return []
-    bounds = []
-    for i in range(1, buckets):
-        b = rows[min(len(rows) - 1, i * len(rows) // buckets)]
-        if not bounds or b > bounds[-1]:
-            bounds.append(b)
-    return bounds
+def _with_offsets(placed: DataFrame, offsets: DataFrame, groups: list[str]) -> DataFrame:
+    """Join the offsets of each group and range to its rows; null groups count as equal."""
+    names = {c: f"_group{k}" for k, c in enumerate([*groups, "_range"])}
+    offsets = offsets.withColumnsRenamed(names)
+    same = reduce(lambda a, b: a & b, [F.col(f"`{c}`").eqNullSafe(F.col(n)) for c, n in names.items()])
+    if not groups:
+        offsets = F.broadcast(offsets)  # one row per range
+    return placed.join(offsets, same).drop(*names.values())
 
 
 def rank_rows(df: DataFrame, order_by: list[str], partition_by: list[str] | tuple = (),
-              name: str = "rn", total_name: str | None = None,
-              rows_per_bucket: int = 1_000_000, max_buckets: int = 2048,
-              min_buckets: int | None = None, seed: int = 17, materialize: bool = False) -> DataFrame:
+              name: str = "rn", total_name: str | None = None, ranges: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``partition_by``
     group when ordered ascending by ``order_by`` (a long, gap-free).
 
     ``order_by`` must order rows totally within a group for a repeatable
     numbering.  ``total_name`` optionally adds the group's row count.
-    ``materialize`` checkpoints ``df`` first (to the shared checkpoint
-    folder), so an expensive input is computed once for the count, the
-    sample and the numbering passes.
+    ``ranges`` is the number of sorted ranges, by default that of shuffle
+    partitions.
     """
-    partition_by = list(partition_by)
-    if materialize:
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint()
-    keys = partition_by + [k for k in order_by if k not in partition_by]
-    spark = df.sparkSession
-    n_rows = df.count()
-    if min_buckets is None:
-        min_buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    buckets = max(min_buckets, math.ceil(n_rows / rows_per_bucket))
-    buckets = min(buckets, max_buckets)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    bounds = _sample_bounds(df, keys, n_rows, buckets, seed)
-    bucketed = df.withColumn("_bucket", _bucket_expr(keys, types, bounds))
-
-    counts = bucketed.groupBy(*partition_by, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    by_group = Window.partitionBy(*partition_by).orderBy("_bucket")
-    offsets = counts.withColumn(
-        "_offset", F.sum("_cnt").over(by_group.rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.withColumn("_offset", F.coalesce("_offset", F.lit(0)))
+    groups = list(partition_by)
+    placed = _in_ranges(df, groups + [k for k in order_by if k not in groups], ranges)
+    counts = placed.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
     if total_name:
-        offsets = offsets.withColumn(
-            total_name, F.sum("_cnt").over(Window.partitionBy(*partition_by)))
-    offsets = offsets.drop("_cnt")
-    if offsets.count() <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
-    joined = bucketed.join(offsets, on=[*partition_by, "_bucket"], how="inner")
-    within = Window.partitionBy(*partition_by, "_bucket").orderBy(*[F.col(k) for k in order_by])
-    out = joined.withColumn(name, F.col("_offset") + F.row_number().over(within))
-    return out.drop("_bucket", "_offset")
-
-
-# Largest group whose values one task may gather for the built-in percentile.
-SMALL_GROUP_ROWS = 1_000_000
+        offsets = offsets.withColumn(total_name, F.sum("_rows").over(group))
+    return (_with_offsets(placed, offsets.drop("_rows"), groups)
+            .withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
+            .drop("_range", "_pos", "_first", "_offset"))
 
 
 def exact_median(df: DataFrame, value: str, group_by: list[str], name: str = "median_value",
-                 count_name: str | None = None, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+                 count_name: str | None = None, ranges: int | None = None) -> DataFrame:
     """Exact median of non-null ``value`` per group: the middle value, or the
     mean of the two middle values for an even count.
 
-    The narrow input is checkpointed once and its group sizes are counted.
-    When the largest group is within ``small_group_rows`` (a measured bound),
-    Spark's percentile aggregate is used; otherwise every group is ranked
-    with range buckets (see :func:`rank_rows`), so a group holding a large
-    share of all rows is still split over many tasks.
+    Equal values of a group are counted before anything is sorted, so neither
+    a hot group nor a hot value gathers in one task.  Only ranges that hold a
+    middle value are looked at row by row.
     """
-    checkpoint_root(df.sparkSession)
-    rows = df.select(*group_by, value).where(F.col(value).isNotNull()).checkpoint()
-    largest = rows.groupBy(*group_by).count().agg(F.max("count")).first()[0] or 0
-    if largest <= small_group_rows:
-        aggs = [F.median(value).alias(name)]
-        if count_name:
-            aggs.append(F.count(F.lit(1)).alias(count_name))
-        return rows.groupBy(*group_by).agg(*aggs)
-    ranked = rank_rows(rows, [value], group_by, name="_rk", total_name="_n")
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    middle = ranked.where((F.col("_rk") == lo) | (F.col("_rk") == hi))
+    tally = df.where(F.col(value).isNotNull()).groupBy(*group_by, value).agg(F.count(F.lit(1)).alias("_rows"))
+    placed = _in_ranges(tally, [*group_by, value], ranges)
+    group = Window.partitionBy(*group_by)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    low, high = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
+    offsets = (placed.groupBy(*group_by, "_range").agg(F.sum("_rows").alias("_held"))
+               .withColumn("_offset", F.coalesce(F.sum("_held").over(earlier), F.lit(0)))
+               .withColumn("_total", F.sum("_held").over(group))
+               .where((F.col("_offset") < high) & (F.col("_offset") + F.col("_held") >= low)).drop("_held"))
+    last = F.col("_offset") + F.sum("_rows").over(Window.partitionBy(*group_by, "_range").orderBy(value))
+    middle = (_with_offsets(placed, offsets, group_by).withColumn("_last", last)
+              .where((F.col("_last") >= low) & (F.col("_last") - F.col("_rows") < high)))
     aggs = [F.avg(value).alias(name)]
     if count_name:
-        aggs.append(F.first("_n").alias(count_name))
+        aggs.append(F.first("_total").alias(count_name))
     return middle.groupBy(*group_by).agg(*aggs)

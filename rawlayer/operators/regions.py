@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rawlayer.functions.columns import norm_county_name, pad_zip
+from rawlayer.functions.columns import collapse_spaces, norm_county_name, norm_state, pad_zip
 from rawlayer.operators.numbering import exact_median
 from rawlayer.session import checkpoint_root
 
@@ -111,3 +111,35 @@ def metro_rollup(county_cur: DataFrame, county_xw: DataFrame) -> DataFrame:
     out = counts.join(med, ["metro_region_id", "period"], "left")
     return out.select("metro_region_id", "period", F.col("counties").cast("bigint"),
                       F.col("sales").cast("bigint"), "median_value")
+
+
+def county_vs_state(county_cur: DataFrame, state_cur: DataFrame) -> DataFrame:
+    """Each county's home value index next to its state's, for months in which both have one."""
+    states = state_cur.where(F.col("value_idx_all").isNotNull()).select(
+        "state_code", "period", F.col("value_idx_all").alias("state_value"))
+    counties = county_cur.where(F.col("value_idx_all").isNotNull()).select(
+        "region_id", "period", norm_state().alias("state_code"), F.col("value_idx_all").alias("county_value"))
+    return counties.join(states, ["state_code", "period"]).select(
+        "region_id", "period", "state_code", "county_value", "state_value",
+        F.try_divide("county_value", "state_value").alias("ratio"))
+
+
+def neighborhood_rollup(neighborhood_cur: DataFrame, city_xw: DataFrame) -> DataFrame:
+    """Monthly median of neighborhood values per city.
+
+    A neighborhood belongs to the city of its state, city name and county
+    name, whatever their case and spacing; of several such cities, to the one
+    with the smallest id.
+    """
+    def names(city: str, county: str):
+        return F.lower(collapse_spaces(F.col(city))).alias("_city"), norm_county_name(county).alias("_county")
+
+    keys = ["state_code", "_city", "_county"]
+    cities = city_xw.where(F.col("city_region_id").isNotNull()).select(
+        "state_code", *names("city_name", "county_name"), "city_region_id").groupBy(*keys).agg(
+        F.min("city_region_id").alias("city_region_id"))
+    values = neighborhood_cur.where(F.col("value_idx_all").isNotNull()).select(
+        "state_code", *names("city", "county"), "period", "value_idx_all")
+    med = exact_median(values.join(cities, keys), "value_idx_all", ["city_region_id", "period"],
+                       count_name="neighborhoods")
+    return med.select("city_region_id", "period", F.col("neighborhoods").cast("bigint"), "median_value")

@@ -35,10 +35,22 @@ def exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def _set_aside(table: str) -> str:
+    """Where :func:`replace` keeps the old table until the new one has its name."""
+    return f"{table}__replaced"
+
+
+def _restore(spark: SparkSession, table: str) -> None:
+    """Bring back a table whose replacement stopped between its two renames."""
+    if not exists(spark, table) and exists(spark, _set_aside(table)):
+        spark.sql(f"ALTER TABLE {quote(_set_aside(table))} RENAME TO {quote(table)}")
+
+
 def create_if_absent(df: DataFrame, table: str, partition_by: list[str] | None = None) -> bool:
     """Create an empty Parquet table with ``df``'s schema unless it exists.
     Returns True when the table was created."""
     spark = df.sparkSession
+    _restore(spark, table)
     if exists(spark, table):
         return False
     writer = df.where(F.lit(False)).write.format("parquet").mode("ignore")
@@ -99,17 +111,24 @@ def replace(df: DataFrame, table: str, comment: str | None = None,
     """Replace a table's contents (creating it if absent).
 
     The rows are first written to a staging table; only when that succeeds is
-    the old table dropped and the staging table renamed, so a parse failure
-    leaves the old table untouched.
+    the old table set aside, the staging table renamed and the old one dropped.
+    A parse failure leaves the old table untouched.  After a crash between the
+    renames, the next :func:`replace` or :func:`create_if_absent` starts from
+    the old table.
     """
     spark = df.sparkSession
+    _restore(spark, table)
     staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
     writer = df.write.format("parquet").mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
+    old = _set_aside(table)
+    drop(spark, old)
+    if exists(spark, table):
+        spark.sql(f"ALTER TABLE {quote(table)} RENAME TO {quote(old)}")
     spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(table)}")
+    drop(spark, old)
     if comment is not None:
         set_comment(spark, table, comment)
 

@@ -215,6 +215,18 @@ def metro_monthly_from_counties(spark: SparkSession, data_dir: str) -> DataFrame
                                 read_table(spark, data_dir, "county_crosswalk"))
 
 
+def county_current_vs_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's current home value index as a share of its state's, per month."""
+    return regions.county_vs_state(current.current_county_rows(read_table(spark, data_dir, "county_json_lines")),
+                                   _state(spark, data_dir))
+
+
+def neighborhood_rollup_to_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly median of current neighborhood values per city."""
+    return regions.neighborhood_rollup(neighborhood_series_current(spark, data_dir),
+                                       read_table(spark, data_dir, "city_crosswalk"))
+
+
 # Expected-result SQL (DuckDB dialect, tables as views under their own names) stating
 # what the jobs above return; the test suite compares each job with it.
 
@@ -499,3 +511,11 @@ SELECT x.metro_region_id, cc.period, count(*) AS counties, sum(cc.sale_count) AS
 FROM cc JOIN x ON cc.region_id = x.county_region_id
 GROUP BY x.metro_region_id, cc.period
 """
+
+COUNTY_CURRENT_VS_STATE_SQL = CURRENT_COUNTY_CTE + """
+, s AS (SELECT DISTINCT ON (state_code, period) state_code, period, value_idx_all FROM state_monthly)
+SELECT cc.region_id, cc.period, s.state_code, cc.value_idx_all AS county_value, s.value_idx_all AS state_value,
+       cc.value_idx_all / nullif(s.value_idx_all, 0) AS ratio
+FROM cc JOIN s ON upper(trim(cc.state_code)) = s.state_code AND cc.period = s.period
+WHERE cc.value_idx_all IS NOT NULL AND s.value_idx_all IS NOT NULL
+"""

@@ -67,6 +67,14 @@ def _all(spark: SparkSession, steps) -> None:
             f.result()
 
 
+def _convert(spark: SparkSession, source: DataFrame, path: str, write, read) -> None:
+    """Write ``source`` in another format and check that all its rows can be read back."""
+    write(source, path)
+    counts = convert.reconcile(source, read(spark, path)).first()
+    if not counts["matches"]:
+        raise ValueError(f"{counts['source_rows']} rows converted, but {counts['output_rows']} read back from {path}")
+
+
 def run_bronze(spark: SparkSession, data_dir: str, landing: Landing, work: Workspace, namespace: str,
                mode: str = "replace") -> DataFrame:
     """Run both phases once and return ``table_name, rows`` for every raw table."""
@@ -76,8 +84,10 @@ def run_bronze(spark: SparkSession, data_dir: str, landing: Landing, work: Works
 
     _all(spark, [
         lambda: split.export_chunks(zips, work.path("zip_chunks"), 4, order_by=["line_no"], files_per_chunk=1),
-        lambda: convert.table_to_jsonl(read_table(spark, data_dir, "city_monthly"), work.path("city_json")),
-        lambda: convert.table_to_xml(read_table(spark, data_dir, "state_monthly"), work.path("state_xml")),
+        lambda: _convert(spark, read_table(spark, data_dir, "city_monthly"), work.path("city_json"),
+                         convert.table_to_jsonl, convert.parsed_objects),
+        lambda: _convert(spark, read_table(spark, data_dir, "state_monthly"), work.path("state_xml"),
+                         convert.table_to_xml, convert.read_lines),
     ])
 
     steps = [

@@ -15,7 +15,7 @@ CASES = [
     "zip_series_long", "metric_coverage_monthly", "zip_metric_stats", "zip_null_profile",
     "zip_rows_by_state", "approx_distinct_zips_by_state", "city_county_match",
     "zip_city_membership", "region_link_components", "zip_to_county_rollup",
-    "county_series_current", "metro_monthly_from_counties",
+    "county_series_current", "metro_monthly_from_counties", "county_current_vs_state",
 ]
 
 
@@ -25,7 +25,8 @@ def test_matches_expected_sql(spark, small_dir, name):
     assert_same(df, getattr(A, name.upper() + "_SQL"), small_dir)
 
 
-@pytest.mark.parametrize("name", ["state_rollup_from_zips", "zip_to_county_rollup", "county_series_current"])
+@pytest.mark.parametrize("name", ["state_rollup_from_zips", "zip_to_county_rollup", "county_series_current",
+                                  "county_current_vs_state"])
 def test_odd_tables(spark, data_root, name):
     odd = data_root + "/odd"
     assert_same(getattr(A, name)(spark, odd), getattr(A, name.upper() + "_SQL"), odd)

@@ -7,7 +7,8 @@ from rawlayer.functions.columns import norm_county_name, pad_zip, shortest_doubl
 
 
 def test_shortest_double_text_round_trips_without_exponent(spark):
-    values = [313313.0, 0.1772, 12345678.0, 1.0e-4, 123456789.125, 0.0, -2.5e7, 1.5e30, 3.0e-8, None]
+    values = [313313.0, 0.1772, 12345678.0, 1.0e-4, 123456789.125, 0.0, -2.5e7, 1.5e30, 3.0e-8, None,
+              1.2345678901234567e-20, -4.9e-324, 1.7976931348623157e308, 1.2345678912345e10]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r.t for r in df.select(shortest_double_text("v").alias("t")).collect()]
     assert got[:4] == ["313313.0", "0.1772", "12345678.0", "0.0001"]
@@ -16,8 +17,7 @@ def test_shortest_double_text_round_trips_without_exponent(spark):
             assert t is None
             continue
         assert float(t) == v
-        if abs(v) < 1e28:
-            assert "E" not in t and "." in t
+        assert "E" not in t and "." in t
 
 
 def test_pad_zip_and_county_names(spark):

@@ -42,3 +42,16 @@ def test_stamps_per_file(spark, scratch):
     rows = {r.source: tuple(r)[1:] for r in lifecycle.stamp_summary(spark.table(table)).collect()}
     assert rows == {"XA.csv": (2, 1, 1, 0), "XB.csv": (1, 1, 1, 0)}
     assert {r.ingest_run_id for r in spark.table(table).collect()} == {run_id}
+
+
+def test_a_replacement_that_stops_halfway_keeps_the_old_rows(spark):
+    name = f"replaced_{uuid.uuid4().hex[:8]}"
+    tables.replace(spark.range(3), name)
+    tables.replace(spark.range(4), name)
+    assert not tables.exists(spark, f"{name}__replaced")
+    spark.sql(f"ALTER TABLE {name} RENAME TO {name}__replaced")  # as after a crash between the renames
+    assert not tables.create_if_absent(spark.range(0), name)
+    assert spark.table(name).count() == 4
+    tables.replace(spark.range(2), name)
+    assert spark.table(name).count() == 2
+    tables.drop(spark, name)

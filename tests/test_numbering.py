@@ -16,7 +16,7 @@ from rawlayer.operators import numbering, split
 def test_rank_rows_matches_sorted_positions(spark, rows):
     data = [(g, v, i) for i, (g, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "g string, v int, i int")
-    out = numbering.rank_rows(df, ["v", "i"], ["g"], name="rn", total_name="n", min_buckets=3).collect()
+    out = numbering.rank_rows(df, ["v", "i"], ["g"], name="rn", total_name="n", ranges=3).collect()
     for g in {"a", "b", "c"}:
         want = sorted((v, i) for gg, v, i in data if gg == g)
         got = sorted((r.rn, (r.v, r.i), r.n) for r in out if r.g == g)
@@ -30,7 +30,7 @@ def test_rank_rows_matches_sorted_positions(spark, rows):
 def test_exact_median_matches_python(spark, rows):
     df = spark.createDataFrame(rows, "g int, v double")
     got = {r.g: r.m for r in numbering.exact_median(df, "v", ["g"], name="m").collect()}
-    ranked = {r.g: r.m for r in numbering.exact_median(df, "v", ["g"], name="m", small_group_rows=0).collect()}
+    ranked = {r.g: r.m for r in numbering.exact_median(df, "v", ["g"], name="m", ranges=5).collect()}
     for g in {g for g, _ in rows}:
         assert abs(ranked[g] - got[g]) <= 1e-9 * max(1.0, abs(got[g]))
         want = statistics.median([v for gg, v in rows if gg == g])
@@ -40,13 +40,21 @@ def test_exact_median_matches_python(spark, rows):
 def test_exact_median_with_one_hot_group(spark):
     df = spark.range(20001).select((F.when(F.col("id") < 15000, 0).otherwise(F.col("id") % 7)).alias("g"),
                                    (F.col("id") * 37 % 20011).cast("double").alias("v"))
-    got = {r.g: r.m for r in numbering.exact_median(df, "v", ["g"], name="m", small_group_rows=1000).collect()}
+    got = {r.g: r.m for r in numbering.exact_median(df, "v", ["g"], name="m").collect()}
     groups = {}
     for i in range(20001):
         groups.setdefault(0 if i < 15000 else i % 7, []).append(i * 37 % 20011)
     assert got == {g: statistics.median(v) for g, v in groups.items()}
 
 
+def test_exact_median_with_one_hot_value_and_a_null_group(spark):
+    rows = [(None if i % 5 else 1, 3.0 if i % 4 else float(i)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: (r.m, r.n) for r in numbering.exact_median(df, "v", ["g"], name="m", count_name="n").collect()}
+    held = {g: [v for h, v in rows if h == g] for g in (None, 1)}
+    assert got == {g: (statistics.median(v), len(v)) for g, v in held.items()}
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -76,10 +84,10 @@ def test_round_robin_plan_keeps_data_rows_distributed(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_rank_rows_with_many_buckets_and_null_keys(spark):
+def test_rank_rows_with_many_ranges_and_null_keys(spark):
     rows = [(None if i % 97 == 0 else (i * 7919) % 5003, i) for i in range(5000)]
     df = spark.createDataFrame(rows, "k int, i int")
-    out = numbering.rank_rows(df, ["k", "i"], name="rn", rows_per_bucket=20, max_buckets=400).collect()
+    out = numbering.rank_rows(df, ["k", "i"], name="rn", ranges=400).collect()
     want = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
     got = sorted(out, key=lambda r: r.rn)
     assert [r.rn for r in got] == list(range(1, 5001))

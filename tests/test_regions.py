@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import random
 
-from rawlayer.operators.regions import link_components
+from rawlayer.operators.regions import link_components, neighborhood_rollup
 
 
 def _union_find(cities, lists):
@@ -56,3 +56,16 @@ def test_random_graphs(spark):
     rng = random.Random(7)
     lists = {c: [str(rng.randrange(60)) for _ in range(rng.randrange(0, 3))] for c in range(1, 80)}
     _check(spark, lists)
+
+
+def test_neighborhoods_join_their_city_by_names_of_any_case_and_spacing(spark):
+    cities = spark.createDataFrame(
+        [(7, "Port  Ames", "Lorn County", "TX"), (5, "port ames", "LORN", "TX"), (9, "Port Ames", "Lorn", "OK"),
+         (3, None, "Lorn", "TX")], "city_region_id long, city_name string, county_name string, state_code string")
+    values = spark.createDataFrame(
+        [("TX", " PORT Ames ", "lorn  county", "2020-01-31", 10.0), ("TX", "Port Ames", "Lorn", "2020-01-31", 20.0),
+         ("TX", "Port Ames", "Lorn", "2020-01-31", None), ("OK", "Port Ames", "Lorn Parish", "2020-01-31", 4.0),
+         ("TX", "P\u00f3rt Ames", "Lorn", "2020-01-31", 99.0), ("TX", None, "Lorn", "2020-01-31", 99.0)],
+        "state_code string, city string, county string, period string, value_idx_all double")
+    got = {tuple(r) for r in neighborhood_rollup(values, cities).collect()}
+    assert got == {(5, "2020-01-31", 2, 15.0), (9, "2020-01-31", 1, 4.0)}
