@@ -138,6 +138,14 @@ def test_restored_words():
     assert "idiot" in toxicity.Reader(costs)("you i d i o t !")
 
 
+def test_signs_at_the_edge_of_a_word():
+    read = toxicity.Reader(np.ones((27, 27)))
+    # Made-up disguises of mild insults.
+    for text, word in [("$tupid", "stupid"), ('"($tupid!!"', "stupid"), ("$(um.", "scum"), ("loser$", "losers"),
+                       ("$tupid" + "ly" * 20, "stupid" + "ly" * 20), ("(stupid)", "stupid")]:
+        assert word in read(text), text
+
+
 def test_languages(spark):
     # Made-up texts in two artificial languages.
     rows = [(k, ("aba bab " if k % 2 else "xyx yxy ") * 20, "ab" if k % 2 else "xy") for k in range(20)]
