@@ -146,6 +146,19 @@ def test_signs_at_the_edge_of_a_word():
         assert word in read(text), text
 
 
+def test_doubled_and_foreign_letters(spark):
+    read = toxicity.Reader(np.ones((27, 27)))
+    # Made-up disguises of mild insults in three languages.
+    for text, word in [("stuupid", "stupid"), ("blöd3r", "blöder"), ("5cheißkerl", "scheißkerl"), ("débil3", "débile"),
+                       ("l0ser-x", "loser-x"), ("a$$", "as"), ("loooser", "loser")]:
+        assert word in read(text), text
+    assert {"kill", "kil"} <= read("Kill") and "as" not in read("as")
+    docs = spark.createDataFrame([("Blöd ß",), ("ö1",), ("",)], "text string")
+    costs, rows = toxicity.letter_costs(docs)
+    assert set("ößabz") <= set(rows) and costs[rows["l"], rows["ö"]] < costs[rows["l"], rows["ß"]]
+    assert toxicity.letter_costs(docs.limit(0))[1] == toxicity.ROWS
+
+
 def test_languages(spark):
     # Made-up texts in two artificial languages.
     rows = [(k, ("aba bab " if k % 2 else "xyx yxy ") * 20, "ab" if k % 2 else "xy") for k in range(20)]
