@@ -159,6 +159,16 @@ def test_doubled_and_foreign_letters(spark):
     assert toxicity.letter_costs(docs.limit(0))[1] == toxicity.ROWS
 
 
+def test_spaced_words(spark):
+    # Made-up sentences with mild insults, and the same insults spaced out.
+    docs = spark.createDataFrame([("You are an idiot and a bad loser, the ass said to a clown",)] * 20, "text string")
+    read = toxicity.Reader(*toxicity.letter_costs(docs), toxicity.frequent_words(docs))
+    for text, words in [("a i d i o t", {"idiot"}), ("y o u i d i o t", {"you", "idiot"}), ("a 1 d 1 0 t!", {"idiot"}),
+                        ("b.a.d", {"bad"}), ("so (b a d l 0 $ e r)", {"bad", "loser"}), ("a-s-s", {"as"}),
+                        ("a c l o w n s a i d", {"clown", "said"})]:
+        assert words <= read(text), text
+
+
 def test_languages(spark):
     # Made-up texts in two artificial languages.
     rows = [(k, ("aba bab " if k % 2 else "xyx yxy ") * 20, "ab" if k % 2 else "xy") for k in range(20)]
