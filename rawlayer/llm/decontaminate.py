@@ -7,7 +7,8 @@ four bits, find every item of that size whose fingerprint differs in at most
 similarity of the shingles decides.
 
 Windows are formed only where a shingle of some item lies, at the places it
-would have in that item; any other window has a similarity of zero.  The items
+would have in that item; any other window has a similarity of zero.  A document
+shorter than an item is one window for it.  The items
 reach the tasks in slices of bounded size, so a benchmark may be of any size.
 """
 
@@ -113,12 +114,11 @@ def _places(bench: Items, block: Block, least: float) -> list[tuple]:
     for h, first, n, d in zip(hit.tolist(), low.tolist(), count.tolist(), doc.tolist()):
         for k in range(first, first + n):
             length = int(bench.length[bench.item[k]])
-            start = min(max(h - int(bench.place[k]), int(offsets[d])), int(offsets[d + 1]) - length)
-            if start >= offsets[d]:
-                windows.add((d, start, length))
-    return [(d, bench.ids[k], start - int(offsets[d]), length, similarity)
-            for d, start, length in sorted(windows)
-            for k, similarity in bench.close(length, grams[start:start + length - bench.size + 1], least)]
+            start = max(min(h - int(bench.place[k]), int(offsets[d + 1]) - length), int(offsets[d]))
+            windows.add((d, start, min(length, int(offsets[d + 1]) - start), length))
+    return [(d, bench.ids[k], start - int(offsets[d]), held, similarity)
+            for d, start, held, length in sorted(windows)
+            for k, similarity in bench.close(length, grams[start:start + held - bench.size + 1], least)]
 
 
 def _slices(benchmark: DataFrame, size: int) -> Iterator[Broadcast]:
@@ -134,8 +134,8 @@ def _slices(benchmark: DataFrame, size: int) -> Iterator[Broadcast]:
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, size: int = 5,
                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Places where a document holds a benchmark item: a window of the item's word count
-    with a weighted shingle similarity of ``least`` or more.
+    """Places where a document holds a benchmark item: a window of the item's word count, or
+    the whole document if it is shorter, with a weighted shingle similarity of ``least`` or more.
 
     ``benchmark`` has ``item_id`` and ``text``.  Returns the id, ``item_id``,
     ``first_word``, ``n_words`` and ``similarity``, one row per place and

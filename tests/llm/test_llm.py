@@ -114,6 +114,17 @@ def test_benchmark_passages(spark, docs, rows):
     assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [k for k, *_ in rows if k != 3]
 
 
+def test_document_shorter_than_the_item(spark):
+    item = [f"w{k}" for k in range(50)]
+    docs = spark.createDataFrame([(1, " ".join(item[:-1])), (2, " ".join(item[1:])), (3, " ".join(item[:20])),
+                                  (4, " ".join(item[:4])), (5, " ".join(["x", *item]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.first_word, r.n_words, round(r.similarity * 46)) for r in
+             decontaminate.find_benchmark_passages(docs, bench).where("doc_id < 5").collect()}
+    assert found == {1: (0, 49, 45), 2: (0, 49, 45)}
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, bench).orderBy("doc_id").collect()] == [3, 4]
+
+
 def test_quotas_and_flow():
     assert mixing.quotas([100, 100, 100], [3, 1, 2], 1.5, 2) == [200.0, pytest.approx(250 / 3), pytest.approx(500 / 3)]
     # The shared pattern serves the source that has no other text, before anything repeats.
