@@ -9,7 +9,9 @@ similarity of the shingles decides.
 Windows are formed only where a shingle of some item lies, at the places it
 would have in that item; any other window has a similarity of zero.  A document
 shorter than an item is one window for it.  The items
-reach the tasks in slices of bounded size, so a benchmark may be of any size.
+reach the tasks in slices of bounded size.  Weights are counted over the whole
+benchmark, and every slice has those of all shingles that items share, so the
+slices don't change any similarity.
 """
 
 from __future__ import annotations
@@ -53,10 +55,11 @@ def fingerprint(grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
 class Items:
     """Benchmark items with their shingles, weights and fingerprint tables.
 
-    A shingle weighs less the more items share it.
+    A shingle weighs less the more items share it: ``shared`` has the sorted
+    shingles of several items, ``count`` the number of those items.
     """
 
-    def __init__(self, ids: list[int], texts: list[str], size: int):
+    def __init__(self, ids: list[int], texts: list[str], size: int, shared: np.ndarray, count: np.ndarray):
         encoded = [t.encode() for t in texts]
         offsets = np.concatenate([[0], np.cumsum([len(t) for t in encoded])]).astype(np.int64)
         data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
@@ -67,13 +70,12 @@ class Items:
         self.length = np.diff(offsets)
         self.sets = [np.unique(grams[at[item == k]]) for k in range(len(ids))] if len(ids) < 64 else \
             [np.unique(g) for g in np.split(grams[at], np.searchsorted(item, np.arange(1, len(ids))))]
-        self.known, count = np.unique(np.concatenate([*self.sets, np.zeros(0, np.uint64)]), return_counts=True)
-        self.weight = 1 / np.sqrt(count)
+        self.shared, self.weight = shared, 1 / np.sqrt(count)
         order = np.argsort(grams[at], kind="stable")
         self.grams, self.item = grams[at][order], item[order]
         self.place = (at - offsets[item])[order]
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
-        self.filter[self.known >> np.uint64(64 - FILTER_BITS)] = True
+        self.filter[self.grams >> np.uint64(64 - FILTER_BITS)] = True
         self.prints = [fingerprint(s, self.weights(s)) if len(s) else None for s in self.sets]
         self.tables: dict[tuple, list[int]] = defaultdict(list)
         for k, bits in enumerate(self.prints):
@@ -82,8 +84,10 @@ class Items:
                     self.tables[key].append(k)
 
     def weights(self, grams: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
-        return np.where(self.known[at] == grams, self.weight[at], 1.0)
+        if not len(self.shared):
+            return np.ones(len(grams))
+        at = np.minimum(np.searchsorted(self.shared, grams), len(self.shared) - 1)
+        return np.where(self.shared[at] == grams, self.weight[at], 1.0)
 
     @staticmethod
     def keys(length: int, bits: np.ndarray) -> list[tuple]:
@@ -121,15 +125,33 @@ def _places(bench: Items, block: Block, least: float) -> list[tuple]:
             for k, similarity in bench.close(length, grams[start:start + held - bench.size + 1], least)]
 
 
+def _shared_shingles(held: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several items have, sorted, and how many items have each."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            offsets, at, grams = _grams(block, size)
+            item = np.searchsorted(offsets, at, side="right") - 1
+            order = np.lexsort([grams[at], item])
+            item, found = item[order], grams[at][order]
+            new = np.ones(len(found), dtype=bool)
+            new[1:] = (item[1:] != item[:-1]) | (found[1:] != found[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(found[new].view(np.int64))], ["gram"])
+    rows = held.select("text").mapInArrow(task, "gram long").groupBy("gram").count().where("count > 1").toArrow()
+    grams, count = rows.column("gram").to_numpy().view(np.uint64), rows.column("count").to_numpy()
+    order = np.argsort(grams)
+    return grams[order], count[order]
+
+
 def _slices(benchmark: DataFrame, size: int) -> Iterator[Broadcast]:
     """The items, broadcast in slices of about ``SLICE_BYTES`` of text."""
     spark = benchmark.sparkSession
     held = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
+    shared = _shared_shingles(held, size)
     slices = (held.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_BYTES + 1
     for k in range(slices):
         rows = held.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).orderBy("item_id", "text").toArrow()
         yield spark.sparkContext.broadcast(
-            Items(rows.column("item_id").to_pylist(), rows.column("text").to_pylist(), size))
+            Items(rows.column("item_id").to_pylist(), rows.column("text").to_pylist(), size, *shared))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, size: int = 5,

@@ -125,6 +125,17 @@ def test_document_shorter_than_the_item(spark):
     assert [r.doc_id for r in decontaminate.drop_contaminated(docs, bench).orderBy("doc_id").collect()] == [3, 4]
 
 
+def test_slices_keep_similarities(spark, monkeypatch):
+    common = " ".join(f"c{k}" for k in range(20))
+    items = [f"{common} " + " ".join(f"i{n}x{k}" for k in range(20)) for n in range(12)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame([(n, " ".join(t.split()[n // 2:]) + " and more") for n, t in enumerate(items)]
+                                 + [(50 + n, t.replace("c9 ", "other ")) for n, t in enumerate(items)], "doc_id long, text string")
+    whole = decontaminate.find_benchmark_passages(docs, bench, least=0.5).collect()
+    monkeypatch.setattr(decontaminate, "SLICE_BYTES", 1_000)
+    assert whole and sorted(decontaminate.find_benchmark_passages(docs, bench, least=0.5).collect()) == sorted(whole)
+
+
 def test_quotas_and_flow():
     assert mixing.quotas([100, 100, 100], [3, 1, 2], 1.5, 2) == [200.0, pytest.approx(250 / 3), pytest.approx(500 / 3)]
     # The shared pattern serves the source that has no other text, before anything repeats.
