@@ -11,6 +11,7 @@ from rawlayer.llm.decontaminate import find_benchmark_passages
 from rawlayer.llm.jaccard_join import similar_groups
 from rawlayer.llm.language import identify_language, learn_profiles
 from rawlayer.llm.mixing import mix, word_counts
+from rawlayer.llm.secret_scan import GENERAL_RULES, scan_secrets
 from rawlayer.llm.substring_dedup import remove_repeated_windows
 from rawlayer.llm.suffix_dedup import remove_repeated_bytes
 from rawlayer.llm.token_store import read_token_store, write_token_store
@@ -85,3 +86,19 @@ def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the 200-byte strings that occur anywhere else."""
     return remove_repeated_bytes(_table(spark, folder, "documents"), width=200).drop("kept")
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: how many of each general kind, and where all of them are."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    general = [rule.kind for rule in GENERAL_RULES]
+    found = scan_secrets(_table(spark, folder, "documents"))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in general]
+    base = listed(of(*general))
+    return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
