@@ -110,9 +110,10 @@ class Words:
         return span_hashes(prefix_sums(BYTE_CODES[data]), self.starts, self.ends)
 
 
-def words(block: Block) -> Words:
-    """Words are runs of bytes other than space, tab and the line breaks 0x0A-0x0D."""
-    solid = ~IS_SPACE[block.data]
+def words(block: Block, between: np.ndarray = IS_SPACE) -> Words:
+    """Words are runs of bytes other than those marked in ``between``: by default
+    space, tab and the line breaks 0x0A-0x0D."""
+    solid = ~between[block.data]
     opens = solid.copy()
     opens[1:] &= ~solid[:-1]
     closes = solid.copy()

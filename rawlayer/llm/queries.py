@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rawlayer.llm.decontaminate import find_benchmark_passages
 from rawlayer.llm.jaccard_join import similar_groups
 from rawlayer.llm.language import identify_language, learn_profiles
+from rawlayer.llm.lexical_search import search, write_signatures
 from rawlayer.llm.mixing import mix, word_counts
 from rawlayer.llm.secret_scan import GENERAL_RULES, scan_secrets
 from rawlayer.llm.substring_dedup import remove_repeated_windows
@@ -102,3 +103,10 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     base = listed(of(*general))
     return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    docs, signatures = _table(spark, folder, "documents"), new_work_dir(spark, "signatures")
+    write_signatures(docs, signatures)
+    return search(docs, signatures, _table(spark, folder, "benchmark"), most=20)
