@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rawlayer.llm.collocations import mine_phrases
 from rawlayer.llm.decontaminate import find_benchmark_passages
 from rawlayer.llm.jaccard_join import similar_groups
 from rawlayer.llm.language import identify_language, learn_profiles
@@ -110,3 +111,8 @@ def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     docs, signatures = _table(spark, folder, "documents"), new_work_dir(spark, "signatures")
     write_signatures(docs, signatures)
     return search(docs, signatures, _table(spark, folder, "benchmark"), most=20)
+
+
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of two to four words in each language."""
+    return mine_phrases(_table(spark, folder, "documents"), least=30, longest=4, percent=80, most=2000)
