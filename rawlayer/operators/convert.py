@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from rawlayer.functions.columns import shortest_double_text
 from rawlayer.sources.files import read_csv, read_text_lines, stable_part_names, write_jsonl
-from rawlayer.sources.landed import valid_object
+from rawlayer.sources.landed import json_object
 
 _XML_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_.\-]*$")
 
@@ -148,7 +148,7 @@ def read_lines(spark: SparkSession, path: str, column: str = "xml") -> DataFrame
 def parsed_objects(spark: SparkSession, path: str) -> DataFrame:
     """The JSON Lines under ``path`` that parse as one object each."""
     lines = read_lines(spark, path)
-    return lines.where(valid_object(F.col(lines.columns[0])))
+    return lines.where(json_object(F.col(lines.columns[0])).isNotNull())
 
 
 def csv_to_jsonl(spark: SparkSession, src: str, dst: str, schema: T.StructType | str | None = None,

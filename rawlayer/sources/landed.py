@@ -71,22 +71,14 @@ def json_object(line: Column) -> Column:
     """Parse a line as one JSON object into ``map<string,string>``; null when the
     line is not exactly one.  Values keep their JSON text (numbers as written).
 
-    The line is read as the only element of an array: alone, the parser would
-    stop after a first object and ignore what follows it."""
-    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>",
-                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.get(F.get(F.filter(F.array(parsed), lambda found: F.size(found) == 1), F.lit(0)), F.lit(0))
-
-
-def braced(line: Column) -> Column:
-    """The trimmed line starts with ``{`` and ends with ``}``: nothing trails the object."""
-    text = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return text.startswith("{") & text.endswith("}")
-
-
-def valid_object(line: Column) -> Column:
-    """The line holds exactly one JSON object (it parses and nothing trails it)."""
-    return json_object(line).isNotNull() & braced(line)
+    The parser ignores what follows a complete value.  So the line is read as the
+    first of two elements of an array, and the second, which no line can foresee,
+    must be found right behind it."""
+    end = F.xxhash64(line).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), line, F.lit(',{"end":"'), end, F.lit('"}]')), "array<map<string,string>>",
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = F.filter(F.array(parsed), lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))["end"] == end))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def typed_text(text: Column, dtype: str) -> Column:
@@ -110,8 +102,7 @@ def parse_county_lines(lines: DataFrame, keep=("file_name", "landed_at", "line_n
     """Non-blank county lines with ``obj``: the parsed map, null when the line
     is not exactly one JSON object.  Each line is parsed once."""
     rows = lines.where(~is_blank(F.col("line"))).select(*keep, "line")
-    parsed = with_once(rows, obj=json_object(F.col("line")))
-    return parsed.withColumn("obj", F.when(braced(F.col("line")), F.col("obj")))
+    return with_once(rows, obj=json_object(F.col("line")))
 
 
 def neighborhood_data_lines(lines: DataFrame) -> DataFrame:

@@ -55,13 +55,11 @@ def parse_lines(lines: DataFrame, line: str = "line",
                 fields: list[tuple[str, str]] = COUNTY_TYPES) -> DataFrame:
     """Non-blank lines to the payload columns (see module doc)."""
     rows = with_once(lines.where(~is_blank(F.col(line))), _obj=landed.json_object(F.col(line)))
-    ok = F.col("_obj").isNotNull() & landed.braced(F.col(line))
-    rows = rows.withColumns({"_ok": ok, "_obj": F.when(ok, F.col("_obj"))})
     known = F.array(*[F.lit(n) for n, _ in fields])
-    return rows.select(*[c for c in rows.columns if c not in ("_obj", "_ok")],
+    return rows.select(*[c for c in rows.columns if c != "_obj"],
                        *typed_fields(F.col("_obj"), fields),
                        extra_json_fields(F.col(line), F.col("_obj"), known).alias("extra_fields"),
-                       F.when(~F.col("_ok"), F.col(line)).alias("corrupt_line"))
+                       F.when(F.col("_obj").isNull(), F.col(line)).alias("corrupt_line"))
 
 
 # Variant types whose JSON text is the parser's own rendering of the value.

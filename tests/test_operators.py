@@ -277,12 +277,25 @@ def test_text_lines_get_one_run_id_per_run(spark, scratch):
     assert all(r.ingest_mode == "pyspark_xml" and r.source_file.endswith("x.txt") for r in rows)
 
 
+# Made-up lines, most of them deliberately broken, and whether each is one JSON object.
+JSON_LINES = {
+    '{"a": 1}': True, ' {"a": "x"} ': True, "{}": True, '{"a": {"b": [1, {"c": null}]}, "d": "}]"}': True, '{"a": "NaN"}': True,
+    '{"a": 1} {"b": 2}': False, '{"a": 1}}': False, "{'a': 1}": False, '{"a": 1}, {"b": 2}': False, '{"a": 1': False,
+    "[1]": False, "1": False, "null": False, "x": False, '{"a": 1}] [{"b": 2}': False, '{"a": 1}]}': False,
+    '{"a": NaN}': False, '{"a": -Infinity}': False, '{"a": 1},': False, '{"a": 1}]': False, '{"a": 01}': False,
+    '{"a": 1}, {"end": "1"}] {}': False, '[{"a": 1}': False, ', {"a": 1}': False, '{"a" 1}': False, '{"a": 1,}': False,
+}
+
+
 def test_only_one_whole_json_object_is_an_object(spark):
-    # Made-up lines, most of them deliberately broken.
-    lines = ['{"a": 1}', '{"a": 1} {"b": 2}', '{"a": 1}}', "{'a': 1}", '{"a": 1}, {"b": 2}', '{"a": 1', "[1]", ' {"a": "x"} ']
-    df = spark.createDataFrame([(s,) for s in lines], "line string")
-    found = [r[0] for r in df.select(landed.valid_object(F.col("line"))).collect()]
-    assert found == [True, False, False, False, False, False, False, True]
+    df = spark.createDataFrame([(line,) for line in JSON_LINES], "line string")
+    found = {r.line: r.ok for r in df.select("line", landed.json_object(F.col("line")).isNotNull().alias("ok")).collect()}
+    assert found == JSON_LINES
+
+
+def test_converted_lines_that_are_no_object_do_not_reconcile(spark, scratch):
+    _write(f"{scratch}/out/x.json", "\n".join(JSON_LINES) + "\n")
+    assert convert.parsed_objects(spark, f"{scratch}/out").count() == sum(JSON_LINES.values())
 
 
 def test_emptied_part_loses_its_rows(spark, scratch):

@@ -12,6 +12,7 @@ import uuid
 import pytest
 
 from rawlayer.operators import tables
+from rawlayer.sources.landed import parse_county_lines
 from rawlayer.streaming import county, neighborhood
 from rawlayer.streaming.common import drain, text_stream
 
@@ -20,6 +21,7 @@ QUOTED = '{"period": "2020-01-31", "region_id": "2", "region_name": "B", "state_
 EXTRA = ('{"period": "2020-02-29", "region_id": 1, "region_name": "A", "state_code": "XA", '
          '"value_idx_luxury": 5.5, "note": "x \\"y\\"", "gone": null, "more": {"a": [1, 2]}}')
 BROKEN = '{"period": "2020-02-29", "region_id": 1, "region_na'
+NOT_ONE_OBJECT = [GOOD + "]}", GOOD + "] [" + QUOTED, GOOD + QUOTED, GOOD.replace("10", "NaN"), "[" + GOOD + "]"]
 
 
 def _write(path, lines, mtime=None):
@@ -68,6 +70,22 @@ def test_quarantine_stream_numbers_lines(spark, scratch):
     assert [(r.file_name, r.line_no, r.line) for r in bad] == [("land/p0/a.json", 3, BROKEN)]
 
 
+def test_streams_and_batches_reject_the_same_lines(spark, scratch):
+    lines = [GOOD, *NOT_ONE_OBJECT, QUOTED]
+    _write(f"{scratch}/land/a.json", lines)
+    ns = _ns(spark, scratch)
+    county.ingest_json_stream(spark, f"{scratch}/land", f"{ns}.all", f"{scratch}/ckpt1")
+    rows = spark.table(f"{ns}.all").collect()
+    assert sorted(r.corrupt_line for r in rows if r.corrupt_line) == sorted(NOT_ONE_OBJECT)
+    assert sorted(r.region_id for r in rows if r.region_id) == [1, 2]
+    county.ingest_with_quarantine(spark, f"{scratch}/land", scratch, f"{ns}.good", f"{ns}.bad", f"{scratch}/ckpt2")
+    assert {(r.line_no, r.line) for r in spark.table(f"{ns}.bad").collect()} == set(enumerate(NOT_ONE_OBJECT, 2))
+    landed_lines = spark.createDataFrame([("a.json", k + 1, line) for k, line in enumerate(lines)],
+                                         "file_name string, line_no int, line string")
+    parsed = parse_county_lines(landed_lines, keep=("file_name", "line_no")).where("obj is null")
+    assert {(r.line_no, r.line) for r in parsed.collect()} == set(enumerate(NOT_ONE_OBJECT, 2))
+
+
 def test_merge_current_latest_file_wins(spark, scratch):
     src, ckpt, table = f"{scratch}/land", f"{scratch}/ckpt", f"{_ns(spark, scratch)}.cur"
     now = time.time()
