@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rawlayer.functions.columns import collapse_spaces, norm_state, pad_zip, spread_for_parsing, with_once
+from rawlayer.functions.columns import collapse_spaces, is_blank, norm_state, pad_zip, spread_for_parsing, with_once
 from rawlayer.sources import landed
 
 
@@ -59,9 +59,10 @@ def current_county_rows(county_lines: DataFrame) -> DataFrame:
 def current_neighborhood_rows(neighborhood_lines: DataFrame) -> DataFrame:
     """Typed current neighborhood series from landed CSV lines: per
     (region_id, period) the line of the latest landed file, then the greatest
-    line number; repeated lines and re-sent files collapse."""
-    data = spread_for_parsing(
-        landed.neighborhood_data_lines(neighborhood_lines).select("landed_at", "line_no", "line"))
+    line number; repeated lines and re-sent files collapse.  Blank lines don't
+    count; a value that does not fit its column is an error."""
+    lines = landed.neighborhood_data_lines(neighborhood_lines).where(~is_blank("line"))
+    data = spread_for_parsing(lines.select("landed_at", "line_no", "line"))
     parsed = with_once(data, r=landed.parse_neighborhood_line(F.col("line"))).select(
         "landed_at", "line_no", "r.*")
     parsed = parsed.where(F.col("region_id").isNotNull() & F.col("period").isNotNull())

@@ -43,8 +43,9 @@ NEIGHBORHOOD_SCHEMA = ", ".join(
     f"{c} {NEIGHBORHOOD_TYPES.get(c, 'double')}" for c in NEIGHBORHOOD_COLUMNS)
 
 # CSV options for RFC 4180 text: doubled quotes inside quoted fields, values kept exactly.
+# A value that does not fit its column fails the read, as it does in the file streams.
 CSV_READ_OPTIONS = {
-    "header": "false", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+    "header": "false", "quote": '"', "escape": '"', "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }

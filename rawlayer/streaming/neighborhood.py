@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rawlayer.functions.audit import with_audit
-from rawlayer.functions.columns import strip_cr
+from rawlayer.functions.columns import is_blank, strip_cr, with_once
 from rawlayer.operators import tables
 from rawlayer.sources import landed
 from rawlayer.sources.files import csv_read_options, relative_path, with_line_numbers
@@ -92,10 +92,9 @@ def first_seen_stream(spark: SparkSession, source: str, table: str, checkpoint:
     keys_table = f"{table}_keys"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = with_line_numbers(batch).where(F.col("line_no") > 1)
-        parsed = lines.select(F.col("_landed").alias("_landed_at"), F.col("line_no").alias("_line_no"),
-                              landed.parse_neighborhood_line(strip_cr(F.col("value"))).alias("r"))
-        rows = parsed.select("_landed_at", "_line_no", "r.*").where(
+        lines = with_line_numbers(batch).where((F.col("line_no") > 1) & ~is_blank("value"))
+        parsed = with_once(lines, r=landed.parse_neighborhood_line(strip_cr(F.col("value"))))
+        rows = parsed.select(F.col("_landed").alias("_landed_at"), F.col("line_no").alias("_line_no"), "r.*").where(
             F.col("region_id").isNotNull() & F.col("period").isNotNull())
         firsts = landed.latest_per_key(rows, ["region_id", "period"],
                                        [F.col("_landed_at").asc(), F.col("_line_no").asc()]).select(*cols)

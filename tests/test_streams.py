@@ -12,6 +12,7 @@ import uuid
 import pytest
 
 from rawlayer.operators import tables
+from rawlayer.operators.current import current_neighborhood_rows
 from rawlayer.sources.landed import parse_county_lines
 from rawlayer.streaming import county, neighborhood
 from rawlayer.streaming.common import drain, text_stream
@@ -125,6 +126,16 @@ def test_csv_stream_types_and_header_check(spark, scratch):
     assert spark.table(table).count() == 1
 
 
+def test_batches_reject_the_values_that_streams_reject(spark):
+    good = "2020-01-31,7,A,B,C,XA,1.5,,,,,,,3,,4"
+    lines = lambda *texts: spark.createDataFrame([("2024-01-01", k + 2, t) for k, t in enumerate(texts)],
+                                                 "landed_at string, line_no int, line string")
+    assert current_neighborhood_rows(lines(good, "", good + "\r")).count() == 1
+    for bad in (good.replace("1.5", "many"), good.replace("01-31", "13-31"), good + ",9"):
+        with pytest.raises(Exception, match="MALFORMED"):
+            current_neighborhood_rows(lines(good, bad)).collect()
+
+
 def test_first_seen_keeps_earliest_line(spark, scratch):
     src, ckpt, table = f"{scratch}/land", f"{scratch}/ckpt", f"{_ns(spark, scratch)}.fs"
     now = time.time()
