@@ -38,19 +38,23 @@ def current_zip_rows(zip_rows: DataFrame) -> DataFrame:
     return landed.latest_per_key(norm, ["zip_code", "period"], [F.col("line_no").desc()])
 
 
-def current_county_rows(county_lines: DataFrame) -> DataFrame:
-    """Current county series from landed JSON lines.
-
-    First landing of each path only; lines that parse as JSON objects with a
-    period and region id; per (region_id, period) the line of the latest
-    landed file, then the greatest line number.
-    """
+def county_observations(county_lines: DataFrame) -> DataFrame:
+    """Every figure delivered for a county and month: the lines of first landings
+    that parse as JSON objects with a period and region id, typed, with
+    ``file_name``, ``landed_at`` and ``line_no``."""
     parsed = landed.parse_county_lines(landed.first_landings(county_lines))
     typed = parsed.where(F.col("obj").isNotNull()).select(
         "file_name", "landed_at", "line_no", *landed.county_payload(F.col("obj")))
-    typed = typed.where(F.col("period").isNotNull() & F.col("region_id").isNotNull())
+    return typed.where(F.col("period").isNotNull() & F.col("region_id").isNotNull())
+
+
+def current_county_rows(county_lines: DataFrame) -> DataFrame:
+    """Current county series from landed JSON lines: per (region_id, period) the
+    observation of the latest landed file, then the greatest line number, then
+    the greatest file name."""
     picked = landed.latest_per_key(
-        typed, ["region_id", "period"], [F.col("landed_at").desc(), F.col("line_no").desc()])
+        county_observations(county_lines), ["region_id", "period"],
+        [F.col("landed_at").desc(), F.col("line_no").desc(), F.col("file_name").desc()])
     return picked.select(
         "period", "region_id", collapse_spaces("region_name").alias("region_name"), "state_code",
         *[m for m, _ in landed.COUNTY_METRICS], "file_name")

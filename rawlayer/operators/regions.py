@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rawlayer.functions.columns import collapse_spaces, norm_county_name, norm_state, pad_zip
@@ -124,22 +124,26 @@ def county_vs_state(county_cur: DataFrame, state_cur: DataFrame) -> DataFrame:
         F.try_divide("county_value", "state_value").alias("ratio"))
 
 
-def neighborhood_rollup(neighborhood_cur: DataFrame, city_xw: DataFrame) -> DataFrame:
-    """Monthly median of neighborhood values per city.
+def _city_names(city: str, county: str) -> list[Column]:
+    return [F.lower(collapse_spaces(F.col(city))).alias("_city"), norm_county_name(county).alias("_county")]
 
-    A neighborhood belongs to the city of its state, city name and county
-    name, whatever their case and spacing; of several such cities, to the one
-    with the smallest id.
-    """
-    def names(city: str, county: str):
-        return F.lower(collapse_spaces(F.col(city))).alias("_city"), norm_county_name(county).alias("_county")
 
+def neighborhood_cities(neighborhoods: DataFrame, city_xw: DataFrame, how: str = "inner") -> DataFrame:
+    """``neighborhoods`` with the ``city_region_id`` of their city: that of their
+    state, city name and county name, whatever their case and spacing; of several
+    such cities, the one with the smallest id."""
     keys = ["state_code", "_city", "_county"]
     cities = city_xw.where(F.col("city_region_id").isNotNull()).select(
-        "state_code", *names("city_name", "county_name"), "city_region_id").groupBy(*keys).agg(
+        "state_code", *_city_names("city_name", "county_name"), "city_region_id").groupBy(*keys).agg(
         F.min("city_region_id").alias("city_region_id"))
+    named = neighborhoods.select("*", *_city_names("city", "county"))
+    return named.join(cities, keys, how).drop("_city", "_county")
+
+
+def neighborhood_rollup(neighborhood_cur: DataFrame, city_xw: DataFrame) -> DataFrame:
+    """Monthly median of neighborhood values per city (see :func:`neighborhood_cities`)."""
     values = neighborhood_cur.where(F.col("value_idx_all").isNotNull()).select(
-        "state_code", *names("city", "county"), "period", "value_idx_all")
-    med = exact_median(values.join(cities, keys), "value_idx_all", ["city_region_id", "period"],
+        "state_code", "city", "county", "period", "value_idx_all")
+    med = exact_median(neighborhood_cities(values, city_xw), "value_idx_all", ["city_region_id", "period"],
                        count_name="neighborhoods")
     return med.select("city_region_id", "period", F.col("neighborhoods").cast("bigint"), "median_value")

@@ -105,6 +105,27 @@ def forward_fill(cur: DataFrame, end: str = "2024-12-31") -> DataFrame:
                       F.col("value").alias("value_idx_all"), (F.col("_k") > 0).alias("filled"))
 
 
+def peak_to_trough(cur: DataFrame) -> DataFrame:
+    """Each zip's deepest fall in value: its size, the peak before it, the trough and
+    the month in which the peak was regained (null if it wasn't).
+
+    Values that aren't above 0 are ignored.  Of equal falls the earliest counts, and
+    of equal peaks the latest.  Zips that never fell are left out.  The running peak,
+    the trough and the recovery all use one order within a zip.
+    """
+    zips = Window.partitionBy("zip_code")
+    v = cur.where(F.col(VALUE) > 0).select("zip_code", "period", F.col(VALUE).alias("value"))
+    v = v.withColumn("_peak", F.max(F.struct("value", "period")).over(zips.orderBy("period")))
+    v = v.withColumn("_fall", 1 - F.col("value") / F.col("_peak.value"))
+    deepest = F.max_by(F.struct("_fall", "period", "value", "_peak"), F.struct("_fall", -F.unix_date("period")))
+    v = v.withColumn("_low", deepest.over(zips)).where(F.col("_low._fall") > 0)
+    regained = (F.col("period") > F.col("_low.period")) & (F.col("value") >= F.col("_low._peak.value"))
+    out = v.groupBy("zip_code").agg(F.first("_low").alias("_low"), F.min(F.when(regained, F.col("period"))).alias("recovered_period"))
+    return out.select("zip_code", F.col("_low._fall").alias("fall"), F.col("_low._peak.period").alias("peak_period"),
+                      F.col("_low._peak.value").alias("peak_value"), F.col("_low.period").alias("trough_period"),
+                      F.col("_low.value").alias("trough_value"), "recovered_period")
+
+
 def latest_values(cur: DataFrame, metrics: list[str]) -> DataFrame:
     """Latest non-null value of each metric per zip, with its month."""
     longv = cur.select("zip_code", "period", F.explode(F.array(*[

@@ -128,6 +128,8 @@ def replace(df: DataFrame, table: str, comment: str | None = None,
     if exists(spark, table):
         spark.sql(f"ALTER TABLE {quote(table)} RENAME TO {quote(old)}")
     spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(table)}")
+    if partition_by:  # the catalog still has them where they were written
+        spark.sql(f"REPAIR TABLE {quote(table)} SYNC PARTITIONS")
     drop(spark, old)
     if comment is not None:
         set_comment(spark, table, comment)

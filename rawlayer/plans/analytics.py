@@ -161,17 +161,19 @@ def sample_zip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return z.sample(withReplacement=False, fraction=0.01, seed=20240131)
 
 
-def _write_current(spark: SparkSession, rows: DataFrame, name: str, comment: str) -> DataFrame:
+def publish(spark: SparkSession, rows: DataFrame, name: str, comment: str,
+            partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``rows`` as a table of a fresh namespace and return it."""
     table = f"{new_namespace(spark, 'silver')}.{name}"
-    tables.replace(rows, table, comment=comment)
-    return spark.table(table)
+    tables.replace(rows, table, comment=comment, partition_by=partition_by)
+    return spark.table(table).select(*rows.columns)
 
 
 def dedupe_zip_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current zip series (one row per zip and month, later lines
     winning) as a table and return it."""
-    return _write_current(spark, _cur(spark, data_dir), "zip_series_current",
-                          "Current zip series: latest delivered line per zip code and month")
+    return publish(spark, _cur(spark, data_dir), "zip_series_current",
+                   "Current zip series: latest delivered line per zip code and month")
 
 
 def city_county_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,8 +202,8 @@ def zip_to_county_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_series_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current county series from landed JSON lines as a table and return it."""
     rows = current.current_county_rows(read_table(spark, data_dir, "county_json_lines"))
-    return _write_current(spark, rows, "county_series_current",
-                          "Current county series: latest landed line per county and month")
+    return publish(spark, rows, "county_series_current",
+                   "Current county series: latest landed line per county and month")
 
 
 def neighborhood_series_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,7 +494,7 @@ p AS (SELECT file_name, landed_at, line_no,
              TRY_CAST(j->>'$.sale_price_median' AS DOUBLE) AS sale_price_median
       FROM l),
 cc AS (SELECT * FROM p WHERE period IS NOT NULL AND region_id IS NOT NULL
-       QUALIFY row_number() OVER (PARTITION BY region_id, period ORDER BY landed_at DESC, line_no DESC) = 1)
+       QUALIFY row_number() OVER (PARTITION BY region_id, period ORDER BY landed_at DESC, line_no DESC, file_name DESC) = 1)
 """
 
 COUNTY_SERIES_CURRENT_SQL = CURRENT_COUNTY_CTE + """

@@ -10,6 +10,7 @@ import uuid
 
 from rawlayer.operators import tables
 from rawlayer.plans import lifecycle
+from rawlayer.session import new_namespace
 
 
 def _write(path, text):
@@ -55,3 +56,12 @@ def test_a_replacement_that_stops_halfway_keeps_the_old_rows(spark):
     tables.replace(spark.range(2), name)
     assert spark.table(name).count() == 2
     tables.drop(spark, name)
+
+
+def test_replaced_partitions_are_read_from_the_new_table(spark, scratch):
+    table = f"{new_namespace(spark, 'parts')}.t"
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k int, part string")
+    for pairs in ([(1, "a b"), (2, "c/d")], [(3, "c/d"), (4, None), (5, "e")]):
+        tables.replace(rows(*pairs), table, partition_by=["part"])
+        assert sorted((r.k, r.part) for r in spark.table(table).collect()) == pairs
+    assert [r.k for r in spark.table(table).where("part = 'c/d'").collect()] == [3]
