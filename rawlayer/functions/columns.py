@@ -99,4 +99,4 @@ def shortest_double_text(c) -> Column:
     whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
     rest = F.substring(digits, exponent + 2, F.length(digits))
     large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
-    return F.when(exponent.isNull(), plain).when(exponent < 0, small).otherwise(large)
+    return F.when(~plain.contains("E"), plain).when(exponent < 0, small).otherwise(large)

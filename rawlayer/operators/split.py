@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawlayer.operators.numbering import rank_rows
-from rawlayer.sources.files import path_exists, stable_part_names, write_csv
+from rawlayer.sources.files import path_exists, stable_part_names, with_line_numbers, write_csv
 
 
 def split_round_robin(df: DataFrame, n: int = 4, order_by: list[str] | None = None,
                       name: str = "chunk_id", keep_number: bool = False) -> DataFrame:
     """Add ``name`` (1..n), assigning rows in ``order_by`` order round robin.
-    ``order_by`` must order the rows totally for a repeatable split.  For the
-    order of rows in their files, number the lines of a text or CSV scan with
-    :func:`rawlayer.sources.files.with_line_numbers` and order by
-    ``["_path", "line_no"]``."""
-    if not order_by:
-        raise ValueError("order_by is required: give the columns that define row order")
-    numbered = rank_rows(df, order_by, name="_row_number")
+    ``order_by`` must order the rows totally for a repeatable split.  Without it,
+    ``df`` must be a direct scan of text or CSV files, and rows keep their order:
+    files by path, and lines as they stand.  That order needs no shuffle."""
+    if order_by:
+        numbered = rank_rows(df, order_by, name="_row_number")
+    else:
+        numbered = with_line_numbers(df, line_col="_row_number", through=True).drop("_path")
     out = numbered.withColumn(name, (F.pmod(F.col("_row_number") - 1, F.lit(n)) + 1).cast("int"))
     return out if keep_number else out.drop("_row_number")
 
@@ -40,17 +40,17 @@ def export_chunks(df: DataFrame, path: str, n: int = 4, order_by: list[str] | No
     as the data needs.  Returns the chunk assignment (source columns plus
     ``part_id``) that was written.
     """
-    chunks = split_round_robin(df, n, order_by, name="part_id", keep_number=files_per_chunk is not None)
+    chunks = split_round_robin(df, n, order_by, name="part_id", keep_number=True)
     out = chunks
     if files_per_chunk is not None:
         shard = F.pmod(F.floor((F.col("_row_number") - 1) / n), F.lit(files_per_chunk))
         task = ((F.col("part_id") - 1) * files_per_chunk + shard).cast("int")  # each file has a task of its own
-        out = out.repartitionById(n * files_per_chunk, task).drop("_row_number")
+        out = out.repartitionById(n * files_per_chunk, task)
     if sort_within:
-        out = out.sortWithinPartitions("part_id", *order_by)
-    write_csv(out, path, mode="overwrite", partition_by=["part_id"])
+        out = out.sortWithinPartitions("part_id", "_row_number")
+    write_csv(out.drop("_row_number"), path, mode="overwrite", partition_by=["part_id"])
     stable_part_names(df.sparkSession, path)
-    return chunks.drop("_row_number") if files_per_chunk is not None else chunks
+    return chunks.drop("_row_number")
 
 
 def chunk_paths(spark: SparkSession, path: str, n: int = 4) -> dict[int, str]:

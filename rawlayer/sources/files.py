@@ -119,8 +119,9 @@ def _escape_regex(text: str) -> str:
 
 
 def with_line_numbers(df: DataFrame, path_col: str = "_path", line_col: str = "line_no",
-                      broadcast_limit: int = 200_000) -> DataFrame:
+                      broadcast_limit: int = 200_000, through: bool = False) -> DataFrame:
     """Add each row's exact 1-based line number in its file to a text file scan.
+    With ``through``, numbers (then longs) run on through all files, by path.
 
     A scan reads every split of a file in order, so a row's position is the
     number of rows in earlier splits of the same file plus its position in its
@@ -133,12 +134,13 @@ def with_line_numbers(df: DataFrame, path_col: str = "_path", line_col: str = "l
                         "_pos": F.monotonically_increasing_id()})
     splits = x.groupBy(path_col, "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     from pyspark.sql import Window
-    earlier = Window.partitionBy(path_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    files = Window.partitionBy(*[] if through else [path_col]).orderBy(path_col, "_block")
+    earlier = files.rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     if splits.count() <= broadcast_limit:
         splits = F.broadcast(splits)
     j = x.join(splits, [path_col, "_block"])
-    return j.withColumn(line_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")) \
+    return j.withColumn(line_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long" if through else "int")) \
         .drop("_block", "_pos", "_first", "_offset")
 
 

@@ -264,6 +264,27 @@ def test_parts_take_the_first_parts_schema(spark, scratch):
     assert spark.table(f"{ns}.p").count() == 1
 
 
+def test_file_scans_are_split_in_line_order(spark, scratch):
+    sizes = {"a": 700, "b": 1, "c": 0, "d": 950}
+    lines = [f"{name}{k}" for name, size in sizes.items() for k in range(size)]
+    for name, size in sizes.items():
+        _write(f"{scratch}/in/{name}.csv", "text\n" + "".join(f"{name}{k}\n" for k in range(size)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "900b")  # several splits a file
+    try:
+        scan = read_csv(spark, f"{scratch}/in", schema="text string")
+        assert {r.text: r.chunk_id for r in split.split_round_robin(scan, 4).collect()} == \
+            {line: k % 4 + 1 for k, line in enumerate(lines)}
+        split.export_chunks(scan, f"{scratch}/out", 4, files_per_chunk=1)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for part in range(1, 5):
+        folder = f"{scratch}/out/part_id={part}"
+        [name] = [n for n in os.listdir(folder) if n.startswith("part-")]
+        with open(f"{folder}/{name}") as f:
+            assert f.read().split() == ["text", *lines[part - 1::4]]
+
+
 def test_text_lines_get_one_run_id_per_run(spark, scratch):
     path = _write(f"{scratch}/lines/x.txt", "<row><a>1</a></row>\n<row><a>2</a></row>\n")
     ns = _ns(spark, scratch, "t_lines")
