@@ -29,6 +29,51 @@ def city_county_match(city_xw: DataFrame, county_xw: DataFrame) -> DataFrame:
         "city_region_id", "county_region_id")
 
 
+def _shortened(name: Column, most: int) -> Column:
+    """All strings left after removing up to ``most`` characters."""
+    def once(text: Column) -> Column:
+        cut = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(
+            F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+        return F.when(F.length(text) > 0, F.concat(F.array(text), cut)).otherwise(F.array(text))
+
+    found = F.array(name)
+    for _ in range(most):
+        found = F.array_distinct(F.flatten(F.transform(found, once)))
+    return found
+
+
+def fuzzy_county_match(names: DataFrame, county_xw: DataFrame, most_edits: int = 2, letters_per_edit: int = 5) -> DataFrame:
+    """The county that each written county name most likely means.
+
+    ``names`` has ``state_code`` and ``county_name``, repeats welcome.  Names are compared
+    within a state, in the form of :func:`norm_county_name`, by the number of
+    letters to insert, delete or replace: at most ``most_edits``, and one for every
+    ``letters_per_edit`` letters of the shorter name.  Two names that close have a
+    string in common once that many letters are removed from each, so they meet in
+    a join on such strings, and no other pairs are compared.
+
+    Returns each name as written with ``rows`` (how often it occurs),
+    ``county_region_id`` (of the closest county, then the smallest id; null if none
+    is close), that county's ``matched_name``, ``edits`` and ``counties``, the number
+    of counties equally close: above 1 the match is a guess.
+    """
+    written = names.where(F.col("county_name").isNotNull()).groupBy("state_code", "county_name").agg(
+        F.count(F.lit(1)).alias("rows")).withColumn("_name", norm_county_name("county_name"))
+    forms = written.select("state_code", "_name").distinct()
+    counties = county_xw.dropDuplicates(["county_region_id"]).select(
+        "state_code", norm_county_name("county_name").alias("_county"), F.col("county_name").alias("matched_name"), "county_region_id")
+    pairs = forms.withColumn("_key", F.explode(_shortened(F.col("_name"), most_edits))).join(
+        counties.withColumn("_key", F.explode(_shortened(F.col("_county"), most_edits))), ["state_code", "_key"])
+    allowed = F.least(F.lit(most_edits), F.floor(F.least(F.length("_name"), F.length("_county")) / letters_per_edit))
+    close = pairs.drop("_key").distinct().withColumn("edits", F.levenshtein("_name", "_county")).where(F.col("edits") <= allowed)
+    best = close.groupBy("state_code", "_name", "edits").agg(
+        F.min(F.struct("county_region_id", "matched_name")).alias("_at"), F.count(F.lit(1)).alias("counties")).groupBy(
+        "state_code", "_name").agg(F.min(F.struct("edits", "_at", "counties")).alias("_best"))
+    return written.join(best, ["state_code", "_name"], "left").select(
+        "state_code", "county_name", "rows", "_best._at.county_region_id", "_best._at.matched_name", "_best.edits",
+        "_best.counties")
+
+
 def city_zip_edges(city_xw: DataFrame) -> DataFrame:
     """(city_region_id, zip_code) for every zip a city lists, codes padded."""
     return city_xw.select("city_region_id", F.explode("zip_codes").alias("zip_code")) \
