@@ -60,18 +60,22 @@ def current_county_rows(county_lines: DataFrame) -> DataFrame:
         *[m for m, _ in landed.COUNTY_METRICS], "file_name")
 
 
+def neighborhood_observations(neighborhood_lines: DataFrame, keep=("landed_at", "line_no")) -> DataFrame:
+    """Every figure delivered for a neighborhood and month: typed data lines with a
+    region id and period, and the ``keep`` columns of their lines.  Blank lines
+    don't count; a value that does not fit its column is an error."""
+    lines = landed.neighborhood_data_lines(neighborhood_lines).where(~is_blank("line"))
+    data = spread_for_parsing(lines.select(*keep, "line"))
+    parsed = with_once(data, r=landed.parse_neighborhood_line(F.col("line"))).select(*keep, "r.*")
+    return parsed.where(F.col("region_id").isNotNull() & F.col("period").isNotNull())
+
+
 def current_neighborhood_rows(neighborhood_lines: DataFrame) -> DataFrame:
     """Typed current neighborhood series from landed CSV lines: per
     (region_id, period) the line of the latest landed file, then the greatest
-    line number; repeated lines and re-sent files collapse.  Blank lines don't
-    count; a value that does not fit its column is an error."""
-    lines = landed.neighborhood_data_lines(neighborhood_lines).where(~is_blank("line"))
-    data = spread_for_parsing(lines.select("landed_at", "line_no", "line"))
-    parsed = with_once(data, r=landed.parse_neighborhood_line(F.col("line"))).select(
-        "landed_at", "line_no", "r.*")
-    parsed = parsed.where(F.col("region_id").isNotNull() & F.col("period").isNotNull())
-    picked = landed.latest_per_key(
-        parsed, ["region_id", "period"], [F.col("landed_at").desc(), F.col("line_no").desc()])
+    line number; repeated lines and re-sent files collapse."""
+    picked = landed.latest_per_key(neighborhood_observations(neighborhood_lines), ["region_id", "period"],
+                                   [F.col("landed_at").desc(), F.col("line_no").desc()])
     return picked.select(*landed.NEIGHBORHOOD_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rawlayer.operators import current, market, series
-from rawlayer.plans.analytics import CURRENT_COUNTY_CTE, CURRENT_ZIP_CTE, publish
+from rawlayer.plans.analytics import COUNTY_NAME_NORM, CURRENT_COUNTY_CTE, CURRENT_ZIP_CTE, publish
 from rawlayer.sources.tables import read_table
 
 
@@ -25,15 +25,20 @@ def zip_peak_to_trough(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.peak_to_trough(current.current_zip_rows(read_table(spark, data_dir, "zip_monthly")))
 
 
-def market_series_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one series table of all region levels, a partition for each, and return it."""
-    rows = market.all_levels(
+def series_of_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly series of all region levels, from the delivered tables."""
+    return market.all_levels(
         current.current_zip_rows(read_table(spark, data_dir, "zip_monthly")),
         current.current_neighborhood_rows(read_table(spark, data_dir, "neighborhood_csv_lines")),
         read_table(spark, data_dir, "city_monthly"),
         current.current_county_rows(read_table(spark, data_dir, "county_json_lines")),
         read_table(spark, data_dir, "state_monthly"))
-    return publish(spark, rows, "market_series", "Monthly series of all region levels", partition_by=["level"])
+
+
+def market_series_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one series table of all region levels, a partition for each, and return it."""
+    return publish(spark, series_of_all_levels(spark, data_dir), "market_series", "Monthly series of all region levels",
+                   partition_by=["level"])
 
 
 def region_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +51,25 @@ def region_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, rows, "regions", "Every region with its city, county, metro area and state")
 
 
+def market_series_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table that traces each region and month to its delivered line, and return it."""
+    rows = market.lineage(*[read_table(spark, data_dir, name) for name in (
+        "zip_monthly", "neighborhood_csv_lines", "city_monthly", "county_json_lines", "state_monthly")])
+    return publish(spark, rows, "market_series_lineage", "Source line and candidates of every region and month")
+
+
+def region_growth_vs_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly home value growth of every region beside that of its city, county and state."""
+    return market.growth_beside_parents(market_series_all_levels(spark, data_dir), region_hierarchy(spark, data_dir),
+                                        read_table(spark, data_dir, "city_crosswalk"))
+
+
+def chained_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home value indexes of the nation, states, metro areas and counties, chained from their zips."""
+    return market.chained_index(current.current_zip_rows(read_table(spark, data_dir, "zip_monthly")),
+                                region_hierarchy(spark, data_dir))
+
+
 # Expected-result SQL (DuckDB dialect, tables as views under their own names).
 
 _FIGURES = """value_idx_all, value_idx_sfr, value_idx_condo, value_per_sqft, list_price_median_all, rent_median_all,
@@ -78,3 +102,27 @@ SELECT zip_code, fall,
          AS recovered_period
 FROM t WHERE fall > 0
 """
+
+CHAINED_VALUE_INDEX_SQL = CURRENT_ZIP_CTE + f"""
+, c AS (SELECT {COUNTY_NAME_NORM.format(c='county_name')} AS n, state_code, min(county_region_id) AS county_region_id
+        FROM county_crosswalk GROUP BY 1, 2),
+e AS (SELECT CASE WHEN length(z) < 5 THEN lpad(z, 5, '0') ELSE z END AS zip_code, min(city_region_id) AS city_region_id
+      FROM (SELECT city_region_id, unnest(zip_codes) AS z FROM city_crosswalk) WHERE z IS NOT NULL GROUP BY 1),
+h AS (SELECT l.zip_code, l.state_code, c.county_region_id,
+             (SELECT any_value(metro_region_id) FROM county_crosswalk m WHERE m.county_region_id = c.county_region_id)
+               AS metro_region_id
+      FROM (SELECT zip_code, arg_max(state_code, period) AS state_code FROM cur GROUP BY 1) l
+      LEFT JOIN e USING (zip_code) LEFT JOIN city_crosswalk x ON x.city_region_id = e.city_region_id
+      LEFT JOIN c ON c.n = {COUNTY_NAME_NORM.format(c='x.county_name')} AND c.state_code = x.state_code),
+r AS (SELECT zip_code, 'national' AS level, 'national' AS region_key FROM h
+      UNION ALL SELECT zip_code, 'state', state_code FROM h UNION ALL SELECT zip_code, 'metro', CAST(metro_region_id AS VARCHAR) FROM h
+      UNION ALL SELECT zip_code, 'county', CAST(county_region_id AS VARCHAR) FROM h),
+v AS (SELECT zip_code, period,
+             ln(value_idx_all / lag(value_idx_all) OVER (PARTITION BY zip_code ORDER BY period)) AS change
+      FROM cur WHERE value_idx_all > 0 AND isfinite(value_idx_all)),
+m AS (SELECT level, region_key, period, count(*) AS zips, avg(change) AS change
+      FROM v JOIN r USING (zip_code) WHERE region_key IS NOT NULL GROUP BY ALL)
+SELECT level, region_key, period, zips,
+       100 * exp(sum(coalesce(change, 0)) OVER (PARTITION BY level, region_key ORDER BY period)) AS value_index
+FROM m
+"""

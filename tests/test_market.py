@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from rawlayer.operators import market, series
+from rawlayer.operators import current, market, series, tables
 from rawlayer.plans import analytics, market as plans
+from rawlayer.session import new_namespace
 from rawlayer.sources.tables import read_table
 from tests.oracle import assert_same, normalized
 
@@ -18,7 +19,7 @@ METRICS = ("value_idx_all double, value_idx_sfr double, value_idx_condo double,
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["county_revision_history", "zip_peak_to_trough"])
+@pytest.mark.parametrize("name", ["county_revision_history", "zip_peak_to_trough", "chained_value_index"])
 def test_matches_expected_sql(spark, data_root, name, folder):
     assert_same(getattr(plans, name)(spark, f"{data_root}/{folder}"), getattr(plans, name.upper() + "_SQL"),
                 f"{data_root}/{folder}")
@@ -113,3 +114,62 @@ def test_every_region_of_the_series_is_in_the_hierarchy(spark, small_dir):
     assert {k.level for k in keys} == {"zip", "neighborhood", "city", "county", "metro", "state"} and len(keys) == len(set(keys))
     series_keys = plans.market_series_all_levels(spark, small_dir).where("level in ('zip', 'neighborhood', 'state')")
     assert series_keys.select("level", "region_key").distinct().join(regions, ["level", "region_key"], "left_anti").count() == 0
+
+
+def test_growth_stands_beside_that_of_parents(spark):
+    ends = ["2020-01-31", "2021-01-31", "2022-01-31"]
+    values = {  # level, key, state code and the value of each year
+        ("zip", "00501", " tx "): (100, 110, 121), ("zip", "00777", "OK"): (5, 0, 6), ("neighborhood", "70", "TX"): (1, 2, None),
+        ("city", "ames", "TX"): (10, 12, 12), ("county", "20", "TX"): (10, 13, float("inf")), ("state", "TX", "TX"): (10, 14, 28)}
+    rows = [(*key, dt.date.fromisoformat(e), None if v is None else float(v)) for key, vs in values.items() for e, v in zip(ends, vs)]
+    seen = spark.createDataFrame(rows, "level string, region_key string, state_code string, period date, value_idx_all double")
+    regions = spark.createDataFrame(
+        [("zip", "00501", 5, 20), ("zip", "00777", None, None), ("neighborhood", "70", 5, 20), ("city", "ames", 5, 20),
+         ("county", "20", None, 20), ("state", "TX", None, None)],
+        "level string, region_key string, city_region_id long, county_region_id long")
+    cities = spark.createDataFrame([(5, "ames")], "city_region_id long, city_key string")
+    got = {(r.level, r.region_key, r.period.year): tuple(g and round(g, 9) for g in tuple(r)[3:])
+           for r in market.growth_beside_parents(seen, regions, cities).collect()}
+    assert got == {
+        ("zip", "00501", 2021): (0.1, 0.2, 0.3, 0.4), ("zip", "00501", 2022): (0.1, 0.0, None, 1.0),
+        ("neighborhood", "70", 2021): (1.0, 0.2, 0.3, 0.4), ("city", "ames", 2021): (0.2, None, 0.3, 0.4),
+        ("city", "ames", 2022): (0.0, None, None, 1.0), ("county", "20", 2021): (0.3, None, None, 0.4),
+        ("state", "TX", 2021): (0.4, None, None, None), ("state", "TX", 2022): (1.0, None, None, None)}
+
+
+def test_lineage_accounts_for_every_row(spark, small_dir):
+    lines = plans.market_series_lineage(spark, small_dir).persist()
+    keys = normalized(lines.select("level", "region_key", "period").collect())
+    assert keys == normalized(plans.series_of_all_levels(spark, small_dir).select("level", "region_key", "period").collect())
+    held = {r.level: r.n for r in lines.groupBy("level").agg(F.sum("candidates").alias("n")).collect()}
+    for level, table in (("zip", "zip_monthly"), ("city", "city_monthly"), ("state", "state_monthly")):
+        assert held[level] == read_table(spark, small_dir, table).count()
+    assert lines.where("disputed and (candidates = 1 or level in ('city', 'state'))").count() == 0
+    assert lines.where("disputed").count() > 0
+    counties = lines.where("level = 'county'").select("region_key", "period", "source_path")
+    now = analytics.county_series_current(spark, small_dir).select(F.col("region_id").cast("string"), "period", "file_name")
+    assert normalized(counties.collect()) == normalized(now.collect())
+
+
+def test_refreshed_series_equals_one_built_from_all_files(spark, small_dir):
+    counties, near = (read_table(spark, small_dir, t) for t in ("county_json_lines", "neighborhood_csv_lines"))
+    early = F.col("landed_at") < F.lit("2024-07-01").cast("timestamp_ntz")
+    rest = {t: read_table(spark, small_dir, t) for t in ("zip_monthly", "city_monthly", "state_monthly")}
+    build = lambda c, n: market.all_levels(current.current_zip_rows(rest["zip_monthly"]), current.current_neighborhood_rows(n),
+                                           rest["city_monthly"], current.current_county_rows(c), rest["state_monthly"])
+    namespace = new_namespace(spark, "refresh")
+    table, changes, consumed = (f"{namespace}.{t}" for t in ("series", "changes", "files"))
+    tables.replace(build(counties.where(early), near.where(early)), table, partition_by=["period"])
+    tables.replace(counties.where(early).select("file_name").distinct(), consumed)
+    before = {tuple(r)[:3]: tuple(r)[3:] for r in spark.table(table).select(*market.KEYS, "value_idx_all").collect()}
+    market.refresh_series(counties.where(~early), near.where(~early), table, changes, consumed)
+    whole = build(counties, near)
+    assert normalized(spark.table(table).select(*whole.columns).collect()) == normalized(whole.collect())
+    changed = spark.table(changes).collect()
+    assert {r.change for r in changed} == {"insert", "update"}
+    for r in changed:
+        old = before.get((r.level, r.region_key, r.period))
+        assert (r.change == "insert") == (old is None) and r.old_value == (old[0] if old else None)
+    market.refresh_series(counties.where(~early), near.where(~early), table, changes, consumed)
+    assert spark.table(changes).count() == 0
+    assert spark.table(table).count() == whole.count()
