@@ -1,15 +1,15 @@
 """Exact row numbers and medians without a single-task stage.
 
 ``row_number()`` over a window with no partition key (or over a hot key)
-sends every row to one task.  Here rows are first sorted over the whole
-cluster, by ranges of their keys, and written with their position to the
-shared work folder.  The rows of each group in each range are counted, and a
-running sum over that small table gives each range's offset.  A row's number
-is that offset plus its place in the range, however skewed the keys are.
+sends every row to one task.  Here rows are sorted over the whole cluster, by
+ranges of their keys.  Each range's rows are counted, and a running sum over that
+small table gives its offset: a row's number is the offset plus its place in the
+range, however skewed the keys are.  Medians work alike on counts of equal values.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -38,6 +38,21 @@ def _with_offsets(placed: DataFrame, offsets: DataFrame, groups: list[str]) -> D
     return placed.join(offsets, same).drop(*names.values())
 
 
+def _range_table(keys: DataFrame, ranges: int) -> DataFrame:
+    """The ranges of a sorted ``_key`` in one row, ``_pages``: pages of ``first`` keys, each with
+    its ranges (``first``, ``number``, ``offset``), so that a range is found in two short looks."""
+    held = (keys.repartitionByRange(ranges, "_key").withColumn("_range", F.spark_partition_id())
+            .groupBy("_range").agg(F.min("_key").alias("first"), F.count(F.lit(1)).alias("_rows")))
+    order = Window.orderBy("first")  # one row a range
+    listed = held.select(F.struct("first", (F.row_number().over(order) - 1).alias("number"),
+                                  (F.sum("_rows").over(order) - F.col("_rows")).alias("offset")).alias("range"))
+    page = math.isqrt(ranges) + 1
+    every = listed.agg(F.sort_array(F.collect_list("range")).alias("all")).select("all", F.filter(
+        "all", lambda r: r["number"] % page == 0).alias("heads"))
+    return every.select(F.transform("heads", lambda head: F.struct(
+        head["first"].alias("first"), F.slice("all", head["number"] + 1, page).alias("ranges"))).alias("_pages"))
+
+
 def rank_rows(df: DataFrame, order_by: list[str], partition_by: list[str] | tuple = (),
               name: str = "rn", total_name: str | None = None, ranges: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``partition_by``
@@ -47,18 +62,32 @@ def rank_rows(df: DataFrame, order_by: list[str], partition_by: list[str] | tupl
     numbering.  ``total_name`` optionally adds the group's row count.
     ``ranges`` is the number of sorted ranges, by default that of shuffle
     partitions.
+
+    ``df`` is read twice and must give the same rows each time: once for its keys,
+    from which the ranges follow, and once whole, when each row goes to its range.
     """
     groups = list(partition_by)
-    placed = _in_ranges(df, groups + [k for k in order_by if k not in groups], ranges)
-    counts = placed.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
-    group = Window.partitionBy(*groups)
-    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    keys = groups + [k for k in order_by if k not in groups]
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.struct(*keys)
+    last = lambda found: F.element_at(F.filter(found, lambda r: r["first"] <= key), -1)
+    table = F.broadcast(_range_table(df.select(key.alias("_key")), ranges))
+    placed = df.join(table).withColumn("_range", last(last(F.col("_pages"))["ranges"])).drop("_pages")
+    placed = placed.repartitionById(ranges, F.col("_range.number")).sortWithinPartitions(*keys)
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # within the partition
+    numbered = placed.withColumn(name, F.col("_range.offset") + place + 1).drop("_range")
+    if not groups:
+        return numbered.withColumn(total_name, F.lit(df.count())) if total_name else numbered
+    # Rows of a group follow each other, from the number of its first row.
+    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_total"))
+    before = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*[F.col(g).alias(f"_group{k}") for k, g in enumerate(groups)], "_total",
+                          F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_group{k}")) for k, g in enumerate(groups)])
+    out = numbered.join(starts, same).withColumn(name, F.col(name) - F.col("_before"))
     if total_name:
-        offsets = offsets.withColumn(total_name, F.sum("_rows").over(group))
-    return (_with_offsets(placed, offsets.drop("_rows"), groups)
-            .withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
-            .drop("_range", "_pos", "_first", "_offset"))
+        out = out.withColumn(total_name, F.col("_total"))
+    return out.drop("_total", "_before", *[f"_group{k}" for k in range(len(groups))])
 
 
 def exact_median(df: DataFrame, value: str, group_by: list[str], name: str = "median_value",
