@@ -46,6 +46,7 @@ class Flatten:
 
     def __init__(self):
         self.text: list[str] = []
+        self.open: list[str] = []  # neighbouring texts, which are escaped as one
         self.length = 0
         self.attachments: list[dict] = []
 
@@ -56,7 +57,7 @@ class Flatten:
         visit(part)
 
     def visit_text(self, part: dict) -> None:
-        self._add(escape(part["text"] or ""))
+        self.open.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         across, down = (math.ceil((part[side] or 0) / PATCH) for side in ("width", "height"))
@@ -69,9 +70,14 @@ class Flatten:
         self._attach("document", part, max((part["pages"] or 0) * TOKENS_A_PAGE, 1))
 
     def _attach(self, kind: str, part: dict, tokens: int) -> None:
+        self.close()
         self.attachments.append({"type": kind, "ref": part["ref"], "tokens": tokens, "at": self.length})
         self._add(f"[{kind.upper()}]")
 
+    def close(self) -> None:
+        self._add(escape("".join(self.open)))
+        self.open = []
+
     def _add(self, text: str) -> None:
         self.text.append(text)
         self.length += len(text)
@@ -84,6 +90,7 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             flat = Flatten()
             for part in row["parts"] or ():
                 flat.visit(part)
+            flat.close()
             role = (row["role"] or "").replace("\\", "\\\\").replace("\n", "\\n")
             spoken = role == "assistant"
             head = f"<s>{role}\n" + "[INST]" * (not spoken)

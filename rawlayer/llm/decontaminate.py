@@ -36,14 +36,14 @@ FILTER_BITS = 24
 
 
 def _grams(block: Block, size: int):
-    """Word offsets of each document, and the shingle hash from each word."""
+    """Word offsets of each document, the shingle hash from each word, and sums for hashes of other sizes."""
     lowered = Block(block.columns, LOWER_ASCII[block.data], block.offsets)
     found = words(lowered)
     sums = prefix_sums(found.hashes(lowered.data))
     at = window_starts(found.offsets, size)
     grams = np.zeros(len(found.starts), dtype=np.uint64)
     grams[at] = span_hashes(sums, at, at + size)
-    return found.offsets, at, grams
+    return found.offsets, at, grams, sums
 
 
 def fingerprint(grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -64,13 +64,19 @@ class Items:
         offsets = np.concatenate([[0], np.cumsum([len(t) for t in encoded])]).astype(np.int64)
         data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
         self.size = size
-        offsets, at, grams = _grams(Block({}, data, offsets), size)
+        offsets, at, grams, sums = _grams(Block({}, data, offsets), size)
         item = np.repeat(np.arange(len(ids)), np.maximum(np.diff(offsets) - size + 1, 0))
         self.ids = ids
         self.length = np.diff(offsets)
         self.sets = [np.unique(grams[at[item == k]]) for k in range(len(ids))] if len(ids) < 64 else \
             [np.unique(g) for g in np.split(grams[at], np.searchsorted(item, np.arange(1, len(ids))))]
         self.shared, self.weight = shared, 1 / np.sqrt(count)
+        self.short = {}  # items with fewer words than a shingle, by size: their hashes, sorted, and numbers
+        for length in range(1, size):
+            items = np.flatnonzero(self.length == length)
+            whole = span_hashes(sums, offsets[items], offsets[items] + length)
+            if len(items):
+                self.short[length] = np.sort(whole), items[np.argsort(whole, kind="stable")]
         order = np.argsort(grams[at], kind="stable")
         self.grams, self.item = grams[at][order], item[order]
         self.place = (at - offsets[item])[order]
@@ -109,7 +115,7 @@ class Items:
 
 def _places(bench: Items, block: Block, least: float) -> list[tuple]:
     """(document, item, first word, words, similarity) of every match in a block."""
-    offsets, at, grams = _grams(block, bench.size)
+    offsets, at, grams, sums = _grams(block, bench.size)
     hit = at[bench.filter[grams[at] >> np.uint64(64 - FILTER_BITS)]]
     low = np.searchsorted(bench.grams, grams[hit], side="left")
     count = np.searchsorted(bench.grams, grams[hit], side="right") - low
@@ -120,16 +126,24 @@ def _places(bench: Items, block: Block, least: float) -> list[tuple]:
             length = int(bench.length[bench.item[k]])
             start = max(min(h - int(bench.place[k]), int(offsets[d + 1]) - length), int(offsets[d]))
             windows.add((d, start, min(length, int(offsets[d + 1]) - start), length))
-    return [(d, bench.ids[k], start - int(offsets[d]), held, similarity)
-            for d, start, held, length in sorted(windows)
-            for k, similarity in bench.close(length, grams[start:start + held - bench.size + 1], least)]
+    found = [(d, bench.ids[k], start - int(offsets[d]), held, similarity)
+             for d, start, held, length in sorted(windows)
+             for k, similarity in bench.close(length, grams[start:start + held - bench.size + 1], least)]
+    for length, (hashes, items) in bench.short.items():
+        at = window_starts(offsets, length)
+        codes = span_hashes(sums, at, at + length)
+        first, last = (np.searchsorted(hashes, codes, side=side) for side in ("left", "right"))
+        for h in np.flatnonzero(last > first).tolist():
+            d = int(np.searchsorted(offsets, at[h], side="right")) - 1
+            found += [(d, bench.ids[k], int(at[h] - offsets[d]), length, 1.0) for k in items[first[h]:last[h]].tolist()]
+    return found
 
 
 def _shared_shingles(held: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that several items have, sorted, and how many items have each."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            offsets, at, grams = _grams(block, size)
+            offsets, at, grams, _ = _grams(block, size)
             item = np.searchsorted(offsets, at, side="right") - 1
             order = np.lexsort([grams[at], item])
             item, found = item[order], grams[at][order]
@@ -161,8 +175,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float
 
     ``benchmark`` has ``item_id`` and ``text``.  Returns the id, ``item_id``,
     ``first_word``, ``n_words`` and ``similarity``, one row per place and
-    item; clean documents have no row.  Null, empty and short texts (under
-    ``size`` words) match nothing, on either side.  Case (A-Z) is ignored.
+    item; clean documents have no row.  An item with fewer words than ``size`` has
+    one shingle, all its words, and matches wherever they follow each other.
+    Null and empty texts match nothing, on either side.  Case (A-Z) is ignored.
     Repeated rows give the same places once.
     """
     docs = keyed(docs, id_col, text_col)

@@ -103,6 +103,9 @@ def route(capacity: dict[tuple, int], quota: list[int], passes: int) -> dict[tup
     return given
 
 
+ADDED = ("copies", "source_size", "target")
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2,
         seed: int = 0) -> DataFrame:
     """Choose how often each document enters the mix.
@@ -113,7 +116,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     target exceeds ``most`` times its size and no document enters more than
     ``most`` times.
 
-    Adds ``copies``, ``source_size`` and ``target`` (of the first source).
+    Adds ``copies``, ``source_size`` and ``target`` (of the first source), in place of
+    input columns of these names.
     Equal input and seed give equal results.  Rows equal in all key columns
     are taken or left together.  Documents without words or without any
     source get no copies.
@@ -121,9 +125,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     spark = docs.sparkSession
     keys = [c for c in docs.columns if c not in ("sources", "size")]
     name = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit("~"))  # null sorts after all names
-    named = docs.withColumn("pattern", F.array_sort(F.array_distinct(F.transform("sources", name))))
-    named = named.withColumn("class", F.ceil(F.log2(F.greatest("size", F.lit(1)))).cast("int")).withColumn(
-        "digit", F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(DIGITS)).cast("int"))
+    named = docs.select(
+        F.struct(*[c for c in docs.columns if c not in ADDED]).alias("row"), "size",
+        F.array_sort(F.array_distinct(F.transform("sources", name))).alias("pattern"),
+        F.ceil(F.log2(F.greatest("size", F.lit(1)))).cast("int").alias("class"),
+        F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{k}`") for k in keys]), F.lit(DIGITS)).cast("int").alias("digit"))
     sums = named.groupBy("pattern", "class", "digit").agg(F.sum("size").alias("size")).collect()
 
     by_pattern: dict[tuple, int] = defaultdict(int)
@@ -156,7 +162,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
         picks, "pattern array<string>, class int, base int, cut int, source_size long, target double")
     copies = F.when(F.col("size") > 0, F.col("base") + (F.col("digit") < F.col("cut")).cast("int"))
     return (named.join(F.broadcast(chosen), ["pattern", "class"], "left")
-            .select(*docs.columns, F.coalesce(copies, F.lit(0)).alias("copies"), "source_size", "target"))
+            .select("row.*", F.coalesce(copies, F.lit(0)).alias("copies"), "source_size", "target"))
 
 
 def mixed_rows(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2,

@@ -59,12 +59,12 @@ def _send(width: int, guide: int, parts: int):
             ids, tags = block.columns["id"][doc], block.columns["tag"][doc]
             whole = span_hashes(prefix_sums(hashes), first, first + count)
             # The earliest of equal runs stands for them; the others are known to repeat it.
-            order = np.lexsort((start, ids, whole))
+            order = np.lexsort((start, tags, ids, whole))
             head = np.ones(len(order), dtype=bool)
             head[1:] = whole[order][1:] != whole[order][:-1]
             lead = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
             known = np.zeros(len(order), dtype=bool)
-            known[order] = ~head & ((ids[lead] != ids[order]) | (start[lead] != start[order]))
+            known[order] = ~head & ((ids[lead] != ids[order]) | (tags[lead] != tags[order]) | (start[lead] != start[order]))
             same = np.zeros(len(order), dtype=bool)
             same[order] = ~head
             same &= ~known  # a repeated row: it neither removes words nor loses any by itself
@@ -101,7 +101,7 @@ def _repeats(width: int):
             return
         count = windows[sent].astype(np.int64)
         begin = np.cumsum(count) - count
-        by_place = np.lexsort((start[sent], ids[sent]))
+        by_place = np.lexsort((start[sent], tags[sent], ids[sent]))
         hashes = hashes[ranges(begin[by_place], count[by_place])]  # now in the order of places
         sent, count = sent[by_place], count[by_place]
         run = np.repeat(np.arange(len(sent), dtype=np.int32), count)
@@ -116,7 +116,8 @@ def _repeats(width: int):
         begin = np.cumsum(count) - count
         place = start[sent][run[late]] + (late - begin[run[late]])
         lead_place = start[sent][run[lead]] + (lead - begin[run[lead]])
-        late = np.sort(late[(ids[sent][run[late]] != ids[sent][run[lead]]) | (place != lead_place)])
+        late = np.sort(late[(ids[sent][run[late]] != ids[sent][run[lead]]) | (tags[sent][run[late]] != tags[sent][run[lead]])
+                            | (place != lead_place)])
         if not len(late):
             return
         opens = np.ones(len(late), dtype=bool)
@@ -192,7 +193,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = 20, id_col: str = "doc
     space; null unless ``with_text``) and its ``kept_sha256``.
 
     A null text has no words.  Rows without an id count as later than all
-    others.  Rows equal in id and text are one document given twice: they get
+    others, in the order of a hash of their texts.  Rows equal in id and text are one document given twice: they get
     the same answer and don't remove each other's words.  Texts shorter than
     ``width`` words stay whole.  Other columns are ignored.
     """

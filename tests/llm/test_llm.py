@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rawlayer.llm import chat, decontaminate, jaccard_join, language, mixing, suffix_dedup, toxicity
 from rawlayer.llm.components import components
@@ -125,6 +126,36 @@ def test_document_shorter_than_the_item(spark):
     assert [r.doc_id for r in decontaminate.drop_contaminated(docs, bench).orderBy("doc_id").collect()] == [3, 4]
 
 
+def test_short_items_match_as_whole_sequences(spark):
+    docs = spark.createDataFrame([(1, "say Yes we can now"), (2, "yes we"), (3, "Yes we can"), (4, "we can"), (5, ""), (6, None),
+                                  (7, "can yes we can yes we can")], "doc_id long, text string")
+    bench = spark.createDataFrame([(8, "yes WE can"), (9, "now"), (10, ""), (11, None)], "item_id long, text string")
+    found = decontaminate.find_benchmark_passages(docs, bench).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in found} == {
+        (1, 8, 1, 3), (1, 9, 4, 1), (3, 8, 0, 3), (7, 8, 1, 3), (7, 8, 4, 3)}
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()} == {2, 4, 5, 6}
+
+
+def test_passages_of_documents_without_an_id(spark):
+    opening = " ".join(f"w{k}" for k in range(25))
+    rows = [(None, f"{opening} one"), (None, f"{opening} two"), (None, f"{opening} two")]
+    found = remove_repeated_windows(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.n_removed for r in found) in ([0, 25, 25], [0, 0, 25])  # by which text is the first
+    assert len({r.kept_text for r in found}) == 2
+
+
+def test_mixing_keeps_columns_with_names_of_its_own(spark):
+    rows = [(k, ["a", "b"][k % 2: k % 2 + 1], 10 + k, "p", "c", 5, 7, 1) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, sources array<string>, size long, pattern string, class string, "
+                                       "digit int, base int, cut int")
+    mixed = mixing.mix(docs)
+    assert mixed.columns == [*docs.columns, "copies", "source_size", "target"]
+    assert sorted(tuple(r)[:8] for r in mixed.collect()) == rows
+    taken = {r.source: (r.taken, r.target) for r in mixed.groupBy(F.col("sources")[0].alias("source")).agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect()}
+    assert all(abs(words / target - 1) < 0.1 for words, target in taken.values())
+
+
 def test_slices_keep_similarities(spark, monkeypatch):
     common = " ".join(f"c{k}" for k in range(20))
     items = [f"{common} " + " ".join(f"i{n}x{k}" for k in range(20)) for n in range(12)]
@@ -234,6 +265,15 @@ def test_chat_round_trip(spark):
     assert [(a.ref, a.tokens, row.segment[a.at:a.at + 7]) for a in row.attachments] == [("a.png", 2, "[IMAGE]")]
 
 
+def test_neighbouring_texts_are_read_back_as_one(spark):
+    # Made-up texts that form control strings, or disarmed ones, where they meet.
+    pairs = [("<\\", "s>"), ("</", "s>"), ("[INS", "T]"), ("<", "\\s>"), ("a", None)]
+    rows = [(k, 0, "user", [("text", a, *[None] * 5), ("text", b, *[None] * 5)]) for k, (a, b) in enumerate(pairs)]
+    turns = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts array<struct<{chat.PART.replace(' ', ':').replace(',:', ',')}>>")
+    found = {r.conv_id: chat.parse_segment(r.segment)[1] for r in chat.format_chat(turns).collect()}
+    assert found == {k: a + (b or "") for k, (a, b) in enumerate(pairs)}
+
+
 def test_vector_links(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(12, 16))
