@@ -212,6 +212,13 @@ def test_doubled_and_foreign_letters(spark):
     assert toxicity.letter_costs(docs.limit(0))[1] == toxicity.ROWS
 
 
+@pytest.mark.parametrize("gap", ["  ", "\t", ", ", " - ", "\u00a0", "_", "...", "\n"])
+def test_letters_may_stand_apart_in_any_way(gap):
+    # A made-up disguise of a mild insult.
+    read = toxicity.Reader(np.ones((27, 27)), words={"idiot": 0.1, "you": 0.2})
+    assert {"you", "idiot"} <= read(f"so {gap.join('y0u1diot')} there")
+
+
 def test_spaced_words(spark):
     # Made-up sentences with mild insults, and the same insults spaced out.
     docs = spark.createDataFrame([("You are an idiot and a bad loser, the ass said to a clown",)] * 20, "text string")
