@@ -158,8 +158,10 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end: int, by
     """
     spark = docs.sparkSession
     docs = keyed(docs, id_col, text_col)
-    sample = docs.select(F.substring("text", 1, SAMPLE_BYTES).alias("text")).orderBy(
-        F.xxhash64("id", "tag")).limit(SAMPLE_DOCS).toArrow().column("text").to_pylist()
+    # The sample is drawn by key, so that only its own texts travel.
+    drawn = docs.select("id", "tag").distinct().orderBy(F.xxhash64("id", "tag"), "id", "tag").limit(SAMPLE_DOCS)
+    texts = docs.join(F.broadcast(drawn), ["id", "tag"]).select("id", "tag", F.substring("text", 1, SAMPLE_BYTES).alias("text"))
+    sample = [row[2] for row in sorted(texts.distinct().collect())]
     dictionary = _dictionary(list(Encoder(tokenizer, end, by_word)(sample)))
     system, root = _open(folder)
     system.create_dir(root, recursive=True)
