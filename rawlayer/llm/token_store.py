@@ -24,6 +24,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,12 @@ class Encoder:
         return self.parts[stem] + (self.parts[tail] if tail else b"")
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str, end: int, by_word: bool) -> Encoder:
+    """A Python worker keeps its encoder, and the words it knows, from task to task."""
+    return Encoder(path, end, by_word)
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("file:/", "file:///", 1) if path.startswith("file:/") and
                                   not path.startswith("file://") else path)
@@ -115,7 +122,7 @@ def _codec(kind, dictionary: bytes, **options):
 
 def _write(folder: str, dictionary: bytes, tokenizer: str, end: int, by_word: bool):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(tokenizer, end, by_word)
+        encode = _encoder(tokenizer, end, by_word)
         pack = _codec(zstandard.ZstdCompressor, dictionary, level=3)
         system, root = _open(folder)
         head = struct.pack(HEAD, b"TIDS", 1, encode.kind.itemsize, hashlib.sha256(dictionary).digest())
