@@ -1,135 +1,134 @@
 """Links between near-equal vectors, by an exact subspace join.
 
-Two unit vectors with a cosine of c lie sqrt(2 - 2c) apart, in any rotation.
-Cut into blocks of few dimensions, they can't be farther apart than their
-share of the squared distance in every block: in one block at least they are
-within it.  So each block is range-joined on its own, on a grid of its leading
-dimensions, and the exact cosine decides about the pairs that meet.
-
-Equal vectors are joined once, with their number.  A pair that meets in
-several blocks counts in the first of them.  Tasks return link counts and a
-spanning forest, never all pairs of a group.
+Two unit vectors with a cosine of c lie sqrt(2 - 2c) apart, in any rotation,
+and nowhere farther apart in a subspace of it.  So vectors are joined by their
+distance in a quarter of the dimensions, where few but near ones meet, and the
+exact cosine decides about the pairs that do.
+
+Each vector is sent once to the task of its label.  The vectors of a large label
+are dealt over tiles; a tile is held in memory while others stream past it.
+
+Equal vectors are joined once, with their number.  Tasks return link counts and
+spanning forests, never all pairs of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from rawlayer.llm.components import components, roots
 from rawlayer.llm.hashing import BASE, mix, powers
 from rawlayer.llm.keys import shuffle_partitions
 from rawlayer.session import new_work_dir
 
-BLOCKS, GRID = 4, 3
-#: Grid cells with more vectors are cut into pieces of about this size.
-CELL = 4096
-CELLS = "label string, block int, cell long, home boolean, point long, weight long, vector binary"
-
-
-def _name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A number for each usable vector, equal for equal ones; null for the others."""
-    for batch in batches:
-        points, held = [], []
-        for vector in batch.column("embedding"):
-            values = np.array([np.nan if v is None else v for v in (vector.as_py() or ())], dtype=np.float64) + 0.0
-            usable = len(values) > 0 and np.isfinite(values).all() and np.any(values)
-            bits = values.view(np.uint64)
-            points.append(int(mix(np.atleast_1d((mix(bits) * powers(BASE, len(bits))).sum(dtype=np.uint64)))
-                              .view(np.int64)[0]) if usable else None)
-            held.append(values.tobytes() if usable else None)
-        yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("label"), pa.array(points, pa.int64()),
-                                          pa.array(held, pa.binary())], ["vec_id", "label", "point", "vector"])
-
-
-def _unit(vectors: list[bytes]) -> np.ndarray:
-    values = np.frombuffer(b"".join(vectors), dtype=np.float64).reshape(len(vectors), -1)
-    values = values / np.abs(values).max(axis=1, keepdims=True)
-    return values / np.linalg.norm(values, axis=1, keepdims=True)
-
-
-def _rotated(unit: np.ndarray) -> list[np.ndarray]:
-    """The blocks of the vectors after one fixed rotation, which evens out their dimensions."""
-    turn, _ = np.linalg.qr(np.random.default_rng(7).normal(size=(unit.shape[1],) * 2))
-    return np.array_split(unit @ turn, min(BLOCKS, unit.shape[1]), axis=1)
-
+#: One dimension in so many is in the subspace.
+BLOCKS = 4
+#: Bytes of vectors that a task holds at most.
+TILE = 128 << 20
+#: Vectors compared at once.
+STEP = 2048
 
-def _budget(block: np.ndarray, dimensions: int, cosine: float) -> float:
-    return (2 - 2 * cosine) * block.shape[1] / dimensions + 1e-9
 
-
-def _place(cosine: float):
-    """Each vector once in its own cell of each block, and once in every cell that its range touches."""
+def _name(kind: str):
+    """A number for each usable vector, equal for equal ones, and its values in their own precision; null for the others."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = np.array([len(v) for v in batch.column("vector").to_pylist()])
-            for length in np.unique(lengths):
-                own = batch.take(pa.array(np.flatnonzero(lengths == length)))
-                unit = _unit(own.column("vector").to_pylist())
-                for b, block in enumerate(_rotated(unit)):
-                    reach = np.sqrt(_budget(block, unit.shape[1], cosine))
-                    lead = block[:, :GRID] / (2 * reach)
-                    base = np.floor(lead).astype(np.int64)
-                    low = np.floor(lead - 0.5).astype(np.int64)
-                    number = lambda cell: mix((cell.view(np.uint64) * powers(BASE, 9)[1:cell.shape[1] + 1])
-                                              .sum(axis=1, dtype=np.uint64)).view(np.int64)
-                    sent = [(number(base), True)]
-                    for step in range(1 << lead.shape[1]):
-                        sent.append((number(low + (step >> np.arange(lead.shape[1]) & 1)), False))
-                    for cell, home in sent:
-                        yield pa.RecordBatch.from_arrays(
-                            [own.column("label"), pa.array(np.full(len(own), b, np.int32)), pa.array(cell),
-                             pa.array(np.full(len(own), home)), own.column("point"), own.column("weight"),
-                             own.column("vector")],
-                            ["label", "block", "cell", "home", "point", "weight", "vector"])
+            points, held = [], []
+            for vector in batch.column("embedding"):
+                values = np.array([np.nan if v is None else v for v in (vector.as_py() or ())], dtype=np.float64) + 0.0
+                usable = len(values) > 0 and np.isfinite(values).all() and np.any(values)
+                bits = values.view(np.uint64)
+                points.append(int(mix(np.atleast_1d((mix(bits) * powers(BASE, len(bits))).sum(dtype=np.uint64)))
+                                  .view(np.int64)[0]) if usable else None)
+                held.append(values.astype(kind).tobytes() if usable else None)
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("label"), pa.array(points, pa.int64()),
+                                              pa.array(held, pa.binary())], ["vec_id", "label", "point", "vector"])
     return task
 
 
-def _links(home: list[dict], seen: list[dict], block: int, cosine: float) -> pa.RecordBatch:
-    """Of vectors at home in a cell: links to those seen there (``n``), and a tree of them (``other``)."""
-    here, there = _unit([r["vector"] for r in home]), _unit([r["vector"] for r in seen])
-    weight = np.array([r["weight"] for r in seen])
-    ids, others = (np.array([r["point"] for r in rows]) for rows in (home, seen))
-    blocks_here, blocks_there = _rotated(here), _rotated(there)
-    budgets = [_budget(b, here.shape[1], cosine) for b in blocks_here]
-    counts = np.zeros(len(home), dtype=np.int64)
-    edges = []
-    for first in range(0, len(home), 256):
-        a, b = np.nonzero(here[first:first + 256] @ there.T >= cosine)
-        a += first
-        use = ids[a] != others[b]
-        for k in range(block + 1):
-            gap = ((blocks_here[k][a] - blocks_there[k][b]) ** 2).sum(axis=1)
-            use &= gap <= budgets[k] if k == block else gap > budgets[k]
-        a, b = a[use], b[use]
-        counts += np.bincount(a, weight[b], minlength=len(home)).astype(np.int64)
-        edges.append(np.stack([ids[a], others[b]]))
-    edges = np.concatenate(edges, axis=1)
-    nodes, at = np.unique(edges, return_inverse=True)
-    root = roots(len(nodes), *at.reshape(edges.shape))
-    found = np.flatnonzero(counts)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([ids[found], nodes])), pa.array(np.concatenate([counts[found], 0 * nodes])),
-         pa.array(np.concatenate([ids[found], nodes[root]]))], ["point", "n", "other"])
-
-
-def _meet(cosine: float):
+def _unit(values: np.ndarray) -> np.ndarray:
+    values = values.astype(np.float64)
+    values /= np.abs(values).max(axis=1, keepdims=True)
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+
+@cache
+def _subspace(dimensions: int) -> np.ndarray:
+    """The first axes of one fixed rotation, which evens out the dimensions."""
+    turn, _ = np.linalg.qr(np.random.default_rng(7).normal(size=(dimensions,) * 2))
+    return turn[:, :-(-dimensions // BLOCKS)]
+
+
+class _Vectors:
+    """Some vectors of one length, their place in the subspace and the links found so far."""
+
+    def __init__(self, rows: pa.RecordBatch, kind: str):
+        self.ids, self.weight = rows.column("point").to_numpy(), rows.column("weight").to_numpy()
+        self.values = np.frombuffer(b"".join(rows.column("vector").to_pylist()), dtype=kind).reshape(len(rows), -1)
+        self.links = np.zeros(len(rows), dtype=np.int64)
+        place = _unit(self.values) @ _subspace(self.values.shape[1])
+        half, one = (place ** 2).sum(axis=1, keepdims=True) / 2, np.ones((len(rows), 1))
+        # The product of a row of the first and one of the second is minus half their squared distance.
+        self.here = np.hstack([place, half, one]).astype(np.float32)
+        self.there = np.hstack([place, -one, -half]).astype(np.float32)
+
+    def meet(self, other: _Vectors, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Count the links to ``other`` on both sides; returns a forest of them (node, root)."""
+        for i in range(0, len(self.ids), STEP):
+            for k in range(i if other is self else 0, len(other.ids), STEP):
+                near = self.here[i:i + STEP] @ other.there[k:k + STEP].T >= cosine - 1 - 1e-5
+                a, b = np.flatnonzero(near.any(axis=1)) + i, np.flatnonzero(near.any(axis=0)) + k
+                if not len(a):
+                    continue
+                linked = _unit(self.values[a]) @ _unit(other.values[b]).T >= cosine
+                if other is self:
+                    linked &= a[:, None] < b
+                x, y = np.nonzero(linked)
+                if len(x):
+                    self.links[a] += np.bincount(x, other.weight[b[y]], minlength=len(a)).astype(np.int64)
+                    other.links[b] += np.bincount(y, self.weight[a[x]], minlength=len(b)).astype(np.int64)
+                    nodes = np.concatenate([self.ids[a], other.ids[b]])
+                    yield nodes, nodes[roots(len(nodes), x, y + len(a))]
+
+    def counts(self) -> pa.RecordBatch:
+        found = self.links > 0
+        return _found(self.ids[found], self.links[found], self.ids[found])
+
+
+def _found(point: np.ndarray, n: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(point), pa.array(n), pa.array(other)], ["point", "n", "other"])
+
+
+def _meet(cosine: float, kind: str):
+    """Of vectors sorted by tile and length, those at home first: link counts (``n``), and forests (``other``)."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, home, seen = None, [], []
+        now, held = None, []
         for batch in batches:
-            for row in batch.to_pylist():
-                key = tuple(row["part"].values()), len(row["vector"])
-                if key != now:
-                    if home and seen:
-                        yield _links(home, seen, now[0][1], cosine)
-                    now, home, seen = key, [], []
-                (home if row["home"] else seen).append(row)
-        if home and seen:
-            yield _links(home, seen, now[0][1], cosine)
+            keys = zip(*(batch.column(c).to_pylist() for c in ("label", "tile", "size", "home")))
+            start = 0
+            for (*tile, home), run in groupby(keys):
+                end = start + len(list(run))
+                if tile != now:
+                    yield from (vectors.counts() for vectors in held)
+                    now, held = tile, []
+                new = _Vectors(batch.slice(start, end - start), kind)
+                start = end
+                for vectors in held + [new] * home:
+                    for nodes, root in new.meet(vectors, cosine):
+                        yield _found(nodes, np.zeros_like(nodes), root)
+                if home:
+                    held.append(new)
+                else:
+                    yield new.counts()
+        yield from (vectors.counts() for vectors in held)
     return task
 
 
@@ -146,27 +145,28 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     spark = vectors.sparkSession
     folder = new_work_dir(spark, "vectors")
     parts = shuffle_partitions(vectors)
+    kind = "<f4" if isinstance(vectors.schema["embedding"].dataType.elementType, FloatType) else "<f8"
     (vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), "embedding")
-     .mapInArrow(_name, "vec_id long, label string, point long, vector binary")
+     .mapInArrow(_name(kind), "vec_id long, label string, point long, vector binary")
      .withColumn("point", F.when(F.col("label").isNotNull() & F.col("point").isNotNull(), F.xxhash64("label", "point")))
      .write.parquet(f"{folder}/named"))
     named = spark.read.parquet(f"{folder}/named")
     points = (named.where("point is not null").groupBy("label", "point")
               .agg(F.count("*").alias("weight"), F.first("vector").alias("vector")))
-    points.mapInArrow(_place(cosine), CELLS).write.parquet(f"{folder}/cells")
-    cells = spark.read.parquet(f"{folder}/cells")
-
-    # A large cell's own vectors and those seen there are cut into pieces; each pair of pieces meets.
-    large = (cells.groupBy("label", "block", "cell").count().where(F.col("count") > CELL)
-             .select("label", "block", "cell", F.ceil(F.col("count") / CELL).cast("int").alias("cuts")))
-    own = F.pmod("point", F.col("cuts")).cast("int")
-    met = (cells.join(large, ["label", "block", "cell"], "left").withColumn("cuts", F.coalesce("cuts", F.lit(1)))
-           .withColumn("own", own).withColumn("k", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-           .select(F.struct("label", "block", "cell", F.when(F.col("home"), F.col("own")).otherwise(F.col("k")).alias("i"),
-                            F.when(F.col("home"), F.col("k")).otherwise(F.col("own")).alias("j")).alias("part"),
-                   "home", "point", "weight", "vector"))
-    (met.repartition(parts, "part").sortWithinPartitions("part", F.length("vector"))
-     .mapInArrow(_meet(cosine), "point long, n long, other long").write.parquet(f"{folder}/links"))
+
+    # Of a large label's tiles, laid in a circle, each meets itself and the half that follows it.
+    size = F.octet_length("vector")
+    large = (named.where("point is not null").groupBy("label").agg(F.ceil(F.sum(size) / TILE).cast("int").alias("tiles"))
+             .where("tiles > 1"))
+    own, step, tiles = F.col("own"), F.col("step"), F.col("tiles")
+    met = (points.join(F.broadcast(large), "label", "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+           .withColumn("own", F.pmod("point", "tiles").cast("int"))
+           .withColumn("step", F.explode(F.sequence(F.lit(0), F.floor(tiles / 2).cast("int"))))
+           .where((step == 0) | (2 * step < tiles) | (own >= step))
+           .select("label", F.pmod(own - step, tiles).alias("tile"), size.alias("size"), (step == 0).alias("home"),
+                   "point", "weight", "vector"))
+    (met.repartition(parts, "label", "tile").sortWithinPartitions("label", "tile", "size", F.desc("home"))
+     .mapInArrow(_meet(cosine, kind), "point long, n long, other long").write.parquet(f"{folder}/links"))
     links = spark.read.parquet(f"{folder}/links")
 
     counts = links.where("n > 0").groupBy("point").agg(F.sum("n").alias("n"))

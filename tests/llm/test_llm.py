@@ -6,17 +6,19 @@ import hashlib
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rawlayer.llm import chat, decontaminate, jaccard_join, language, mixing, suffix_dedup, toxicity
+from rawlayer.llm import chat, decontaminate, jaccard_join, language, mixing, suffix_dedup, toxicity, vector_join
 from rawlayer.llm.components import components
 from rawlayer.llm.jaccard_join import one_of_each_group, similar_groups
 from rawlayer.llm.substring_dedup import remove_repeated_windows
 from rawlayer.llm.token_store import read_document, read_token_store, write_token_store
 from rawlayer.llm.vector_join import link_vectors
+from rawlayer.session import new_work_dir
 
 DOCS = "doc_id long, text string, source string, tag string"
 
@@ -294,6 +296,28 @@ def test_vector_links(spark):
     assert all(found[k].n_links == 0 and found[k].component_id == k for k in range(201, 205))
 
 
+@pytest.mark.parametrize("tile", [1 << 20, 20_000, 6_000])
+def test_vectors_are_sent_few_times(spark, monkeypatch, tile):
+    monkeypatch.setattr(vector_join, "TILE", tile)
+    draw = np.random.default_rng(4)
+    values = (draw.normal(size=(40, 64))[draw.integers(0, 40, 600)] + 0.1 * draw.normal(size=(600, 64))).astype(np.float32)
+    values[500:] = values[:100]
+    labels = draw.integers(0, 2, 600)
+    rows = [(k, v.tolist(), int(la)) for k, (v, la) in enumerate(zip(values, labels))]
+    folder = new_work_dir(spark, "vectors")
+    monkeypatch.setattr(vector_join, "new_work_dir", lambda *_: folder)
+    found = sorted(link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect())
+    unit = values.astype(float) / np.linalg.norm(values.astype(float), axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98) & (labels[:, None] == labels)
+    assert [r.n_links for r in found] == (near.sum(axis=1) - 1).tolist()
+    least = np.arange(600)
+    for _ in range(600):
+        least = np.where(near, least, 600).min(axis=1)
+    assert [r.component_id for r in found] == least.tolist()
+    written = sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).rglob("*.parquet"))
+    assert written < 2 * values.nbytes
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert remove_repeated_windows(none).count() == similar_groups(none).count() == 0
