@@ -27,16 +27,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rawlayer.llm.hashing import blocks
-from rawlayer.llm.keys import keyed, real_id, rows_where, shuffle_partitions
+from rawlayer.llm.keys import keyed, real_id, rows_where
 from rawlayer.session import new_work_dir
 
-#: The lexicon is learned from so many labelled documents at most.
-LABELLED = 10_000
 LEXICON = 5_000
+#: A task that counts marks passes its counts on when it holds so many.
+HELD_MARKS = 1 << 19
 CACHED_WORDS = 1 << 18
 
 #: What else may stand for a letter.
@@ -212,42 +214,30 @@ def frequent_words(docs: DataFrame) -> dict[str, float]:
 
 
 def _count_marks(read: Reader):
+    def counts(count: tuple[Counter, Counter]) -> pa.RecordBatch:
+        marks = list(count[0].keys() | count[1].keys())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(marks, pa.string()), *(pa.array([c[m] for m in marks], pa.int64()) for c in count)],
+            ["mark", "clean", "toxic"])
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 count[toxic].update(read(text))
-        marks = list(count[0].keys() | count[1].keys())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(marks, pa.string()), *(pa.array([c[m] for m in marks], pa.int64()) for c in count)],
-            ["mark", "clean", "toxic"])
+                if len(count[0]) + len(count[1]) > HELD_MARKS:
+                    yield counts(count)
+                    count = (Counter(), Counter())
+        yield counts(count)
     return task
 
 
-def fit(rows: np.ndarray, marks: np.ndarray, toxic: np.ndarray, n_marks: int, steps: int = 400) -> np.ndarray:
-    """Logistic regression on the presence of marks: document ``rows[i]`` has mark ``marks[i]``.
-
-    Returns the weights, the constant last.  The penalty on large weights
-    makes the common marks carry the decision, not the chance ones.
-    """
-    weights, speed = np.zeros(n_marks + 1), np.zeros(n_marks + 1)
-    rate, decay = 4.0 / max(1.0, np.bincount(rows, minlength=1).mean()), 0.9
-    weights[-1] = math.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))
-    for _ in range(steps):
-        z = np.bincount(rows, weights[marks], minlength=len(toxic)) + weights[-1]
-        wrong = toxic - 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-        pull = np.append(np.bincount(marks, wrong[rows], minlength=n_marks), wrong.sum()) / len(toxic)
-        pull[:-1] -= 1e-4 * weights[:-1]
-        speed = decay * speed + pull
-        weights += rate * speed
-    return weights
-
-
 def learn_lexicon(labelled: DataFrame, read: Reader) -> tuple[dict[str, float], float]:
     """Marks of toxic documents with their weights, and the constant of the score.
 
     ``labelled`` has ``text`` and ``toxic`` (0 or 1).  Only marks that chance
-    can't explain are weighed; without any toxic document there are none.
+    can't explain are weighed, by a logistic regression on which of them a
+    document has; without any toxic document there are none.
     """
     total = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if not total.get(1):
@@ -259,19 +249,27 @@ def learn_lexicon(labelled: DataFrame, read: Reader) -> tuple[dict[str, float],
             .groupBy("mark").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
             .select("mark", right.alias("right"), gain.alias("gain")).where("right >= 0.7 and gain >= 12")
             .orderBy(F.desc("gain"), "mark").limit(LEXICON).collect())
-    number = {r["mark"]: k for k, r in enumerate(rows)}
-    found = labelled.select("toxic", "text").mapInArrow(_find_marks(read, number), "toxic int, marks array<int>").toArrow()
-    marks = found.column("marks").combine_chunks()
-    weights = fit(np.repeat(np.arange(len(marks)), np.diff(marks.offsets.to_numpy())), marks.flatten().to_numpy(),
-                  found.column("toxic").to_numpy().astype(float), len(number))
-    return {m: float(weights[k]) for m, k in number.items()}, float(weights[-1])
-
-
-def _find_marks(read: Reader, number: dict[str, int]):
+    marks = [r["mark"] for r in rows]
+    if not marks:
+        return {}, math.log((total[1] + 0.5) / (total.get(0, 0) + 0.5))
+    # Documents with the same marks count as one, with their number.
+    folder = new_work_dir(labelled.sparkSession, "marks")
+    (labelled.select("toxic", "text").mapInArrow(_find_marks(read, frozenset(marks)), "toxic double, marks array<string>")
+     .groupBy("toxic", "marks").agg(F.count("*").cast("double").alias("n")).write.parquet(folder))
+    found = CountVectorizerModel.from_vocabulary(marks, "marks", "has").transform(labelled.sparkSession.read.parquet(folder))
+    # The penalty on large weights makes the common marks carry the decision, not the chance ones.
+    model = LogisticRegression(featuresCol="has", labelCol="toxic", weightCol="n", regParam=1e-4, standardization=False).fit(found)
+    return dict(zip(marks, model.coefficients.toArray().tolist())), model.intercept
+
+
+def _find_marks(read: Reader, known: frozenset[str]):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def marks(word: str) -> tuple[str, ...]:
+            return tuple(known.intersection(read.marks(word)))
+
         for batch in batches:
-            marks = [sorted(number[m] for m in read(text) if m in number) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(marks, pa.list_(pa.int32()))],
+            found = [sorted(read(text, marks)) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.float64()), pa.array(found, pa.list_(pa.string()))],
                                              ["toxic", "marks"])
     return task
 
@@ -293,7 +291,7 @@ class Scorer:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
                    id_col: str = "doc_id", text_col: str = "text") -> Scorer:
-    """Count the letters of all texts and learn a lexicon from labelled ones.
+    """Count the letters of all texts and learn a lexicon from all labelled ones.
 
     ``labels`` has ``id_col`` and ``toxic`` (0 or 1; other rows are ignored).
     ``learn_from``, a condition on the column ``id``, limits which labelled
@@ -305,10 +303,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
               .where("id is not null and toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic")))
     if learn_from is not None:
         marked = marked.where(learn_from)
-    # The sample is drawn before texts are joined, so only its texts travel.
-    marked = marked.orderBy(F.xxhash64("id"), "id").limit(LABELLED)
     folder = new_work_dir(docs.sparkSession, "toxicity")
-    docs.join(F.broadcast(marked), "id").repartition(shuffle_partitions(docs)).write.parquet(f"{folder}/labelled")
+    docs.join(marked, "id").write.parquet(f"{folder}/labelled")
     labelled = docs.sparkSession.read.parquet(f"{folder}/labelled")
     read = Reader(costs, rows, frequent_words(labelled))
     return Scorer(read, *learn_lexicon(labelled, read))

@@ -231,6 +231,19 @@ def test_spaced_words(spark):
         assert words <= read(text), text
 
 
+def test_toxicity_is_learned_from_all_labels(spark, monkeypatch):
+    # Made-up texts: one mild insult is in 30 of 12,000 labelled documents, another in many.
+    rare = {k for k in range(12_000) if k % 400 == 7}
+    rows = [(k, f"you {'dimwit' if k in rare else 'idiot' if k % 20 == 3 else 'friend'} there", int(k in rare or k % 20 == 3))
+            for k in range(12_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    counted, learn = [], toxicity.learn_lexicon
+    monkeypatch.setattr(toxicity, "learn_lexicon", lambda labelled, read: counted.append(labelled.count()) or learn(labelled, read))
+    score = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert counted == [12_000]
+    assert score("a dimwit") > 0.5 and score("an 1d10t") > 0.5 and score("a friend") < 0.1 and score(None) < 0.1
+
+
 def test_languages(spark):
     # Made-up texts in two artificial languages.
     rows = [(k, ("aba bab " if k % 2 else "xyx yxy ") * 20, "ab" if k % 2 else "xy") for k in range(20)]
