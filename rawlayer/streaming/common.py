@@ -11,6 +11,8 @@ does not add rows twice.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,18 @@ def drain(writer: DataStreamWriter, checkpoint: str, table: str | None = None) -
     query.awaitTermination()
 
 
+@contextmanager
+def shuffle_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Let streams that start here shuffle, and keep their state, in so many tasks."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(tasks))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def text_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of new files under ``source`` (sub-folders included), with file metadata."""
     reader = spark.readStream.option("recursiveFileLookup", "true").options(**NO_AGE_LIMIT)

@@ -18,7 +18,7 @@ from rawlayer.functions.columns import collapse_spaces, is_blank, with_once
 from rawlayer.operators import tables
 from rawlayer.sources import landed
 from rawlayer.sources.files import relative_path, with_line_numbers
-from rawlayer.streaming.common import drain, saved_schema, text_stream, upsert_latest, write_batch_partition
+from rawlayer.streaming.common import drain, saved_schema, shuffle_tasks, text_stream, upsert_latest, write_batch_partition
 
 BRONZE_COLUMNS = landed.COUNTY_FIELDS + ["extra_fields", "corrupt_line"]
 
@@ -177,6 +177,10 @@ def merge_current_stream(spark: SparkSession, source: str, root: str, table: str
     drain(_metadata_stream(spark, source, files_per_batch).writeStream.foreachBatch(handle), checkpoint)
 
 
+#: Tasks that keep the months' totals: one row a month needs few.
+MONTH_TASKS = 4
+
+
 def event_time_months(spark: SparkSession, source: str, table: str, checkpoint: str,
                       delay: str = "92 days", files_per_batch: int | None = 12) -> None:
     """Monthly event-time aggregates of the county stream with a watermark.
@@ -185,6 +189,9 @@ def event_time_months(spark: SparkSession, source: str, table: str, checkpoint:
     watermark has passed (``delay`` behind the latest month seen) are
     dropped as too late; open months keep updating.  ``table`` holds per
     month: ``lines``, ``sales`` and ``mean_value`` of the lines accepted.
+
+    Each batch only writes the months it changed, as its own partition of
+    ``<table>_updates``; they are merged into ``table`` once, after the last.
     """
     lines = text_stream(spark, source, files_per_batch).select(F.col("value").alias("line"))
     rows = parse_lines(lines).where(F.col("corrupt_line").isNull() & F.col("period").isNotNull())
@@ -194,9 +201,12 @@ def event_time_months(spark: SparkSession, source: str, table: str, checkpoint:
                 F.avg("value_idx_all").alias("mean_value")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(F.to_date("event_time").alias("month"), "lines", "sales", "mean_value",
-                               F.lit(batch_id).cast("long").alias("_batch"))
-        upsert_latest(updates, table, ["month"], [F.col("_batch").desc()],
-                      comment="County lines per reported month, late lines dropped by watermark")
-
-    drain(agg.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+        write_batch_partition(batch.select(F.to_date("event_time").alias("month"), "lines", "sales", "mean_value"),
+                              f"{table}_updates", batch_id, "Months changed by each batch of the county stream")
+
+    with shuffle_tasks(spark, MONTH_TASKS):
+        drain(agg.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    if tables.exists(spark, f"{table}_updates"):
+        updates = spark.table(f"{table}_updates").withColumnRenamed("_batch_id", "_batch")
+        tables.replace(landed.latest_per_key(updates, ["month"], [F.col("_batch").desc()]), table,
+                       comment="County lines per reported month, late lines dropped by watermark")

@@ -171,6 +171,20 @@ def test_json_stream_infers_and_keeps_schema(spark, scratch):
     assert [r.extra_fields for r in rows if r.a == "z"] == [{"new": "true"}]
 
 
+def test_month_totals_are_kept_in_few_tasks(spark, scratch):
+    source, table = f"{scratch}/landing", f"{_ns(spark, scratch)}.months"
+    for k, lines in enumerate([[GOOD, QUOTED], [EXTRA, BROKEN], [GOOD]]):
+        _write(f"{source}/{k}.json", lines, mtime=1_600_000_000 + k)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    county.event_time_months(spark, source, table, f"{scratch}/ckpt", files_per_batch=1)
+    _write(f"{source}/3.json", [EXTRA], mtime=1_600_000_003)
+    county.event_time_months(spark, source, table, f"{scratch}/ckpt", files_per_batch=1)
+    found = {str(r.month): (r.lines, r.sales, r.mean_value) for r in spark.table(table).collect()}
+    assert found == {"2020-01-31": (3, 7, 10.0), "2020-02-29": (2, None, None)}
+    assert len([d for d in os.listdir(f"{scratch}/ckpt/state/0") if d.isdigit()]) == county.MONTH_TASKS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_csv_stream_infers_types_once(spark, scratch):
     src, ckpt, table = f"{scratch}/land", f"{scratch}/ckpt", f"{_ns(spark, scratch)}.csvinf"
     _write(f"{src}/a.csv", ["k,v", "1,2.5"])
