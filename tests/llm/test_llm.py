@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rawlayer.llm import chat, decontaminate, jaccard_join, language, mixing, suffix_dedup, toxicity, vector_join
 from rawlayer.llm.components import components
 from rawlayer.llm.jaccard_join import one_of_each_group, similar_groups
@@ -244,6 +245,16 @@ def test_toxicity_is_learned_from_all_labels(spark, monkeypatch):
     assert score("a dimwit") > 0.5 and score("an 1d10t") > 0.5 and score("a friend") < 0.1 and score(None) < 0.1
 
 
+def test_pipeline_learns_toxicity_from_all_labels(spark, monkeypatch, scratch):
+    # Made-up texts, one in ten with a mild insult.
+    docs = spark.range(16_000).select(F.col("id").alias("doc_id"), F.expr("if(id % 10 = 3, 'you idiot', 'my friend')").alias("text"))
+    docs.select("doc_id", F.expr("int(doc_id % 10 = 3)").alias("toxic")).write.parquet(f"{scratch}/labels.parquet")
+    counted, learn = [], toxicity.learn_lexicon
+    monkeypatch.setattr(toxicity, "learn_lexicon", lambda labelled, read: counted.append(labelled.count()) or learn(labelled, read))
+    assert corpus_pipeline.without_toxic(spark, docs, scratch).where("text = 'my friend'").count() == 14_400
+    assert counted == [sum(zlib.crc32(str(k).encode()) % 4 != 2 for k in range(16_000))]
+
+
 def test_languages(spark):
     # Made-up texts in two artificial languages.
     rows = [(k, ("aba bab " if k % 2 else "xyx yxy ") * 20, "ab" if k % 2 else "xy") for k in range(20)]
