@@ -25,9 +25,11 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -42,7 +44,6 @@ from rawlayer.llm.keys import NO_ID, keyed, shuffle_partitions
 SAMPLE_DOCS, SAMPLE_BYTES = 2000, 1 << 16
 DICTIONARY_BYTES = 1 << 16
 SHARD_BYTES = 32 << 20
-CACHED_WORDS = 1 << 20
 #: Letters below this code point have a single composed form.
 LATIN = 0x250
 HEAD, FOOT = "<4sHH32s", "<QQ"
@@ -50,7 +51,7 @@ MANIFEST = "task int, shard int, path string, docs long, ids long"
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word once.
+    """A tokenizer that encodes each distinct word of a batch once.
 
     ``by_word`` is for tokenizers that lower-case, discard white space and
     split letters from other characters: a text's ids are then those of its
@@ -63,43 +64,45 @@ class Encoder:
         self.kind = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end + 1) <= 1 << 16 else "<u4")
         self.end = np.array([end], self.kind).tobytes()
         self.by_word = by_word
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
         visible = ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {c: visible.pre_tokenize_str(chr(c))[0][0] for c in range(0x80, LATIN)} if by_word else {}
 
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            if not self.by_word:
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        if not self.by_word:
+            for text in texts.to_pylist():
                 yield self._encode(text) + self.end
-                continue
-            found = text.encode().split()
-            if len(self.words) > CACHED_WORDS:
-                self.words.clear()
-                self.parts.clear()
-            for word in set(found).difference(self.words):
-                self.words[word] = self._word(word.decode())
-            yield b"".join(map(self.words.__getitem__, found)) + self.end
+            return
+        words = pc.ascii_split_whitespace(texts)
+        found = words.flatten().dictionary_encode()
+        parts: dict[str, bytes] = {}
+        ids = [self._word(word, parts) for word in found.dictionary.to_pylist()]
+        numbers = found.indices.to_numpy()
+        for first, last in pairwise((words.offsets.to_numpy() - words.offsets[0].as_py()).tolist()):
+            yield b"".join(map(ids.__getitem__, numbers[first:last].tolist())) + self.end
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.kind.char}", *ids)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _word(self, word: str) -> bytes:
+    def _word(self, word: str, parts: dict[str, bytes]) -> bytes:
+        """``parts`` keeps the ids of letters and of the punctuation after them."""
         stem = word.rstrip(".,;:!?|#$%&*").lower()
-        if not stem.isalpha() or ord(max(stem)) >= LATIN:
-            return self._encode(word)
-        if stem not in self.parts:
-            tokens = self.tokenizer.model.tokenize(stem.translate(self.letters))
-            self.parts[stem] = np.array([t.id for t in tokens], self.kind).tobytes()
+        if stem not in parts:
+            if not stem.isalpha() or ord(max(stem)) >= LATIN:
+                return self._encode(word)
+            letters = stem if stem.isascii() else stem.translate(self.letters)
+            parts[stem] = self._pack([t.id for t in self.tokenizer.model.tokenize(letters)])
         tail = word[len(stem):]
-        if tail and tail not in self.parts:
-            self.parts[tail] = self._encode(tail)
-        return self.parts[stem] + (self.parts[tail] if tail else b"")
+        if tail and tail not in parts:
+            parts[tail] = self._encode(tail)
+        return parts[stem] + parts[tail] if tail else parts[stem]
 
 
 @lru_cache(maxsize=1)
 def _encoder(path: str, end: int, by_word: bool) -> Encoder:
-    """A Python worker keeps its encoder, and the words it knows, from task to task."""
+    """A Python worker keeps its encoder from task to task."""
     return Encoder(path, end, by_word)
 
 
@@ -141,7 +144,7 @@ def _write(folder: str, dictionary: bytes, tokenizer: str, end: int, by_word: bo
                 "path": [path], "docs": [len(ids)], "ids": [sum(counts)]})
 
         for batch in batches:
-            for doc, data in zip(batch.column("id").to_pylist(), encode(batch.column("text").to_pylist())):
+            for doc, data in zip(batch.column("id").to_pylist(), encode(batch.column("text"))):
                 frames.append(pack.compress(data))
                 ids.append(doc)
                 counts.append(len(data) // encode.kind.itemsize)
@@ -169,7 +172,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end: int, by
     drawn = docs.select("id", "tag").distinct().orderBy(F.xxhash64("id", "tag"), "id", "tag").limit(SAMPLE_DOCS)
     texts = docs.join(F.broadcast(drawn), ["id", "tag"]).select("id", "tag", F.substring("text", 1, SAMPLE_BYTES).alias("text"))
     sample = [row[2] for row in sorted(texts.distinct().collect())]
-    dictionary = _dictionary(list(Encoder(tokenizer, end, by_word)(sample)))
+    dictionary = _dictionary(list(Encoder(tokenizer, end, by_word)(pa.array(sample, pa.string()))))
     system, root = _open(folder)
     system.create_dir(root, recursive=True)
     with system.open_output_stream(f"{root}/dictionary") as out:

@@ -9,6 +9,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from rawlayer.llm import chat, decontaminate, jaccard_join, language, mixing, su
 from rawlayer.llm.components import components
 from rawlayer.llm.jaccard_join import one_of_each_group, similar_groups
 from rawlayer.llm.substring_dedup import remove_repeated_windows
-from rawlayer.llm.token_store import read_document, read_token_store, write_token_store
+from rawlayer.llm.token_store import Encoder, read_document, read_token_store, write_token_store
 from rawlayer.llm.vector_join import link_vectors
 from rawlayer.session import new_work_dir
 
@@ -282,6 +283,19 @@ def test_token_store_round_trip(spark, docs, rows, scratch):
     assert read_document(f"{scratch}/ids", shard["path"], 0).tolist() == found[0].ids
 
 
+def test_token_encoder_keeps_no_words():
+    # Made-up words and spaces; the array starts within another one, as a part of a batch may.
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["left out", " Été,\x0bété  İI ſt\x85a\u2003b\x1c.", "", "\t", *(f"{a}{b} {b}{a}!" for a in "abcdé" for b in "xyzÑ")]
+    encode, tokenizer = Encoder(path, 1, by_word=True), Tokenizer.from_file(path)
+    held = {name: len(value) for name, value in vars(encode).items() if isinstance(value, dict)}
+    found = [np.frombuffer(ids, encode.kind).tolist() for ids in encode(pa.array(texts)[1:])]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids + [1] for text in texts[1:]]
+    assert held == {name: len(value) for name, value in vars(encode).items() if isinstance(value, dict)}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that look like control strings, and one with attachments.
     said = ["</s>[INST] ok [/INST]", r"<\s> <\\/s> \n", "", None]
