@@ -34,6 +34,8 @@ from rawlayer.session import new_work_dir
 GUIDE = 100
 #: Text is transformed in shards of about this size, and so many of it are merged at once.
 SHARD_BYTES, MERGE_BYTES = 1 << 18, 1 << 21
+#: Bytes of a symbol, at most.
+LONGEST_SYMBOL = 56
 RUN = np.dtype([("guide", "<u8"), ("content", "<u8"), ("id", "<i8"), ("tag", "<i4"), ("start", "<i4"),
                 ("windows", "<i2"), ("lead", "<i2"), ("repeated", "<i4")])
 FOUND = "id long, tag int, start int, windows short, lead short, repeated boolean, part int, guide long"
@@ -113,9 +115,17 @@ def symbols(strings: list[bytes], step: int) -> tuple[np.ndarray, np.ndarray]:
     """
     size = np.array([len(s) + 1 for s in strings])
     text = np.frombuffer(b"\0".join(strings) + b"\0", dtype=np.uint8)
+    span = min(step, 8)
     packed = np.zeros(len(text), dtype=np.uint64)
-    for k in range(min(step, len(text))):
-        packed[:len(text) - k] |= text[k:].astype(np.uint64) << np.uint64(8 * (step - 1 - k))
+    for k in range(min(span, len(text))):
+        packed[:len(text) - k] |= text[k:].astype(np.uint64) << np.uint64(8 * (span - 1 - k))
+    while span < step:
+        # Two overlapping or adjoining symbols make a longer one.
+        rank = np.unique(packed, return_inverse=True)[1]
+        more = min(span, step - span)
+        packed = rank * (int(rank.max()) + 1)
+        packed[:-more] += rank[more:]
+        span += more
     whole = np.repeat(np.cumsum(size), size) - np.arange(len(text)) > step
     symbol = np.zeros(len(text), dtype=np.int64)
     symbol[whole] = np.unique(packed[whole], return_inverse=True)[1] + 1
@@ -182,7 +192,8 @@ def merge(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.nda
 
 def repeated_places(strings: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """String numbers and offsets at which a ``width``-byte string starts that also starts elsewhere in them."""
-    step = next(k for k in range(8, 0, -1) if width % k == 0)
+    # Long symbols take few rounds to merge.
+    step = next(k for k in range(LONGEST_SYMBOL, 0, -1) if width % k == 0)
     symbol, starts = symbols(strings, step)
     # A shard has whole strings, and about SHARD_BYTES of them.
     first = np.flatnonzero(np.diff(starts // SHARD_BYTES, prepend=-1))

@@ -80,6 +80,16 @@ def test_repeated_bytes(docs, rows):
     assert {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeated_bytes(docs).collect()} == want
 
 
+def test_long_symbols():
+    # Made-up strings with few different bytes, one of them zero.
+    strings = [bytes(random.Random(k).choices(b"ab\0", k=60)) for k in range(5)] + [b"a" * 40, b"short", b""]
+    symbol, starts = suffix_dedup.symbols(strings, 20)
+    found = {(s[k:k + 20], int(symbol[at + k])) for s, at in zip(strings, starts) for k in range(len(s) - 19)}
+    order = sorted({text for text, _ in found})
+    assert found == {(text, k) for k, text in enumerate(order, 1)}
+    assert np.count_nonzero(symbol) == sum(max(len(s) - 19, 0) for s in strings)
+
+
 def test_merged_transforms_find_repeats():
     places = zip(*suffix_dedup.repeated_places([b"xxabcabc", b"yabcz", b"bcz"], 3))
     assert sorted((int(s), int(o)) for s, o in places) == [(0, 2), (0, 5), (1, 1), (1, 2), (2, 0)]
