@@ -21,12 +21,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -39,7 +40,11 @@ from rawlayer.session import new_work_dir
 LEXICON = 5_000
 #: A task that counts marks passes its counts on when it holds so many.
 HELD_MARKS = 1 << 19
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 17
+#: Bytes of text whose words are held at once.
+READ_AT_ONCE = 1 << 24
+#: Clean documents for each toxic one among which marks are counted first.
+CLEAN_FIRST = 2
 
 #: What else may stand for a letter.
 LOOKALIKES = {"a": "4@", "b": "8", "c": "(", "e": "3", "g": "9", "i": "1!|", "l": "1|", "o": "0", "s": "5$", "t": "7+", "z": "2"}
@@ -56,6 +61,9 @@ ONE = f"(?:[^\\W_]|[{re.escape(''.join(SWAPPED))}])"
 #: White space and punctuation between spaced-out letters: anything that can't be a letter itself.
 GAP = f"(?:[^\\w{re.escape(''.join(SWAPPED))}]|_)+"
 SPACED = re.compile(rf"(?<!\w){ONE}(?:{GAP}{ONE}){{2,}}(?!\w)")
+#: A letter of its own in a word, and a word without any letter.
+LONE = re.compile(rf"(?:^|{GAP}|\W){ONE}(?:\W|_|$)")
+NO_LETTER = re.compile(f"(?:{GAP})?")
 #: Words whose frequency is known, and the most letters of a spaced-out word.
 WORDS, LONGEST = 50_000, 25
 EDGES = ".,;:!?\"'()[]{}<>|#$%&*/\\-_=~`"
@@ -180,27 +188,63 @@ class Reader:
 
     def marks(self, word: str) -> tuple[str, ...]:
         """The word as written and restored, and the first four and five letters of both as stems."""
-        forms = [form for form in readings(word.lower()) if len(form) > 2]
-        found = {word.lower().strip(EDGES)}.intersection(forms)
-        found.update(restore(form, self.costs, self.rows) for form in forms)
+        word = word.lower()
+        forms = [form for form in readings(word) if len(form) > 2]
+        found = {restore(form, self.costs, self.rows) for form in forms}
+        found.update({word.strip(EDGES)}.intersection(forms))
         return tuple({m for w in found for m in (w, w[:4] + "*", w[:5] + "*")})
 
-    def words(self, text: str) -> set[str]:
-        found = set(text.split())
-        for run in SPACED.findall(text):
-            if any(map(str.isalpha, run)):
-                found.update(self.split("".join(re.findall(ONE, run)).lower()))
-        return found
+    def spaced_out(self, text: str) -> set[str]:
+        """The words of all spaced-out stretches."""
+        return {word for run in SPACED.findall(text) if any(map(str.isalpha, run))
+                for word in self.split("".join(re.findall(ONE, run)).lower())}
 
-    def __call__(self, text: str, marks=None) -> set[str]:
-        marks = marks or self.marks
+    def __call__(self, text: str) -> set[str]:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        found = self.words(text)
+        found = self.spaced_out(text).union(text.split())
         for word in found.difference(self.known):
-            self.known[word] = marks(word)
+            self.known[word] = self.marks(word)
         return set().union(*map(self.known.__getitem__, found))
 
+    def find(self, texts: pa.Array, known: Set[str]) -> list[set[str]]:
+        """Which of the known marks each text has.  Each distinct word of the texts is read once."""
+        if texts.nbytes > READ_AT_ONCE and len(texts) > 1:
+            half = len(texts) // 2
+            return self.find(texts[:half], known) + self.find(texts[half:], known)
+        texts = texts.fill_null("")
+        lists = pc.utf8_split_whitespace(texts)
+        written = lists.flatten().dictionary_encode()
+        # Case and punctuation after a word, unless it may be a letter, make no other word.
+        words = pc.ascii_lower(pc.utf8_rtrim(written.dictionary, PLAIN_EDGES)).dictionary_encode()
+        number = words.indices.to_numpy()[written.indices.to_numpy()]
+        of_text = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
+        words = words.dictionary.to_pylist()
+        marks = {k: has for k, word in enumerate(words) if (has := known & set(self.marks(word)))}
+        telling = np.zeros(len(words), bool)
+        telling[list(marks)] = True
+        found: list[set[str]] = [set() for _ in range(len(texts))]
+        at = np.flatnonzero(telling[number])
+        for text, word in zip(of_text[at].tolist(), number[at].tolist()):
+            found[text] |= marks[word]
+        for text in _with_lone_letters(words, number, of_text):
+            for word in self.spaced_out(texts[text].as_py()):
+                found[text] |= known & set(self.marks(word))
+        return found
+
+
+def _with_lone_letters(words: list[str], number: np.ndarray, of_text: np.ndarray) -> list[int]:
+    """Texts that may have a spaced-out stretch: two words in a row, or a longer one, have a letter of its own.
+
+    ``number`` has the place in ``words`` of each word of the texts.
+    """
+    lone = np.array([len(w) if len(w) == 1 or not w.isalpha() and LONE.search(w) else 0 for w in words], np.int32)
+    silent = np.array([not w.isalpha() and NO_LETTER.fullmatch(w) is not None for w in words], bool)
+    heard = np.flatnonzero(~silent[number])
+    size, of_text = lone[number[heard]], of_text[heard]
+    in_a_row = (size[1:] > 0) & (size[:-1] > 0) & (of_text[1:] == of_text[:-1])
+    return np.union1d(of_text[size > 4], of_text[1:][in_a_row]).tolist()
+
 
 def frequent_words(docs: DataFrame) -> dict[str, float]:
     """-log of the share of the most frequent words, each repeated letter once."""
@@ -245,30 +289,37 @@ def learn_lexicon(labelled: DataFrame, read: Reader) -> tuple[dict[str, float],
     base = total[1] / sum(total.values())
     right = (F.col("toxic") + 0.5) / (F.col("toxic") + F.col("clean") + 1)
     gain = F.col("toxic") * F.log(right / base)
-    rows = (labelled.select("text", "toxic").mapInArrow(_count_marks(read), "mark string, clean long, toxic long")
-            .groupBy("mark").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-            .select("mark", right.alias("right"), gain.alias("gain")).where("right >= 0.7 and gain >= 12")
-            .orderBy(F.desc("gain"), "mark").limit(LEXICON).collect())
-    marks = [r["mark"] for r in rows]
+
+    def telling(counts: DataFrame) -> DataFrame:
+        return (counts.groupBy("mark").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+                .select("mark", right.alias("right"), gain.alias("gain")).where("right >= 0.7 and gain >= 12"))
+
+    # More clean documents only make a mark tell less, so what doesn't tell beside a few of them is out.
+    few = (F.col("toxic") == 1) | (F.pmod(F.xxhash64("text"), F.lit(max(total.get(0, 0), 1))) < CLEAN_FIRST * total[1])
+    first = labelled.where(few).select("text", "toxic").mapInArrow(_count_marks(read), "mark string, clean long, toxic long")
+    likely = frozenset(r["mark"] for r in telling(first).select("mark").collect())
+    folder = new_work_dir(labelled.sparkSession, "marks")
+    (labelled.select("toxic", "text").mapInArrow(_find_marks(read, likely), "toxic double, marks array<string>")
+     .groupBy("toxic", "marks").agg(F.count("*").cast("double").alias("n")).write.parquet(folder))
+    found = labelled.sparkSession.read.parquet(folder)
+    counts = found.select(F.explode("marks").alias("mark"), ((1 - F.col("toxic")) * F.col("n")).cast("long").alias("clean"),
+                          (F.col("toxic") * F.col("n")).cast("long").alias("toxic"))
+    marks = [r["mark"] for r in telling(counts).orderBy(F.desc("gain"), "mark").limit(LEXICON).collect()]
     if not marks:
         return {}, math.log((total[1] + 0.5) / (total.get(0, 0) + 0.5))
     # Documents with the same marks count as one, with their number.
-    folder = new_work_dir(labelled.sparkSession, "marks")
-    (labelled.select("toxic", "text").mapInArrow(_find_marks(read, frozenset(marks)), "toxic double, marks array<string>")
-     .groupBy("toxic", "marks").agg(F.count("*").cast("double").alias("n")).write.parquet(folder))
-    found = CountVectorizerModel.from_vocabulary(marks, "marks", "has").transform(labelled.sparkSession.read.parquet(folder))
+    alike = found.groupBy("toxic", F.array_intersect("marks", F.lit(marks)).alias("marks")).agg(F.sum("n").alias("n"))
+    has = CountVectorizerModel.from_vocabulary(marks, "marks", "has").transform(alike.persist())
     # The penalty on large weights makes the common marks carry the decision, not the chance ones.
-    model = LogisticRegression(featuresCol="has", labelCol="toxic", weightCol="n", regParam=1e-4, standardization=False).fit(found)
+    model = LogisticRegression(featuresCol="has", labelCol="toxic", weightCol="n", regParam=1e-4, standardization=False).fit(has)
+    alike.unpersist()
     return dict(zip(marks, model.coefficients.toArray().tolist())), model.intercept
 
 
 def _find_marks(read: Reader, known: frozenset[str]):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def marks(word: str) -> tuple[str, ...]:
-            return tuple(known.intersection(read.marks(word)))
-
         for batch in batches:
-            found = [sorted(read(text, marks)) for text in batch.column("text").to_pylist()]
+            found = [sorted(marks) for marks in read.find(batch.column("text"), known)]
             yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.float64()), pa.array(found, pa.list_(pa.string()))],
                                              ["toxic", "marks"])
     return task
@@ -281,12 +332,12 @@ class Scorer:
         self.lexicon, self.constant = lexicon, constant
         self.read = read
 
-    def _known(self, word: str) -> tuple[str, ...]:
-        return tuple(m for m in self.read.marks(word) if m in self.lexicon)
-
     def __call__(self, text: str | None) -> float:
-        found = self.read(text or "", self._known)
-        return 1 / (1 + math.exp(-self.constant - math.fsum(self.lexicon[m] for m in found)))
+        return self.scores(pa.array([text], pa.string()))[0]
+
+    def scores(self, texts: pa.Array) -> list[float]:
+        return [1 / (1 + math.exp(-self.constant - math.fsum(map(self.lexicon.__getitem__, found))))
+                for found in self.read.find(texts, self.lexicon.keys())]
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
@@ -304,7 +355,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     if learn_from is not None:
         marked = marked.where(learn_from)
     folder = new_work_dir(docs.sparkSession, "toxicity")
-    docs.join(marked, "id").write.parquet(f"{folder}/labelled")
+    # Labels grow with the documents, so they are dealt by id at every size and never sent whole to each task.
+    docs.join(marked.hint("shuffle_hash"), "id").write.parquet(f"{folder}/labelled")
     labelled = docs.sparkSession.read.parquet(f"{folder}/labelled")
     read = Reader(costs, rows, frequent_words(labelled))
     return Scorer(read, *learn_lexicon(labelled, read))
@@ -319,8 +371,8 @@ def score_toxicity(docs: DataFrame, scorer: Scorer, id_col: str = "doc_id", text
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [scorer(text) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("tag"), pa.array(scores, pa.float64())],
+            scores = pa.array(scorer.scores(batch.column("text")), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("tag"), scores],
                                              ["id", "tag", "score"])
     scored = keyed(docs, id_col, text_col).mapInArrow(task, "id long, tag int, score double")
     return scored.select(real_id(F.col("id")).alias(id_col), "tag", "score")
@@ -328,4 +380,4 @@ def score_toxicity(docs: DataFrame, scorer: Scorer, id_col: str = "doc_id", text
 
 def drop_toxic(docs: DataFrame, scorer: Scorer, most: float = 0.3, text_col: str = "text") -> DataFrame:
     """The rows whose text scores below ``most``, with all their columns."""
-    return rows_where(docs, text_col, lambda texts: [scorer(t) < most for t in texts.to_pylist()])
+    return rows_where(docs, text_col, lambda texts: [score < most for score in scorer.scores(texts)])

@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -243,6 +244,28 @@ def test_spaced_words(spark):
         assert words <= read(text), text
 
 
+def test_marks_of_many_texts(monkeypatch):
+    # Made-up disguises of mild insults; the last ones spread over words, gaps and texts.
+    texts = ["You 1d10t!", "you, YOU (idiot)", None, "", "-$$$ $$$ a$$", "so i d i o t", "i.d.i.o.t", "x - i , d. i", "a b", "c d", "b.a d"] * 50
+    read = toxicity.Reader(np.ones((27, 27)), words={"idiot": 0.1})
+    known = frozenset().union(*(read(text or "") for text in texts)) - {"you"}
+    assert read.find(pa.array(texts), known) == [known & read(text or "") for text in texts]
+    once, marks = [], read.marks
+    monkeypatch.setattr(read, "marks", lambda word: once.append(word) or marks(word))
+    read.find(pa.array(["You are an idiot.", "you are, an Idiot"] * 50), known)
+    assert sorted(once) == ["an", "are", "idiot", "you"]
+
+
+def test_labels_are_dealt_by_id(spark, monkeypatch):
+    # Made-up texts, one in ten with a mild insult.
+    docs = spark.range(2_000).select(F.col("id").alias("doc_id"), F.expr("if(id % 10 = 3, 'you idiot', 'my friend')").alias("text"))
+    joined, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: joined.append(
+        self._df._jdf.queryExecution().executedPlan().toString()) or write(self, path))
+    toxicity.learn_toxicity(docs, docs.select("doc_id", F.expr("int(doc_id % 10 = 3)").alias("toxic")))
+    assert "ShuffledHashJoin" in joined[0] and "BroadcastHashJoin" not in joined[0]
+
+
 def test_toxicity_is_learned_from_all_labels(spark, monkeypatch):
     # Made-up texts: one mild insult is in 30 of 12,000 labelled documents, another in many.
     rare = {k for k in range(12_000) if k % 400 == 7}
