@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawlayer.operators.numbering import rank_rows
-from rawlayer.sources.files import path_exists, stable_part_names, with_line_numbers, write_csv
+from rawlayer.sources.files import csv_lines, path_exists, stable_part_names, with_line_numbers, write_csv
 
 
 def split_round_robin(df: DataFrame, n: int = 4, order_by: list[str] | None = None,
@@ -36,20 +36,27 @@ def export_chunks(df: DataFrame, path: str, n: int = 4, order_by: list[str] | No
     ``path/part_id=<k>/``.  Files hold exactly the source columns.
 
     ``files_per_chunk=1`` gives one file per chunk (each chunk then passes
-    through one writer task); by default chunks are written by as many tasks
+    through one writer task, which gets finished lines: all tasks share the
+    work of making them); by default chunks are written by as many tasks
     as the data needs.  Returns the chunk assignment (source columns plus
     ``part_id``) that was written.
     """
     chunks = split_round_robin(df, n, order_by, name="part_id", keep_number=True)
-    out = chunks
-    if files_per_chunk is not None:
-        shard = F.pmod(F.floor((F.col("_row_number") - 1) / n), F.lit(files_per_chunk))
-        task = ((F.col("part_id") - 1) * files_per_chunk + shard).cast("int")  # each file has a task of its own
-        out = out.repartitionById(n * files_per_chunk, task)
-    if sort_within:
-        out = out.sortWithinPartitions("part_id", "_row_number")
-    write_csv(out.drop("_row_number"), path, mode="overwrite", partition_by=["part_id"])
-    stable_part_names(df.sparkSession, path)
+    if files_per_chunk is None:
+        out = chunks.sortWithinPartitions("part_id", "_row_number") if sort_within else chunks
+        write_csv(out.drop("_row_number"), path, mode="overwrite", partition_by=["part_id"])
+        stable_part_names(df.sparkSession, path)
+        return chunks.drop("_row_number")
+    number = F.col("_row_number")
+    header, line = csv_lines(df)
+    first = number <= n * files_per_chunk  # of its file
+    lines = chunks.select("part_id", "_row_number", F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line).alias("line"))
+    shard = F.pmod(F.floor((number - 1) / n), F.lit(files_per_chunk))
+    task = ((F.col("part_id") - 1) * files_per_chunk + shard).cast("int")  # each file has a task of its own
+    out = lines.repartitionById(n * files_per_chunk, task).sortWithinPartitions("part_id", "_row_number")
+    (out.drop("_row_number").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        .partitionBy("part_id").text(path))
+    stable_part_names(df.sparkSession, path, ending=".csv")
     return chunks.drop("_row_number")
 
 

@@ -8,7 +8,7 @@ empty field = null, and a declared schema when types must not drift.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -150,11 +150,19 @@ def relative_path(uri_col, root: str):
     return F.regexp_replace(decoded, r"^.*?" + _escape_regex(root.rstrip("/")) + "/", "")
 
 
-def stable_part_names(spark: SparkSession, path: str) -> int:
+def csv_lines(df: DataFrame) -> tuple[Column, Column]:
+    """The header and the line of each row, as :func:`write_csv` writes them."""
+    options = {k: v for k, v in CSV_WRITE.items() if k != "header"}
+    return (F.to_csv(F.struct(*[F.lit(c).alias(c) for c in df.columns]), options),
+            F.to_csv(F.struct(*df.columns), options))
+
+
+def stable_part_names(spark: SparkSession, path: str, ending: str = "") -> int:
     """Rename the part files this job just wrote under ``path`` from
     ``part-<task>-<job uuid>...`` to ``part-<task>...``, so that rewriting the
     same data gives the same file paths (audit columns then stay equal on
-    reruns).  Only file metadata is touched; returns the files renamed."""
+    reruns).  An ``ending`` such as ``.csv`` takes the place of ``.txt``.
+    Only file metadata is touched; returns the files renamed."""
     import re
     jvm = spark._jvm
     Path = jvm.org.apache.hadoop.fs.Path
@@ -166,7 +174,8 @@ def stable_part_names(spark: SparkSession, path: str) -> int:
         src = status.getPath()
         m = pattern.match(src.getName())
         if m:
-            fs.rename(src, Path(src.getParent(), m.group(1) + (m.group(2) or "")))
+            name = m.group(1) + (m.group(2) or "")
+            fs.rename(src, Path(src.getParent(), name.removesuffix(".txt") + ending if ending else name))
             renamed += 1
     return renamed
 

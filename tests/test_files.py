@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
-from rawlayer.sources.files import file_inventory, path_exists, stable_part_names
+from rawlayer.sources.files import csv_lines, file_inventory, path_exists, stable_part_names, write_csv
 
 
 def _write(path, data: bytes):
@@ -32,3 +33,15 @@ def test_stable_part_names_and_path_exists(spark, scratch):
     assert names == ["part-00000.snappy.parquet", "part-00001.snappy.parquet"]
     assert spark.read.parquet(out).count() == 4
     assert path_exists(spark, out) and not path_exists(spark, f"{scratch}/missing")
+
+
+def test_csv_lines_are_those_of_csv_files(spark, scratch):
+    rows = spark.createDataFrame([(1, "a,b", None), (2, ' "q" ', 1.5), (3, "", 1e-7), (4, None, 1e21), (5, "x\ny\\", -0.0)],
+                                 'k int, `na"me, x` string, v double').selectExpr(
+        "*", "date_add('2020-01-01', k) as day", "timestamp_micros(k * 1234567) as time").coalesce(1)
+    write_csv(rows, f"{scratch}/csv")
+    header, line = csv_lines(rows)
+    lines = rows.select(header.alias("header"), line.alias("line")).collect()
+    file, = glob.glob(f"{scratch}/csv/part-*")
+    with open(file, encoding="utf-8", newline="") as f:
+        assert f.read() == "".join(f"{text}\n" for text in [lines[0].header, *[r.line for r in lines]])
