@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rawlayer.session import checkpoint_root
+
 TS_NTZ = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 TS_LTZ = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -137,6 +139,8 @@ def with_line_numbers(df: DataFrame, path_col: str = "_path", line_col: str = "l
     files = Window.partitionBy(*[] if through else [path_col]).orderBy(path_col, "_block")
     earlier = files.rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    checkpoint_root(df.sparkSession)
+    splits = splits.checkpoint()  # or counting them and joining them would each read the files
     if splits.count() <= broadcast_limit:
         splits = F.broadcast(splits)
     j = x.join(splits, [path_col, "_block"])

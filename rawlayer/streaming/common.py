@@ -93,8 +93,9 @@ def upsert_latest(updates: DataFrame, table: str, keys: list[str], order: list,
     ``order`` wins, whether it was already there or just arrived.
 
     With ``partition_by`` the table is partitioned by that column and only the
-    partitions the updates touch are read and rewritten.  The merged rows are
-    checkpointed before they overwrite what they were read from.
+    partitions the updates touch are read and rewritten, each by as few tasks as
+    its size needs.  The merged rows are checkpointed before they overwrite what
+    they were read from.
     """
     from rawlayer.sources.landed import latest_per_key
 
@@ -108,6 +109,6 @@ def upsert_latest(updates: DataFrame, table: str, keys: list[str], order: list,
     checkpoint_root(spark)
     merged = latest_per_key(old.unionByName(updates.select(*old.columns)), keys, order).checkpoint()
     if partition_by:
-        tables.replace_partitions(merged, table)
+        tables.replace_partitions(merged.hint("rebalance", partition_by), table)
     else:
         tables.replace(merged, table, comment=tables.comment_of(spark, table))

@@ -10,12 +10,13 @@ import time
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from rawlayer.operators import tables
 from rawlayer.operators.current import current_neighborhood_rows
 from rawlayer.sources.landed import parse_county_lines
 from rawlayer.streaming import county, neighborhood
-from rawlayer.streaming.common import drain, text_stream
+from rawlayer.streaming.common import drain, text_stream, upsert_latest
 
 GOOD = '{"period": "2020-01-31", "region_id": 1, "region_name": " A  County ", "state_code": "XA", "value_idx_all": 10}'
 QUOTED = '{"period": "2020-01-31", "region_id": "2", "region_name": "B", "state_code": "XB", "sale_count": "7"}'
@@ -149,6 +150,29 @@ def test_first_seen_keeps_earliest_line(spark, scratch):
     assert rows == [("2020-01-31", "first"), ("2020-02-29", "new")]
 
 
+def test_first_seen_writes_no_file_for_each_month_and_task(spark, scratch):
+    src, ckpt, namespace = f"{scratch}/land", f"{scratch}/ckpt", _ns(spark, scratch)
+    months = [f"20{y}-01-31" for y in range(10, 30)]
+    for k in range(2):  # the second file repeats half of the first one's regions
+        _write(f"{src}/XA/f{k}.csv", [HEADER, *[_nline(m, r, f"file {k}", 1) for m in months for r in range(10 * k, 10 * k + 20)]])
+        neighborhood.first_seen_stream(spark, src, f"{namespace}.fs", ckpt)
+    rows = spark.table(f"{namespace}.fs").groupBy("region_name").count().collect()
+    assert {r.region_name: r["count"] for r in rows} == {"file 0": 400, "file 1": 200}
+    files = [f for _, _, names in os.walk(f"{scratch}/warehouse/{namespace}") for f in names if f.endswith(".parquet")]
+    assert len(files) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_merged_months_are_written_by_few_tasks(spark, scratch):
+    table = f"{_ns(spark, scratch)}.merged"
+    rows = spark.range(300).selectExpr("id", "id % 3 as month", "1 as version")
+    upsert_latest(rows, table, ["id"], [F.col("version").desc()], partition_by="month")
+    upsert_latest(rows.where("month = 1").withColumn("version", F.lit(2)), table, ["id"], [F.col("version").desc()],
+                  partition_by="month")
+    assert sorted((r.month, r.version, r["count"]) for r in spark.table(table).groupBy("month", "version").count().collect()) == [
+        (0, 1, 100), (1, 2, 100), (2, 1, 100)]
+    assert len(spark.table(table).inputFiles()) == 3
+
+
 def test_state_month_totals_survive_restarts(spark, scratch):
     src, ckpt, table = f"{scratch}/land", f"{scratch}/ckpt", f"{_ns(spark, scratch)}.sm"
     _write(f"{src}/XA/f1.csv", [HEADER, _nline("2020-01-31", 5, "a", 1), _nline("2020-01-31", 6, "b", "")])
