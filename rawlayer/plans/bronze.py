@@ -52,7 +52,7 @@ class Workspace:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def _all(spark: SparkSession, steps) -> None:
+def run_together(spark: SparkSession, steps) -> None:
     """Run the steps concurrently, each in its own scheduler pool, so that with
     fair scheduling one large step cannot hold every executor slot."""
     def run(i, step):
@@ -82,7 +82,7 @@ def run_bronze(spark: SparkSession, data_dir: str, landing: Landing, work: Works
     tables.ensure_namespace(spark, namespace)
     t = lambda name: f"{namespace}.{name}"
 
-    _all(spark, [
+    run_together(spark, [
         lambda: split.export_chunks(zips, work.path("zip_chunks"), 4, order_by=["line_no"], files_per_chunk=1),
         lambda: _convert(spark, read_table(spark, data_dir, "city_monthly"), work.path("city_json"),
                          convert.table_to_jsonl, convert.parsed_objects),
@@ -109,7 +109,7 @@ def run_bronze(spark: SparkSession, data_dir: str, landing: Landing, work: Works
         steps.append(lambda table=table, path=path: load.load_file(
             spark, path, t(table), mode=mode, infer=False, multiline=table in landing.multiline,
             comment=f"Raw load of {path.rstrip('/').rsplit('/', 1)[-1]}"))
-    _all(spark, steps)
+    run_together(spark, steps)
     return table_counts(spark, namespace)
 
 
