@@ -8,13 +8,13 @@ only after that write has committed.
 
 from __future__ import annotations
 
-import threading
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rawlayer.session import held_setting
+
 
 def quote(name: str) -> str:
     """Quote a possibly qualified name part by part."""
@@ -70,25 +70,8 @@ def _in_table_order(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-_overwrites = threading.Lock()
-_overwriting: list[str] = []
-
-
-@contextmanager
 def _dynamic_partition_overwrite(spark: SparkSession):
-    """The setting holds for the whole session, so it stays until the last of
-    several overlapping loads is done."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    with _overwrites:
-        _overwriting.append(_overwriting[0] if _overwriting else spark.conf.get(key, "static"))
-        spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        with _overwrites:
-            old = _overwriting.pop()
-            if not _overwriting:
-                spark.conf.set(key, old)
+    return held_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def replace_partitions(df: DataFrame, table: str) -> None:

@@ -8,7 +8,10 @@ shared by all executors, so nothing is written to a machine-local path.
 from __future__ import annotations
 
 import re
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +42,27 @@ def build_session(master: str = "local[8]", app: str = "rawlayer",
     return builder.getOrCreate()
 
 
+_settings = threading.Lock()
+_held: dict[str, list[str | None]] = {}
+
+
+@contextmanager
+def held_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give ``key`` a value for a while.  It holds for the whole session, so it
+    stays until the last of several overlapping users is done."""
+    with _settings:
+        old = _held.setdefault(key, [])
+        old.append(old[0] if old else spark.conf.get(key, None))
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _settings:
+            before = old.pop()
+            if not old:
+                spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, made current on the context.
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rawlayer.operators import tables
-from rawlayer.session import checkpoint_root
+from rawlayer.session import checkpoint_root, held_setting
 from rawlayer.sources.files import path_exists
 
 #: Spark skips files older than this next to the newest one, and forgets consumed paths
@@ -29,10 +29,15 @@ NO_AGE_LIMIT = {"maxFileAge": "36500d"}
 
 
 def drain(writer: DataStreamWriter, checkpoint: str, table: str | None = None) -> None:
-    """Start ``writer`` with ``availableNow``: process every file present, then stop; block until done."""
+    """Start ``writer`` with ``availableNow``: process every file present, then stop; block until done.
+
+    Every batch lists its files anew; a few tasks list many files each, where Spark starts one for each file."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    query = w.toTable(table) if table else w.start()
-    query.awaitTermination()
+    spark = SparkSession.builder.getOrCreate()
+    tasks = str(2 * spark.sparkContext.defaultParallelism)
+    with held_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        query = w.toTable(table) if table else w.start()
+        query.awaitTermination()
 
 
 @contextmanager
